@@ -105,6 +105,32 @@ def convert(df: DataFrame) -> DataFrame:
     ).drop("_item", "_price", "_freight", "_odk", "_ddk", "_edk")
 
 
+def convert_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line joined to its order (fields NULL when absent) and typed."""
+    o = orders.select(F.col("order_id").alias("_oid"), "order_status", "order_purchase_timestamp",
+                      "order_delivered_customer_date", "order_estimated_delivery_date")
+    return convert(lines.join(o, lines["order_id"] == o["_oid"], "left").drop("_oid"))
+
+
+def latest_order_rows(updates: DataFrame) -> DataFrame:
+    """Each order's row from the latest extract (greatest ``extract_date``).
+
+    Among rows of one order and date the smallest by all columns wins, so exact repeats
+    and re-sent rows give one deterministic row.  Both aggregations combine map-side.
+    """
+    cols = [c for c in updates.columns if c != "order_id"]
+    latest = updates.groupBy("order_id").agg(F.max("extract_date").alias("_latest"))
+    on_latest = updates.join(latest, "order_id").filter(F.col("extract_date").eqNullSafe(F.col("_latest")))
+    picked = on_latest.groupBy("order_id").agg(F.min(F.struct(*cols)).alias("r"))
+    return picked.select("order_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def apply_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The orders extract with each updated order replaced by its latest row, plus new orders."""
+    latest = latest_order_rows(updates).select(*orders.columns)
+    return orders.join(latest.select("order_id"), "order_id", "left_anti").unionByName(latest)
+
+
 def _in_calendar(df: DataFrame, calendar_keys: DataFrame, col: str, flag: str) -> DataFrame:
     cal = F.broadcast(calendar_keys.select(F.col("date_key").alias(f"_k_{flag}"),
                                            F.lit(True).alias(flag)))

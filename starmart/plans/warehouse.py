@@ -204,3 +204,17 @@ class Warehouse:
     def append_errors(self, df: DataFrame) -> None:
         df.select(*[F.col(f.name).cast(f.dataType) for f in S.ERROR_LOG.fields]).write.mode(
             "append").partitionBy("batch_id").parquet(f"{self.root}/etl_error_log")
+
+
+class WarehouseState:
+    """A warehouse pinned to the state after a given batch (read-only)."""
+
+    def __init__(self, wh: Warehouse, as_of_batch: int | None):
+        self.wh = wh
+        self.as_of_batch = as_of_batch
+
+    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        return self.wh.table(name, schema, as_of_batch=self.as_of_batch)
+
+    def has(self, name: str) -> bool:
+        return self.wh._current_entry(name, self.as_of_batch) is not None
