@@ -87,8 +87,13 @@ def seller_source(sellers: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ customer rules
 def _with_purchase_ts(customers: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    """Customer rows of identified people, with their order's purchase timestamp.
+
+    A row without ``customer_unique_id`` names no person and is left out.
+    """
     o = orders.select(F.col("customer_id").alias("_oc"), F.col("order_purchase_timestamp").alias("_ts"))
-    return customers.join(o, customers["customer_id"] == o["_oc"], how).drop("_oc")
+    people = customers.filter(F.col("customer_unique_id").isNotNull())
+    return people.join(o, people["customer_id"] == o["_oc"], how).drop("_oc")
 
 
 def earliest_address(customers: DataFrame, orders: DataFrame) -> DataFrame:

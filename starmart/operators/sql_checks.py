@@ -1,0 +1,27 @@
+"""Independent DuckDB SQL statements of what the load and the reports return.
+
+Each statement reads the raw extract tables (registered under their file names) and
+derives the first-load warehouse by natural keys, without surrogate keys or Spark.
+They serve as cross-checks of the Spark jobs; see ``sql/``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+PREFIX = "first_load"
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX)
+
+
+def statement(name: str) -> str:
+    """The full statement for ``name``: the shared load chain, then the final query."""
+    prefix = (SQL_DIR / f"{PREFIX}.sql").read_text()
+    return prefix.rstrip() + "\n" + (SQL_DIR / f"{name}.sql").read_text()
+
+
+# Extract tables each statement reads, by the file names of the extracts.
+TABLES = ["purchases", "order_lines", "payments", "shoppers", "products", "sellers", "category_translation"]
