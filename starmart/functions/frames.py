@@ -16,7 +16,8 @@ def rows_frame(spark: SparkSession, rows: list, schema: T.StructType | str) -> D
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        # limit(0) lets the optimizer see an empty relation and drop joins against it.
+        return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).limit(0)
     structs = []
     for row in rows:
         values = [row.get(f.name) for f in schema.fields] if isinstance(row, dict) else list(row)

@@ -129,14 +129,26 @@ def staged(wh: Warehouse, extract: str) -> DataFrame:
     return wh.table(f"stg_{extract}", S.text_schema(extract))
 
 
-def load_dim_date(wh: Warehouse, batch_id: int, options: LoadOptions) -> None:
+class Pending:
+    """A snapshot written by a step but not yet made current."""
+
+    def __init__(self, table: str | None = None, path: str | None = None):
+        self.table, self.path = table, path
+
+    def commit(self, wh: Warehouse, batch_id: int) -> None:
+        if self.table is not None:
+            wh.register(self.table, self.path, batch_id)
+
+
+def load_dim_date(wh: Warehouse, batch_id: int, options: LoadOptions) -> Pending:
     if not wh.has("dim_date"):
-        wh.publish("dim_date", date_dimension(wh.spark, options.calendar_start, options.calendar_end), batch_id)
-        return
+        df = date_dimension(wh.spark, options.calendar_start, options.calendar_end)
+        return Pending("dim_date", wh.write_snapshot("dim_date", df, batch_id))
     current = wh.table("dim_date")
     extended = extend_calendar(current, options.calendar_start, options.calendar_end)
-    if extended.count() != current.count():
-        wh.publish("dim_date", extended, batch_id)
+    if extended.count() == current.count():
+        return Pending()
+    return Pending("dim_date", wh.write_snapshot("dim_date", extended, batch_id))
 
 
 def _dimension(wh: Warehouse, table: str) -> DataFrame:
@@ -146,35 +158,35 @@ def _dimension(wh: Warehouse, table: str) -> DataFrame:
     return dims.unknown_member(wh.spark, table)
 
 
-def load_dim_payment_type(wh: Warehouse, batch_id: int) -> None:
+def load_dim_payment_type(wh: Warehouse, batch_id: int) -> Pending:
     src = dims.payment_type_source(staged(wh, "payments"))
     nxt = upsert_type1(_dimension(wh, "dim_payment_type"), src, "payment_type_key", "payment_type_code",
                        ["payment_type_desc"], batch_id)
-    wh.publish("dim_payment_type", nxt, batch_id)
+    return Pending("dim_payment_type", wh.write_snapshot("dim_payment_type", nxt, batch_id))
 
 
-def load_dim_product(wh: Warehouse, batch_id: int) -> None:
+def load_dim_product(wh: Warehouse, batch_id: int) -> Pending:
     src, failures = dims.product_source(staged(wh, "products"), staged(wh, "category_translation"))
     validate_source(src, "product_id", failures, "dim_product")
     attrs = ["category_name_pt", "category_name_en", "weight_g", "length_cm", "height_cm", "width_cm", "photos_qty"]
     nxt = upsert_type1(_dimension(wh, "dim_product"), src.select("product_id", *attrs), "product_key",
                        "product_id", attrs, batch_id)
-    wh.publish("dim_product", nxt, batch_id)
+    return Pending("dim_product", wh.write_snapshot("dim_product", nxt, batch_id))
 
 
-def load_dim_seller(wh: Warehouse, batch_id: int) -> None:
+def load_dim_seller(wh: Warehouse, batch_id: int) -> Pending:
     src = dims.seller_source(staged(wh, "sellers"))
     validate_source(src, "seller_id", {}, "dim_seller")
     nxt = upsert_type1(_dimension(wh, "dim_seller"), src, "seller_key", "seller_id",
                        ["zip_code_prefix", "city", "state"], batch_id)
-    wh.publish("dim_seller", nxt, batch_id)
+    return Pending("dim_seller", wh.write_snapshot("dim_seller", nxt, batch_id))
 
 
-def load_dim_customer(wh: Warehouse, batch_id: int, batch_start: dt.datetime, feed: DataFrame) -> None:
+def load_dim_customer(wh: Warehouse, batch_id: int, batch_start: dt.datetime, feed: DataFrame) -> Pending:
     reduced = dims.earliest_address(feed, staged(wh, "orders"))
     nxt = apply_type2(_dimension(wh, "dim_customer"), reduced, "customer_key", "customer_unique_id",
                       ["zip_code_prefix", "city", "state"], batch_id, batch_start)
-    wh.publish("dim_customer", nxt, batch_id)
+    return Pending("dim_customer", wh.write_snapshot("dim_customer", nxt, batch_id))
 
 
 def current_fact(wh: Warehouse) -> DataFrame:
@@ -191,10 +203,15 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     lines = facts.prepare_lines(staged(wh, "order_items"), context, wh.table("dim_product"),
                                 wh.table("dim_seller"), existing, calendar)
     read_obs = Observation(f"lines_{batch_id}")
+    t0 = time.time()
     classified = wh.materialize(lines.observe(read_obs, F.count(F.lit(1)).alias("n")), batch_id,
                                 "classified_lines", publish_as="work_classified_lines")
+    log.info("fact: classified lines written in %.2fs", time.time() - t0)
+    t0 = time.time()
     rejects = classified.filter(F.col("reason").isNotNull())
     audit.log_errors(wh, batch_id, step_no, facts.error_rows(rejects))
+    log.info("fact: rejects logged in %.2fs", time.time() - t0)
+    t0 = time.time()
     merged = facts.merge_fact(existing, facts.collapse_grain(classified.filter(F.col("reason").isNull())),
                               batch_id)
     merge_obs = Observation(f"merge_{batch_id}")
@@ -205,6 +222,7 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
         F.coalesce(F.sum(F.col("_valid_lines") - 1), F.lit(0)).alias("collapsed"))
     out = merged.select(*S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
     wh.publish("fact_sales", out, batch_id, partition_by=["order_month"])
+    log.info("fact: merged fact written in %.2fs", time.time() - t0)
     rejected = wh.errors().filter((F.col("batch_id") == batch_id) &
                                   (F.col("step_name") == facts.FACT_STEP)).count()
     m = merge_obs.get
@@ -213,22 +231,49 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
             "lines_collapsed": int(m["collapsed"])}
 
 
+def _fail(wh: Warehouse, run: _Run, result: LoadResult, name: str, step_no: int, exc: Exception) -> LoadResult:
+    audit.log_step_failure(wh, run.batch_id, step_no, name, f"{name} failed: {exc}")
+    closed = audit.close_batch(wh, run.batch_id, audit.FAILED)
+    result.status, result.failed_step, result.error_count = audit.FAILED, name, closed["error_count"]
+    return result
+
+
 def _run_steps(wh: Warehouse, run: _Run, result: LoadResult, steps) -> LoadResult:
-    for name, fn in steps:
-        step_no = run.next_step()
+    """Run the steps in order; a list of steps is computed concurrently.
+
+    Steps of a concurrent group write candidate snapshots at the same time, then commit
+    them in the listed order; at the first failure the later ones are not committed, so
+    the outcome is the same as running them one after another.
+    """
+    for group in steps:
+        group = group if isinstance(group, list) else [group]
+        numbered = [(name, fn, run.next_step()) for name, fn in group]
         started = time.time()
-        try:
-            out = fn(step_no)
-            log.info("batch %s step %s took %.2fs", run.batch_id, name, time.time() - started)
-        except Exception as exc:
-            audit.log_step_failure(wh, run.batch_id, step_no, name, f"{name} failed: {exc}")
-            closed = audit.close_batch(wh, run.batch_id, audit.FAILED)
-            result.status, result.failed_step, result.error_count = audit.FAILED, name, closed["error_count"]
-            return result
-        if isinstance(out, dict):
-            for k, v in out.items():
-                if hasattr(result, k):
-                    setattr(result, k, v)
+        if len(numbered) == 1:
+            outcomes = []
+            try:
+                outcomes.append((numbered[0], numbered[0][1](numbered[0][2]), None))
+            except Exception as exc:
+                outcomes.append((numbered[0], None, exc))
+        else:
+            with ThreadPoolExecutor(max_workers=len(numbered)) as pool:
+                futures = [(item, pool.submit(item[1], item[2])) for item in numbered]
+                outcomes = []
+                for item, fut in futures:
+                    try:
+                        outcomes.append((item, fut.result(), None))
+                    except Exception as exc:
+                        outcomes.append((item, None, exc))
+        for (name, _, step_no), out, exc in outcomes:
+            if exc is not None:
+                return _fail(wh, run, result, name, step_no, exc)
+            if isinstance(out, Pending):
+                out.commit(wh, run.batch_id)
+            elif isinstance(out, dict):
+                for k, v in out.items():
+                    if hasattr(result, k):
+                        setattr(result, k, v)
+        log.info("batch %s steps %s took %.2fs", run.batch_id, [n for n, _, _ in numbered], time.time() - started)
     status = audit.SUCCESS_WITH_ERRORS if result.lines_rejected else audit.SUCCESS
     closed = audit.close_batch(wh, run.batch_id, status)
     if closed["error_count"] and status == audit.SUCCESS:
@@ -250,11 +295,11 @@ def full_load(spark: SparkSession, wh: Warehouse, sources: dict[str, ExtractSour
     result = LoadResult(batch_id=batch_id, feed_name=audit.FULL, status=audit.RUNNING)
     steps = [
         ("stage", lambda n: stage(spark, wh, source, S.FULL_EXTRACTS, batch_id) and None),
-        ("load_dim_date", lambda n: load_dim_date(wh, batch_id, options)),
-        ("load_dim_payment_type", lambda n: load_dim_payment_type(wh, batch_id)),
-        ("load_dim_product", lambda n: load_dim_product(wh, batch_id)),
-        ("load_dim_seller", lambda n: load_dim_seller(wh, batch_id)),
-        ("load_dim_customer", lambda n: load_dim_customer(wh, batch_id, batch_start, staged(wh, "customers"))),
+        [("load_dim_date", lambda n: load_dim_date(wh, batch_id, options)),
+         ("load_dim_payment_type", lambda n: load_dim_payment_type(wh, batch_id)),
+         ("load_dim_product", lambda n: load_dim_product(wh, batch_id)),
+         ("load_dim_seller", lambda n: load_dim_seller(wh, batch_id)),
+         ("load_dim_customer", lambda n: load_dim_customer(wh, batch_id, batch_start, staged(wh, "customers")))],
         (facts.FACT_STEP, lambda n: load_fact(wh, run, n)),
     ]
     return _run_steps(wh, run, result, steps)

@@ -135,14 +135,20 @@ class Warehouse:
             return empty_frame(self.spark, schema)
         return self.spark.read.parquet(entry["path"])
 
-    def publish(self, name: str, df: DataFrame, batch_id: int,
-                partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next snapshot of ``name`` and make it current."""
+    def write_snapshot(self, name: str, df: DataFrame, batch_id: int,
+                       partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a candidate snapshot of ``name``; it is not current until registered."""
         path = f"{self.root}/tables/{name}/b{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        return path
+
+    def publish(self, name: str, df: DataFrame, batch_id: int,
+                partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the next snapshot of ``name`` and make it current."""
+        path = self.write_snapshot(name, df, batch_id, partition_by)
         self.register(name, path, batch_id)
         return path
 
