@@ -12,7 +12,7 @@ EXTRACT_COLUMNS: dict[str, list[tuple[str, int]]] = {
         ("customer_city", 100), ("customer_state", 20),
     ],
     "orders": [
-        ("order_id", 50), ("customer_id", 50), ("order_status", 30),
+        ("order_id", 50), ("customer_id", 50), ("order_status", 60),
         ("order_purchase_timestamp", 30), ("order_approved_at", 30),
         ("order_delivered_carrier_date", 30), ("order_delivered_customer_date", 30),
         ("order_estimated_delivery_date", 30),
