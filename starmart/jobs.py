@@ -24,7 +24,8 @@ from starmart.plans.views import view_summary
 from starmart.plans.warehouse import Warehouse, WarehouseState
 from starmart.session import new_run_dir
 from starmart.sinks.csv_export import export_quoted_csv, export_report_csv, read_back_text
-from starmart.sources.extracts import ExtractSource, read_extract
+from starmart.sources.extracts import MARKETPLACE_FILES, ExtractSource, read_extract
+from starmart.streaming.loads import stream_address_changes, stream_order_lines, stream_order_updates
 
 
 def batch_start(n: int) -> dt.datetime:
@@ -411,3 +412,30 @@ def dashboard_export(spark, extracts_dir):
 
 def report_views_refresh(spark, extracts_dir):
     return view_summary(loaded(spark, extracts_dir)[0])
+
+
+# --------------------------------------------------------------- streams
+def order_line_stream_load(spark, extracts_dir):
+    """A full load whose order lines arrive as a stream: the resulting fact rows."""
+    wh = fresh_warehouse(spark, "stream-lines")
+    stream_order_lines(spark, wh, source_of(extracts_dir), extracts_dir, MARKETPLACE_FILES["order_items"],
+                       batch_start=batch_start(1))
+    return reports.fact(wh).select("order_id", "order_item_id", "order_status", "price", "freight_value")
+
+
+def order_status_stream(spark, extracts_dir):
+    """Later order extracts streamed onto the loaded fact: lines of the updated orders."""
+    wh = fresh_warehouse(spark, "stream-updates")
+    full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
+    stream_order_updates(spark, wh, extracts_dir, MARKETPLACE_FILES["order_updates"], batch_start=batch_start(2))
+    updated = extract(spark, extracts_dir, "order_updates").select("order_id").distinct()
+    return reports.fact(wh).join(updated, "order_id", "left_semi").select(
+        "order_id", "order_item_id", "order_status", "delivered_date_key")
+
+
+def address_change_stream(spark, extracts_dir):
+    """The customer change feed streamed onto the Type 2 customer dimension."""
+    wh = fresh_warehouse(spark, "stream-customers")
+    full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
+    stream_address_changes(spark, wh, extracts_dir, MARKETPLACE_FILES["customer_delta"], batch_start=batch_start(2))
+    return _customer_rows(wh, ["customer_unique_id", "version", "zip_code_prefix", "city", "state", "is_current"])

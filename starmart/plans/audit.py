@@ -56,10 +56,14 @@ def close_batch(wh: Warehouse, batch_id: int, status: str, finished_at: dt.datet
 
 
 def log_errors(wh: Warehouse, batch_id: int, step_no: int, rows: DataFrame,
-               logged_at: dt.datetime | None = None) -> None:
-    """Append error rows (step_name, source_key, error_code, error_message) in one write."""
+               logged_at: dt.datetime | None = None, part: int = 0) -> None:
+    """Append error rows (step_name, source_key, error_code, error_message) in one write.
+
+    ``part`` separates the id ranges of several writes of one step (micro-batches).
+    """
+    start = error_id_base(batch_id, step_no) + (int(part) << 26)
     numbered = assign_keys(rows, ["source_key", "error_code", "error_message", "step_name"], "error_id",
-                           F.lit(error_id_base(batch_id, step_no)))
+                           F.lit(start))
     wh.append_errors(numbered.select(
         "error_id", F.lit(batch_id).cast("long").alias("batch_id"),
         F.lit(logged_at or now()).cast("timestamp_ntz").alias("logged_at"),

@@ -238,7 +238,7 @@ def _fail(wh: Warehouse, run: _Run, result: LoadResult, name: str, step_no: int,
     return result
 
 
-def _run_steps(wh: Warehouse, run: _Run, result: LoadResult, steps) -> LoadResult:
+def _run_steps(wh: Warehouse, run: _Run, result: LoadResult, steps, close: bool = True) -> LoadResult:
     """Run the steps in order; a list of steps is computed concurrently.
 
     Steps of a concurrent group write candidate snapshots at the same time, then commit
@@ -274,6 +274,13 @@ def _run_steps(wh: Warehouse, run: _Run, result: LoadResult, steps) -> LoadResul
                     if hasattr(result, k):
                         setattr(result, k, v)
         log.info("batch %s steps %s took %.2fs", run.batch_id, [n for n, _, _ in numbered], time.time() - started)
+    if not close:
+        return result
+    return close_run(wh, run, result)
+
+
+def close_run(wh: Warehouse, run: _Run, result: LoadResult) -> LoadResult:
+    """Close a batch whose steps all succeeded: with errors if any line was rejected."""
     status = audit.SUCCESS_WITH_ERRORS if result.lines_rejected else audit.SUCCESS
     closed = audit.close_batch(wh, run.batch_id, status)
     if closed["error_count"] and status == audit.SUCCESS:

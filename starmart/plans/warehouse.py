@@ -125,6 +125,10 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self._current_entry(name) is not None
 
+    def parts(self, name: str) -> list[str]:
+        """Paths of every registered part of an append-only table, in commit order."""
+        return [m["path"] for m in sorted(self.manifest(), key=_entry_order) if m["table_name"] == name]
+
     def table(self, name: str, schema: T.StructType | None = None,
               as_of_batch: int | None = None) -> DataFrame:
         """The newest published snapshot of a table (empty with ``schema`` if none)."""
