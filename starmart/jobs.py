@@ -20,6 +20,7 @@ from starmart.functions.frames import rows_frame
 from starmart.operators import approx, dimensions as dims, facts, measures, quality, reports
 from starmart.plans import audit
 from starmart.plans.pipeline import LoadResult, delta_load, full_load, staged
+from starmart.plans.delta_file import write_customer_delta_file
 from starmart.plans.views import view_summary
 from starmart.plans.warehouse import Warehouse, WarehouseState
 from starmart.session import new_run_dir
@@ -392,6 +393,15 @@ def export_customer_delta(spark, extracts_dir):
                         "customer_delta")[0]
 
 
+def customer_delta_file(spark, extracts_dir):
+    """The change file written from the last full load's staged extracts, read back as staged."""
+    wh, _ = loaded(spark, extracts_dir)
+    path = write_customer_delta_file(wh, f"{_export_dir(spark)}/customer_delta.csv")
+    folder = path.rsplit("/", 1)[0]
+    return read_extract(spark, ExtractSource(folder, fmt="csv", files={"customer_delta": "customer_delta"}),
+                        "customer_delta")[0]
+
+
 def dashboard_export(spark, extracts_dir):
     """Write both dashboard files and describe them: header, data rows, revenue total."""
     wh, _ = loaded(spark, extracts_dir)

@@ -47,7 +47,7 @@ def primary_payment(payments: DataFrame) -> DataFrame:
 
 def order_context(orders: DataFrame, customers: DataFrame, dim_customer: DataFrame,
                   payments: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
-    """Per order: its text fields, its customer's current key and its payment type key.
+    """Per order id: the order's text fields, its customer's current key, its payment type key.
 
     Built at order grain so that the large line table joins it once, on ``order_id``.
     Keys are NULL on a miss.
@@ -59,11 +59,13 @@ def order_context(orders: DataFrame, customers: DataFrame, dim_customer: DataFra
     prim = primary_payment(payments).select(F.col("order_id").alias("_poid"), F.col("payment_type").alias("_code"))
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                       "order_delivered_customer_date", "order_estimated_delivery_date")
+    # Payments are matched by order id even when the order itself is missing from the
+    # orders extract, so the context has a row for every order id in either table.
     o = (o.join(cust, o["customer_id"] == cust["_cid"], "left")
          .join(current, "_person", "left")
-         .join(prim, o["order_id"] == prim["_poid"], "left")
+         .join(prim, o["order_id"] == prim["_poid"], "full")
          .join(ptype, "_code", "left"))
-    return o.select("order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+    return o.select(F.coalesce("order_id", "_poid").alias("order_id"), "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
                     "order_estimated_delivery_date", "customer_key", "payment_type_key",
                     F.col("_code").alias("primary_payment_type"))
 

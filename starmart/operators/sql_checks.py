@@ -18,9 +18,17 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The full statement for ``name``: the shared load chain, then the final query."""
+    """The full statement for ``name``: the shared load chain, then the final query.
+
+    A file whose first line is ``-- base: other`` reads the result of ``other`` as ``base``.
+    """
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- base:"):
+        base = first.split(":", 1)[1].strip()
+        return f"WITH base AS ({statement(base)})\n" + text
     prefix = (SQL_DIR / f"{PREFIX}.sql").read_text()
-    return prefix.rstrip() + "\n" + (SQL_DIR / f"{name}.sql").read_text()
+    return prefix.rstrip() + "\n" + text
 
 
 # Extract tables each statement reads, by the file names of the extracts.
