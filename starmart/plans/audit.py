@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
@@ -56,12 +56,14 @@ def close_batch(wh: Warehouse, batch_id: int, status: str, finished_at: dt.datet
 
 
 def log_errors(wh: Warehouse, batch_id: int, step_no: int, rows: DataFrame,
-               logged_at: dt.datetime | None = None, part: int = 0) -> None:
+               logged_at: dt.datetime | None = None, part: int = 0) -> int:
     """Append error rows (step_name, source_key, error_code, error_message) in one write.
 
     ``part`` separates the id ranges of several writes of one step (micro-batches).
     """
     start = error_id_base(batch_id, step_no) + (int(part) << 26)
+    obs = Observation(f"errors_{batch_id}_{step_no}_{part}")
+    rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
     numbered = assign_keys(rows, ["source_key", "error_code", "error_message", "step_name"], "error_id",
                            F.lit(start))
     wh.append_errors(numbered.select(
@@ -69,6 +71,7 @@ def log_errors(wh: Warehouse, batch_id: int, step_no: int, rows: DataFrame,
         F.lit(logged_at or now()).cast("timestamp_ntz").alias("logged_at"),
         "step_name", F.substring("source_key", 1, 200).alias("source_key"), "error_code",
         F.substring("error_message", 1, 4000).alias("error_message")))
+    return int(obs.get["n"] or 0)
 
 
 def log_step_failure(wh: Warehouse, batch_id: int, step_no: int, step_name: str, message: str,

@@ -209,7 +209,7 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     log.info("fact: classified lines written in %.2fs", time.time() - t0)
     t0 = time.time()
     rejects = classified.filter(F.col("reason").isNotNull())
-    audit.log_errors(wh, batch_id, step_no, facts.error_rows(rejects))
+    rejected = audit.log_errors(wh, batch_id, step_no, facts.error_rows(rejects))
     log.info("fact: rejects logged in %.2fs", time.time() - t0)
     t0 = time.time()
     merged = facts.merge_fact(existing, facts.collapse_grain(classified.filter(F.col("reason").isNull())),
@@ -223,8 +223,6 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     out = merged.select(*S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
     wh.publish("fact_sales", out, batch_id, partition_by=["order_month"])
     log.info("fact: merged fact written in %.2fs", time.time() - t0)
-    rejected = wh.errors().filter((F.col("batch_id") == batch_id) &
-                                  (F.col("step_name") == facts.FACT_STEP)).count()
     m = merge_obs.get
     return {"lines_read": int(read_obs.get["n"]), "lines_inserted": int(m["inserted"]),
             "lines_updated": int(m["updated"]), "lines_rejected": int(rejected),

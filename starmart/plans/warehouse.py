@@ -143,6 +143,10 @@ class Warehouse:
                        partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a candidate snapshot of ``name``; it is not current until registered."""
         path = f"{self.root}/tables/{name}/b{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        if partition_by:
+            # Adaptive rebalancing groups rows by partition value into advisory-sized
+            # files: a large month is split, small months do not scatter into tiny files.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
