@@ -209,9 +209,6 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     log.info("fact: classified lines written in %.2fs", time.time() - t0)
     t0 = time.time()
     rejects = classified.filter(F.col("reason").isNotNull())
-    rejected = audit.log_errors(wh, batch_id, step_no, facts.error_rows(rejects))
-    log.info("fact: rejects logged in %.2fs", time.time() - t0)
-    t0 = time.time()
     merged = facts.merge_fact(existing, facts.collapse_grain(classified.filter(F.col("reason").isNull())),
                               batch_id)
     merge_obs = Observation(f"merge_{batch_id}")
@@ -221,8 +218,15 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
         F.count_if(F.col("_action") == "update").alias("updated"),
         F.coalesce(F.sum(F.col("_valid_lines") - 1), F.lit(0)).alias("collapsed"))
     out = merged.select(*S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
-    wh.publish("fact_sales", out, batch_id, partition_by=["order_month"])
-    log.info("fact: merged fact written in %.2fs", time.time() - t0)
+    # The reject log and the next fact snapshot both read the classified lines only, so
+    # they are written as two concurrent jobs; the fact becomes current after both.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        errors_written = pool.submit(audit.log_errors, wh, batch_id, step_no, facts.error_rows(rejects))
+        fact_written = pool.submit(wh.write_snapshot, "fact_sales", out, batch_id, ["order_month"])
+        rejected = errors_written.result()
+        fact_path = fact_written.result()
+    wh.register("fact_sales", fact_path, batch_id)
+    log.info("fact: rejects and merged fact written in %.2fs", time.time() - t0)
     m = merge_obs.get
     return {"lines_read": int(read_obs.get["n"]), "lines_inserted": int(m["inserted"]),
             "lines_updated": int(m["updated"]), "lines_rejected": int(rejected),
