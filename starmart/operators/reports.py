@@ -19,6 +19,7 @@ from starmart import schemas as S
 from starmart.functions.parsing import date_key_to_date
 from starmart.functions.rounding import ratio_half_up
 from starmart.operators.facts import NON_SALES_STATUSES
+from starmart.operators.sequence import number_within, with_neighbours
 
 REVENUE = "decimal(20,2)"
 
@@ -210,19 +211,22 @@ def category_quarter_pivot(star, years: tuple[int, int] = (2017, 2018)) -> DataF
 
 
 def repeat_purchase_gap(star) -> DataFrame:
-    """Each order of a repeat customer with its neighbours and the gap in days."""
+    """Each order of a repeat customer with its neighbours and the gap in days.
+
+    Orders are numbered per person over range-partitioned slices and neighbours are
+    found by joins on (person, number), so a person with a great many orders is spread
+    over many tasks instead of one window partition.
+    """
     orders = _people(sales(star), star).select(
         "customer_unique_id", "order_id", date_key_to_date(F.col("order_date_key")).alias("order_date")).distinct()
     totals = orders.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("total_orders")).filter(
         F.col("total_orders") >= 2)
     o = orders.join(totals, "customer_unique_id")
-    w = Window.partitionBy("customer_unique_id").orderBy("order_date", "order_id")
-    o = o.select("customer_unique_id", F.row_number().over(w).cast("int").alias("order_number"),
-                 F.col("total_orders").cast("int"), "order_id", "order_date",
-                 F.lag("order_date").over(w).alias("previous_order_date"),
-                 F.lead("order_date").over(w).alias("next_order_date"))
-    return o.select("customer_unique_id", "order_number", "total_orders", "order_id", "order_date",
-                    "previous_order_date",
+    o = number_within(o, "customer_unique_id", ["order_date", "order_id"], out="order_number")
+    o = with_neighbours(o, "customer_unique_id", "order_number", "order_date", "previous_order_date",
+                        "next_order_date")
+    return o.select("customer_unique_id", "order_number", F.col("total_orders").cast("int"), "order_id",
+                    "order_date", "previous_order_date",
                     F.datediff("order_date", "previous_order_date").cast("int").alias("days_since_previous"),
                     "next_order_date")
 

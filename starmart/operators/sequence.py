@@ -1,0 +1,35 @@
+"""Numbering rows within a key without gathering any key into one task.
+
+Rows are range-partitioned on (key, order columns), so one key's rows may span several
+partitions, each holding a contiguous slice of its order.  Rows are numbered inside each
+(key, slice); the slice sizes (one row per key and slice) give each slice its offset.
+A key holding a third of all rows is therefore spread over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def number_within(df: DataFrame, key: str, order_cols: list[str], out: str = "row_number",
+                  slices: int | None = None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within ``key`` by ``order_cols`` (which must be unique per key)."""
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order_cols).withColumn("_slice", F.spark_partition_id())
+    ranged = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order_cols)))
+    sizes = ranged.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return ranged.join(offsets, [key, "_slice"]).select(
+        *df.columns, (F.col("_offset") + F.col("_rn")).cast("int").alias(out))
+
+
+def with_neighbours(numbered: DataFrame, key: str, number: str, value: str,
+                    previous: str, following: str) -> DataFrame:
+    """Attach the ``value`` of the previous and next row of the same key, by equi-joins."""
+    prev = numbered.select(key, (F.col(number) + 1).alias(number), F.col(value).alias(previous))
+    nxt = numbered.select(key, (F.col(number) - 1).alias(number), F.col(value).alias(following))
+    return numbered.join(prev, [key, number], "left").join(nxt, [key, number], "left")

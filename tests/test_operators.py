@@ -163,3 +163,19 @@ def test_collapse_and_merge(spark):
     assert merged["o1"]._action == "insert" and merged["o1"].load_batch_id == 2
     assert merged["o2"]._action == "update" and merged["o2"].order_status == "delivered" and merged["o2"].load_batch_id == 2
     assert merged["o3"]._action == "keep" and merged["o3"].load_batch_id == 1
+
+
+def test_numbering_spreads_a_hot_key_and_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from starmart.operators.sequence import number_within, with_neighbours
+    # One made-up person holds most rows; the others have a few each.
+    rows = [("hot", f"o{i:05d}", i // 3) for i in range(3000)] + [(f"p{j}", f"o{j}", j % 5) for j in range(200)]
+    df = spark.createDataFrame(rows, "k string, id string, d int")
+    got = number_within(df, "k", ["d", "id"], out="n", slices=16)
+    got = with_neighbours(got, "k", "n", "d", "prev_d", "next_d")
+    w = Window.partitionBy("k").orderBy("d", "id")
+    want = df.select("k", "id", "d", F.row_number().over(w).alias("n"), F.lag("d").over(w).alias("prev_d"),
+                     F.lead("d").over(w).alias("next_d"))
+    assert sorted(map(tuple, got.select("k", "id", "d", "n", "prev_d", "next_d").collect())) == \
+        sorted(map(tuple, want.collect()))
