@@ -95,7 +95,7 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
         part = _append_part(wh, parts_table, facts.prepare_lines(lines, context, dim_product, dim_seller, base,
                                                                  calendar), epoch, batch_id)
         audit.log_errors(wh, batch_id, step_no, facts.error_rows(part.filter(F.col("reason").isNotNull())),
-                         part=epoch)
+                         part=epoch, counted=False)
         classified = wh.spark.read.parquet(*wh.parts(parts_table))
         kept = facts.collapse_grain(classified.filter(F.col("reason").isNull()))
         merged = facts.merge_fact(base, kept, batch_id)
@@ -170,7 +170,7 @@ def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str
             F.concat(F.col("order_id"), F.lit("|"), F.col("order_item_id").cast("string")).alias("source_key"),
             F.lit(facts.FOREIGN_KEY).alias("error_code"),
             F.lit("order update refused: status or delivered day cannot be written").alias("error_message")),
-            part=epoch)
+            part=epoch, counted=False)
         winners = facts.latest_order_rows(wh.spark.read.parquet(*wh.parts(parts_table)))
         updated = apply_order_update_rows(base, winners, calendar, batch_id).drop("_refused")
         untouched = base.join(winners.select("order_id"), "order_id", "left_anti")
