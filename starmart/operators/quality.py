@@ -164,7 +164,7 @@ def load_reconciliation(star, errors: DataFrame, classified: DataFrame, batch_id
     scalars = {
         "lines_read": order_items.count(),
         "errors": line_errors.count(),
-        "people_src": customers.select("customer_unique_id").distinct().count(),
+        "people_src": customers.agg(F.count_distinct("customer_unique_id")).first()[0],
         "people_dim": star.table("dim_customer").filter((F.col("customer_key") != -1) &
                                                         (F.col("is_current") == "Y")).count(),
         "products_src": products.count(),
