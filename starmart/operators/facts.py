@@ -212,6 +212,28 @@ def collapse_grain(valid: DataFrame) -> DataFrame:
                           *[F.col(f"k.{c}").alias(c) for c in rest])
 
 
+def plan_changes(kept: DataFrame, stored: DataFrame, partition: str) -> tuple[DataFrame, list[Column]]:
+    """Each kept line with its action (insert, update or same) and the month it lands in.
+
+    A line of an existing key lands in the stored row's month; a new one in its own
+    order month.  Also returns count expressions for inserts, updates and collapsed lines.
+    """
+    s = stored.select(F.col("order_id").alias("_soid"), F.col("order_item_id").alias("_sitem"),
+                      F.col("order_status").alias("_s_status"), F.col("delivered_date_key").alias("_s_ddk"),
+                      F.col(partition).alias("_s_month"))
+    j = kept.join(s, (kept["order_id"] == s["_soid"]) & (kept["order_item_id"] == s["_sitem"]), "left")
+    action = (F.when(F.col("_soid").isNull(), F.lit("insert"))
+              .when(differs(F.col("order_status"), F.col("_s_status"))
+                    | differs(F.col("delivered_date_key"), F.col("_s_ddk")), F.lit("update"))
+              .otherwise(F.lit("same")))
+    target = F.coalesce(F.col("_s_month"), (F.col("order_date_key") / 100).cast("int"))
+    out = j.select(*kept.columns, action.alias("_action"), target.alias("_target_month"))
+    counts = [F.count_if(F.col("_action") == "insert").alias("inserted"),
+              F.count_if(F.col("_action") == "update").alias("updated"),
+              F.coalesce(F.sum(F.col("valid_lines") - 1), F.lit(0)).alias("collapsed")]
+    return out, counts
+
+
 def merge_fact(existing: DataFrame, kept: DataFrame, batch_id: int) -> DataFrame:
     """Next fact snapshot with an ``_action`` per row: insert, update, same or keep.
 

@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas as S
 from starmart.functions.frames import rows_frame
@@ -189,16 +190,35 @@ def load_dim_customer(wh: Warehouse, batch_id: int, batch_start: dt.datetime, fe
     return Pending("dim_customer", wh.write_snapshot("dim_customer", nxt, batch_id))
 
 
+FACT_PARTITION = "order_month"
+FACT_STORED = T.StructType(S.FACT_SALES.fields + [T.StructField(FACT_PARTITION, T.IntegerType())])
+
+
+def fact_month(col: str = "order_date_key"):
+    return (F.col(col) / 100).cast("int")
+
+
 def current_fact(wh: Warehouse) -> DataFrame:
-    return wh.table("fact_sales", S.FACT_SALES).select(*S.FACT_COLUMNS)
+    return wh.table("fact_sales", FACT_STORED).select(*S.FACT_COLUMNS)
+
+
+def publish_fact(wh: Warehouse, fact: DataFrame, batch_id: int) -> None:
+    """Publish a complete fact (every month rewritten)."""
+    out = fact.select(*S.FACT_COLUMNS, fact_month().alias(FACT_PARTITION))
+    wh.register_parts("fact_sales", wh.write_partitions("fact_sales", out, batch_id, FACT_PARTITION), batch_id)
 
 
 def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
-    """Type, check, collapse and merge the staged lines; log rejects; publish the fact."""
+    """Type, check, collapse and merge the staged lines; log rejects; publish the fact.
+
+    Only the order months that receive an inserted or updated line are rewritten; the
+    next snapshot reuses the folders of every other month.
+    """
     batch_id = run.batch_id
     context = facts.order_context(staged(wh, "orders"), staged(wh, "customers"), wh.table("dim_customer"),
                                   staged(wh, "payments"), wh.table("dim_payment_type"))
-    existing = current_fact(wh)
+    stored = wh.table("fact_sales", FACT_STORED)
+    existing = stored.select(*S.FACT_COLUMNS)
     calendar = wh.table("dim_date").select("date_key")
     lines = facts.prepare_lines(staged(wh, "order_items"), context, wh.table("dim_product"),
                                 wh.table("dim_seller"), existing, calendar)
@@ -209,25 +229,30 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     log.info("fact: classified lines written in %.2fs", time.time() - t0)
     t0 = time.time()
     rejects = classified.filter(F.col("reason").isNotNull())
-    merged = facts.merge_fact(existing, facts.collapse_grain(classified.filter(F.col("reason").isNull())),
-                              batch_id)
-    merge_obs = Observation(f"merge_{batch_id}")
-    merged = merged.observe(
-        merge_obs,
-        F.count_if(F.col("_action") == "insert").alias("inserted"),
-        F.count_if(F.col("_action") == "update").alias("updated"),
-        F.coalesce(F.sum(F.col("_valid_lines") - 1), F.lit(0)).alias("collapsed"))
-    out = merged.select(*S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
-    # The reject log and the next fact snapshot both read the classified lines only, so
-    # they are written as two concurrent jobs; the fact becomes current after both.
+    kept = facts.collapse_grain(classified.filter(F.col("reason").isNull()))
+    changes, counts = facts.plan_changes(kept, stored, FACT_PARTITION)
+    change_obs = Observation(f"changes_{batch_id}")
+    changes = wh.materialize(changes.observe(change_obs, *counts), batch_id, "fact_changes")
+    touched = sorted(r[0] for r in changes.filter(F.col("_action") != "same").select("_target_month")
+                     .distinct().collect())
+    old_parts = wh.current_parts("fact_sales")
+    whole = wh.has("fact_sales") and not old_parts and existing.limit(1).count() > 0
+    old_rows = existing if whole else stored.filter(F.col(FACT_PARTITION).isin(touched)).select(*S.FACT_COLUMNS)
+    merged = facts.merge_fact(old_rows, changes.filter(F.col("_action") != "same"), batch_id)
+    out = merged.select(*S.FACT_COLUMNS, fact_month().alias(FACT_PARTITION))
+    # The reject log and the rewritten months both read materialized inputs only, so they
+    # are written as two concurrent jobs; the fact becomes current after both.
     with ThreadPoolExecutor(max_workers=2) as pool:
         errors_written = pool.submit(audit.log_errors, wh, batch_id, step_no, facts.error_rows(rejects))
-        fact_written = pool.submit(wh.write_snapshot, "fact_sales", out, batch_id, ["order_month"])
+        months_written = (pool.submit(wh.write_partitions, "fact_sales", out, batch_id, FACT_PARTITION)
+                          if touched or whole else None)
         rejected = errors_written.result()
-        fact_path = fact_written.result()
-    wh.register("fact_sales", fact_path, batch_id)
-    log.info("fact: rejects and merged fact written in %.2fs", time.time() - t0)
-    m = merge_obs.get
+        new_parts = months_written.result() if months_written is not None else {}
+    parts = {} if whole else {m: p for m, p in old_parts.items() if int(m) not in set(touched)}
+    parts.update(new_parts)
+    wh.register_parts("fact_sales", parts, batch_id)
+    log.info("fact: rejects and %d rewritten months written in %.2fs", len(new_parts), time.time() - t0)
+    m = change_obs.get
     return {"lines_read": int(read_obs.get["n"]), "lines_inserted": int(m["inserted"]),
             "lines_updated": int(m["updated"]), "lines_rejected": int(rejected),
             "lines_collapsed": int(m["collapsed"])}

@@ -35,7 +35,9 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("seq", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("parts", T.ArrayType(T.StringType())),
 ])
+VERSION_COLUMN = "v"
 
 LEDGER_EVENT = T.StructType(S.ETL_BATCH.fields + [T.StructField("event_seq", T.LongType())])
 
@@ -133,12 +135,36 @@ class Warehouse:
               as_of_batch: int | None = None) -> DataFrame:
         """The newest published snapshot of a table (empty with ``schema`` if none)."""
         entry = self._current_entry(name, as_of_batch)
-        if entry is None:
+        if entry is None or entry.get("parts") == []:
             if schema is None:
                 raise KeyError(f"table {name} has no published snapshot")
             return empty_frame(self.spark, schema)
+        if entry.get("parts"):
+            # Partition folders of several versions under one base: the version level is a
+            # discovered column that is dropped; the partition column stays prunable.
+            return (self.spark.read.option("basePath", entry["path"]).parquet(*entry["parts"])
+                    .drop(VERSION_COLUMN))
         return self.spark.read.parquet(entry["path"])
 
+    def current_parts(self, name: str) -> dict[str, str]:
+        """Partition value → folder of the current snapshot of a partitioned table."""
+        entry = self._current_entry(name)
+        if entry is None or not entry.get("parts"):
+            return {}
+        return {p.rstrip("/").rsplit("=", 1)[1]: p for p in entry["parts"]}
+
+    def write_partitions(self, name: str, df: DataFrame, batch_id: int, column: str) -> dict[str, str]:
+        """Write ``df`` partitioned by ``column`` as a new version; returns value → folder."""
+        path = f"{self.root}/tables/{name}/{VERSION_COLUMN}=b{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
+        fs, hpath = self._fs(path)
+        return {st.getPath().getName().split("=", 1)[1]: f"{path}/{st.getPath().getName()}"
+                for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith(f"{column}=")}
+
+    def register_parts(self, name: str, parts: dict[str, str], batch_id: int) -> None:
+        """Make a set of partition folders (possibly of several versions) the current snapshot."""
+        self.register(name, f"{self.root}/tables/{name}", batch_id, parts=[parts[k] for k in sorted(parts)])
+
     def write_snapshot(self, name: str, df: DataFrame, batch_id: int,
                        partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a candidate snapshot of ``name``; it is not current until registered."""
@@ -160,12 +186,12 @@ class Warehouse:
         self.register(name, path, batch_id)
         return path
 
-    def register(self, name: str, path: str, batch_id: int) -> None:
+    def register(self, name: str, path: str, batch_id: int, parts: list[str] | None = None) -> None:
         """Make a written snapshot current by adding its commit file to the manifest."""
         with self._lock:
             seq = 1 + max([m["seq"] for m in self.manifest()], default=0)
             row = {"table_name": name, "path": path, "batch_id": int(batch_id), "seq": seq,
-                   "published_at": now()}
+                   "published_at": now(), "parts": parts}
             self._write_entry(f"{self.root}/_manifest", f"{seq:012d}.json", _encode(row))
             self.manifest().append(row)
 

@@ -100,7 +100,7 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
         kept = facts.collapse_grain(classified.filter(F.col("reason").isNull()))
         merged = facts.merge_fact(base, kept, batch_id)
         out = merged.select(*S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
-        wh.publish("fact_sales", out, batch_id, partition_by=["order_month"])
+        pipeline.publish_fact(wh, out, batch_id)
 
     try:
         _run_stream(file_stream(spark, lines_folder, lines_file, "order_items"), wh, "order_lines", batch_id, handle)
@@ -176,7 +176,7 @@ def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str
         untouched = base.join(winners.select("order_id"), "order_id", "left_anti")
         out = untouched.select(*S.FACT_COLUMNS).unionByName(updated).select(
             *S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
-        wh.publish("fact_sales", out, batch_id, partition_by=["order_month"])
+        pipeline.publish_fact(wh, out, batch_id)
 
     _run_stream(file_stream(spark, updates_folder, updates_file, "order_updates"), wh, "order_updates",
                 batch_id, handle)
