@@ -210,21 +210,32 @@ def category_quarter_pivot(star, years: tuple[int, int] = (2017, 2018)) -> DataF
     return s.groupBy("category").agg(*cells)
 
 
-def repeat_purchase_gap(star) -> DataFrame:
+# Largest number of one person's orders that a single window task handles.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
+def repeat_purchase_gap(star, window_group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Each order of a repeat customer with its neighbours and the gap in days.
 
-    Orders are numbered per person over range-partitioned slices and neighbours are
-    found by joins on (person, number), so a person with a great many orders is spread
-    over many tasks instead of one window partition.
+    When every person's orders fit one task, a window per person numbers them.  When a
+    person has more (a hot key), orders are numbered over range-partitioned slices and
+    neighbours found by joins on (person, number), so that person spans many tasks.
     """
     orders = _people(sales(star), star).select(
         "customer_unique_id", "order_id", date_key_to_date(F.col("order_date_key")).alias("order_date")).distinct()
     totals = orders.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("total_orders")).filter(
         F.col("total_orders") >= 2)
     o = orders.join(totals, "customer_unique_id")
-    o = number_within(o, "customer_unique_id", ["order_date", "order_id"], out="order_number")
-    o = with_neighbours(o, "customer_unique_id", "order_number", "order_date", "previous_order_date",
-                        "next_order_date")
+    largest = totals.agg(F.max("total_orders")).first()[0] or 0
+    if largest <= window_group_limit:
+        w = Window.partitionBy("customer_unique_id").orderBy("order_date", "order_id")
+        o = o.select("*", F.row_number().over(w).cast("int").alias("order_number"),
+                     F.lag("order_date").over(w).alias("previous_order_date"),
+                     F.lead("order_date").over(w).alias("next_order_date"))
+    else:
+        o = number_within(o, "customer_unique_id", ["order_date", "order_id"], out="order_number")
+        o = with_neighbours(o, "customer_unique_id", "order_number", "order_date", "previous_order_date",
+                            "next_order_date")
     return o.select("customer_unique_id", "order_number", F.col("total_orders").cast("int"), "order_id",
                     "order_date", "previous_order_date",
                     F.datediff("order_date", "previous_order_date").cast("int").alias("days_since_previous"),

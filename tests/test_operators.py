@@ -179,3 +179,14 @@ def test_numbering_spreads_a_hot_key_and_matches_a_window(spark):
                      F.lead("d").over(w).alias("next_d"))
     assert sorted(map(tuple, got.select("k", "id", "d", "n", "prev_d", "next_d").collect())) == \
         sorted(map(tuple, want.collect()))
+
+
+def test_repeat_purchase_gap_plans_agree(spark, data_dir):
+    import os
+
+    from starmart import jobs
+    from starmart.operators import reports
+    wh = jobs.loaded(spark, os.path.join(data_dir, "sf0.001"))[0]
+    by_window = sorted(map(tuple, reports.repeat_purchase_gap(wh).collect()))
+    by_slices = sorted(map(tuple, reports.repeat_purchase_gap(wh, window_group_limit=1).collect()))
+    assert by_window == by_slices and by_window
