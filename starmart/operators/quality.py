@@ -9,9 +9,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas as S
-from starmart.functions.frames import rows_frame
+from starmart.functions.frames import literal, rows_frame
 from starmart.operators.dimensions import earliest_address
 from starmart.operators.facts import FACT_STEP, collapse_grain
 from starmart.operators.scd import OPEN_END
@@ -104,7 +105,7 @@ def dimension_integrity(star, customers: DataFrame | None = None, orders: DataFr
                    F.lead("effective_from").over(w).alias("_next_from"))
     last = F.col("_next_from").isNull()
     broken = ((~last & (~F.col("effective_to").eqNullSafe(F.col("_next_from")) | (F.col("is_current") == "Y")))
-              | (last & ((F.col("effective_to") != F.lit(OPEN_END).cast("timestamp_ntz")) |
+              | (last & ((F.col("effective_to") != literal(OPEN_END, T.TimestampNTZType())) |
                          (F.col("is_current") != "Y")))
               | (F.col("effective_from") > F.col("effective_to")))
     found.append(_violations(seq, "contiguous_validity", "dim_customer", broken,

@@ -11,7 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starmart.functions.frames import literal
 from starmart.functions.rounding import differs
 from starmart.operators.keys import with_new_keys
 
@@ -80,7 +82,7 @@ def apply_type2(target: DataFrame, source: DataFrame, key_col: str, natural_key:
     to 9999-12-31.  Members absent from the source are untouched.  The unknown member
     (key -1) is never matched.
     """
-    start = F.lit(batch_start).cast("timestamp_ntz")
+    start = literal(batch_start, T.TimestampNTZType())
     members = target.filter(F.col(key_col) != F.lit(-1))
     current = members.filter(F.col("is_current") == "Y").select(
         natural_key, F.col(key_col).alias("_cur_key"), *[F.col(a).alias(f"_c_{a}") for a in tracked])
@@ -104,7 +106,7 @@ def apply_type2(target: DataFrame, source: DataFrame, key_col: str, natural_key:
 
     inserted = cmp.filter("_insert").select(
         F.lit(None).cast("long").alias(key_col), F.col(natural_key), *tracked,
-        start.alias("effective_from"), F.lit(OPEN_END).cast("timestamp_ntz").alias("effective_to"),
+        start.alias("effective_from"), literal(OPEN_END, T.TimestampNTZType()).alias("effective_to"),
         F.lit("Y").alias("is_current"),
         (F.coalesce(F.col("_max_version"), F.lit(0)) + 1).cast("int").alias("version"),
         F.lit(batch_id).cast("long").alias("load_batch_id"))

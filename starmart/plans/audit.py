@@ -12,9 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas as S
-from starmart.functions.frames import rows_frame
+from starmart.functions.frames import literal, rows_frame
 from starmart.operators.keys import assign_keys
 from starmart.plans.warehouse import Warehouse, now
 
@@ -71,7 +72,7 @@ def log_errors(wh: Warehouse, batch_id: int, step_no: int, rows: DataFrame,
                            F.lit(start))
     wh.append_errors(numbered.select(
         "error_id", F.lit(batch_id).cast("long").alias("batch_id"),
-        F.lit(logged_at or now()).cast("timestamp_ntz").alias("logged_at"),
+        literal(logged_at or now(), T.TimestampNTZType()).alias("logged_at"),
         "step_name", F.substring("source_key", 1, 200).alias("source_key"), "error_code",
         F.substring("error_message", 1, 4000).alias("error_message")))
     return int(obs.get["n"] or 0) if obs is not None else None
