@@ -12,7 +12,6 @@ from starmart.functions.frames import rows_frame
 from starmart.functions.parsing import pad_zip, parse_whole, payment_label
 from starmart.operators.scd import OPEN_END
 
-UNKNOWN_KEY = -1
 
 # Unknown members (key -1) of the four dimensions; columns not listed are NULL.
 UNKNOWN_MEMBERS = {

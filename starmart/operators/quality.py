@@ -17,7 +17,6 @@ from starmart.operators.dimensions import earliest_address
 from starmart.operators.facts import FACT_STEP, collapse_grain
 from starmart.operators.scd import OPEN_END
 
-KEY_TYPES = ("SELLER", "PRODUCT", "CUSTOMER")
 
 
 def natural_keys(star) -> DataFrame:

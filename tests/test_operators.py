@@ -190,3 +190,13 @@ def test_repeat_purchase_gap_plans_agree(spark, data_dir):
     by_window = sorted(map(tuple, reports.repeat_purchase_gap(wh).collect()))
     by_slices = sorted(map(tuple, reports.repeat_purchase_gap(wh, window_group_limit=1).collect()))
     assert by_window == by_slices and by_window
+
+
+def test_unknown_members_are_seeded_once(spark):
+    seeded = dims.seed_unknown(dims.unknown_member(spark, "dim_seller"), "dim_seller")
+    assert seeded.filter("seller_key = -1").count() == 1
+    empty = spark.createDataFrame([], S.DIM_SELLER)
+    assert dims.seed_unknown(empty, "dim_seller").filter("seller_key = -1").count() == 1
+    row = dims.unknown_member(spark, "dim_customer").first()
+    assert (row.customer_unique_id, row.city, row.is_current, row.version) == ("UNKNOWN", "Unknown", "Y", 1)
+    assert row.effective_from == dt.datetime(1900, 1, 1) and row.effective_to == dt.datetime(9999, 12, 31)
