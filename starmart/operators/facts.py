@@ -216,7 +216,8 @@ def plan_changes(kept: DataFrame, stored: DataFrame, partition: str) -> tuple[Da
     """Each kept line with its action (insert, update or same) and the month it lands in.
 
     A line of an existing key lands in the stored row's month; a new one in its own
-    order month.  Also returns count expressions for inserts, updates and collapsed lines.
+    order month.  Also returns aggregates for inserts, updates, collapsed lines and the set
+    of months that change (at most one entry per month).
     """
     s = stored.select(F.col("order_id").alias("_soid"), F.col("order_item_id").alias("_sitem"),
                       F.col("order_status").alias("_s_status"), F.col("delivered_date_key").alias("_s_ddk"),
@@ -230,7 +231,8 @@ def plan_changes(kept: DataFrame, stored: DataFrame, partition: str) -> tuple[Da
     out = j.select(*kept.columns, action.alias("_action"), target.alias("_target_month"))
     counts = [F.count_if(F.col("_action") == "insert").alias("inserted"),
               F.count_if(F.col("_action") == "update").alias("updated"),
-              F.coalesce(F.sum(F.col("valid_lines") - 1), F.lit(0)).alias("collapsed")]
+              F.coalesce(F.sum(F.col("valid_lines") - 1), F.lit(0)).alias("collapsed"),
+              F.collect_set(F.when(F.col("_action") != "same", F.col("_target_month"))).alias("touched")]
     return out, counts
 
 

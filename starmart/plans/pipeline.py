@@ -233,8 +233,7 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     changes, counts = facts.plan_changes(kept, stored, FACT_PARTITION)
     change_obs = Observation(f"changes_{batch_id}")
     changes = wh.materialize(changes.observe(change_obs, *counts), batch_id, "fact_changes")
-    touched = sorted(r[0] for r in changes.filter(F.col("_action") != "same").select("_target_month")
-                     .distinct().collect())
+    touched = sorted(change_obs.get["touched"] or [])
     old_parts = wh.current_parts("fact_sales")
     whole = wh.has("fact_sales") and not old_parts and existing.limit(1).count() > 0
     old_rows = existing if whole else stored.filter(F.col(FACT_PARTITION).isin(touched)).select(*S.FACT_COLUMNS)
