@@ -83,3 +83,18 @@ def test_abandoned_batches_are_failed_once(spark):
     row = wh.ledger_rows()[0]
     assert row["status"] == "FAILED" and row["error_count"] == 1
     assert audit.fail_abandoned_batches(wh) == []
+
+
+def test_failed_dimension_step_commits_earlier_steps_only(spark, source):
+    from starmart import jobs
+    wh = Warehouse(spark, new_run_dir(spark, "test-dim-failure"))
+    products = jobs.extract(spark, source.folder, "products")
+    repeated = products.unionByName(products.limit(1))
+    broken = ExtractSource(source.folder, overrides={"products": repeated})
+    failed = full_load(spark, wh, broken, batch_start=start(1))
+    assert failed.status == "FAILED" and failed.failed_step == "load_dim_product"
+    assert wh.has("dim_date") and wh.has("dim_payment_type")
+    assert not wh.has("dim_product") and not wh.has("dim_seller") and not wh.has("dim_customer")
+    assert not wh.has("fact_sales")
+    ok = full_load(spark, wh, source, batch_start=start(2))
+    assert ok.status in ("SUCCESS", "SUCCESS_WITH_ERRORS") and wh.has("dim_product")
