@@ -33,10 +33,12 @@ def assign_keys(new_rows: DataFrame, order_cols: list[str], key_col: str, start_
     return tagged.withColumn(key_col, key.cast("long")).drop("_bucket")
 
 
-def max_key(df: DataFrame, key_col: str) -> int:
-    """greatest(max key, 0): the unknown member is -1, so new keys start at 1."""
-    value = df.agg(F.max(key_col).alias("m")).first()["m"]
-    return max(int(value or 0), 0)
+def max_key(df: DataFrame, key_col: str) -> Column:
+    """greatest(max key, 0) as a scalar subquery: evaluated inside the plan that uses it.
+
+    The unknown member is -1, so new keys start at 1.
+    """
+    return F.greatest(F.coalesce(df.agg(F.max(key_col)).scalar(), F.lit(0)), F.lit(0)).cast("long")
 
 
 def with_new_keys(rows: DataFrame, existing: DataFrame, order_cols: list[str], key_col: str,
@@ -44,6 +46,5 @@ def with_new_keys(rows: DataFrame, existing: DataFrame, order_cols: list[str], k
     """Give rows whose ``key_col`` is NULL a new key after the maximum of ``existing``."""
     keep = rows.filter(F.col(key_col).isNotNull())
     new = rows.filter(F.col(key_col).isNull()).drop(key_col)
-    start = F.lit(max_key(existing, key_col))
-    numbered = assign_keys(new, order_cols, key_col, start, buckets)
+    numbered = assign_keys(new, order_cols, key_col, max_key(existing, key_col), buckets)
     return keep.unionByName(numbered.select(*rows.columns))
