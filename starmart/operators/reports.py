@@ -10,8 +10,6 @@ adaptive skew handling for hot keys such as the unknown member.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,10 +165,10 @@ def cohort_retention(star, max_offset: int = 35) -> DataFrame:
               .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first"))
               .groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("active_customers")))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    # The last month anyone bought: a pruned scan of the fact, not the person-month plan.
-    last_key = sales(star).filter(F.col("customer_key") != -1).agg(F.max("order_date_key")).first()[0]
-    last = dt.date(last_key // 10000, last_key // 100 % 100, 1) if last_key else dt.date(1900, 1, 1)
-    reach = F.least(F.lit(max_offset), F.months_between(F.lit(last), F.col("cohort_month")).cast("int"))
+    # The last month anyone bought, as a scalar subquery over a pruned scan of the fact.
+    last = sales(star).filter(F.col("customer_key") != -1).agg(
+        month_of(F.max("order_date_key"))).scalar()
+    reach = F.least(F.lit(max_offset), F.months_between(last, F.col("cohort_month")).cast("int"))
     grid = sizes.select("cohort_month", "cohort_size",
                         F.explode(F.sequence(F.lit(0), reach)).alias("months_since_first"))
     out = grid.join(active, ["cohort_month", "months_since_first"], "left")
