@@ -155,9 +155,16 @@ def classify(lines: DataFrame, existing_fact: DataFrame, calendar_keys: DataFram
     them changed, so only those values are checked.  The calendar is bounded by its
     date range and is broadcast.
     """
+    if "order_month" in existing_fact.columns:
+        month = F.col("order_month")
+    elif "order_date_key" in existing_fact.columns:
+        month = (F.col("order_date_key") / 100).cast("int")
+    else:
+        month = F.lit(None).cast("int")
     ex = existing_fact.select(F.col("order_id").alias("_eoid"), F.col("order_item_id").alias("_eitem"),
                               F.col("order_status").alias("_ex_status"),
-                              F.col("delivered_date_key").alias("_ex_ddk"), F.lit(True).alias("_existing"))
+                              F.col("delivered_date_key").alias("_ex_ddk"), month.alias("_ex_month"),
+                              F.lit(True).alias("_existing"))
     df = lines.join(ex, (lines["order_id"] == ex["_eoid"]) & (lines["order_item_id"] == ex["_eitem"]), "left")
     df = _in_calendar(df, calendar_keys, "order_date_key", "_cal_o")
     df = _in_calendar(df, calendar_keys, "delivered_date_key", "_cal_d")
@@ -176,8 +183,10 @@ def classify(lines: DataFrame, existing_fact: DataFrame, calendar_keys: DataFram
               .when(~existing & bad_date, F.lit(FOREIGN_KEY))
               .when(changes & F.col("order_status").isNull(), F.lit(NOT_NULL))
               .when(changes & _outside("delivered_date_key", "_cal_d"), F.lit(FOREIGN_KEY)))
+    # The stored status, delivered day and month ride along, so that planning the merge
+    # later needs no second pass over the stored fact.
     return df.withColumn("reason", reason).withColumn("is_existing", existing).drop(
-        "_eoid", "_eitem", "_ex_status", "_ex_ddk", "_existing", "_cal_o", "_cal_d", "_cal_e")
+        "_eoid", "_eitem", "_existing", "_cal_o", "_cal_d", "_cal_e")
 
 
 def prepare_lines(lines: DataFrame, context: DataFrame, dim_product: DataFrame, dim_seller: DataFrame,
@@ -195,40 +204,43 @@ def fact_row_columns() -> list[Column]:
             F.col("order_status"), F.col("price"), F.col("freight_value")]
 
 
-def collapse_grain(valid: DataFrame) -> DataFrame:
+STORED_COLUMNS = ["is_existing", "_ex_status", "_ex_ddk", "_ex_month"]
+
+
+def collapse_grain(valid: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One kept line per (order_id, order_item_id) and the number of valid lines.
 
     The kept line is the smallest by :data:`COLLAPSE_ORDER` (NULL first), then by the
     remaining fact columns; ``min`` over a struct is combined map-side, so a repeated
     key never gathers its rows in one place.
     """
+    carry = carry or []
     rest = [c for c in S.FACT_COLUMNS if c not in ("order_id", "order_item_id", "load_batch_id")]
-    rows = valid.select(*fact_row_columns(), "product_id", "seller_id")
-    tail = [c for c in rest if c not in COLLAPSE_ORDER]
+    rows = valid.select(*fact_row_columns(), "product_id", "seller_id", *carry)
+    tail = [c for c in rest if c not in COLLAPSE_ORDER] + carry
     ordered = F.struct(*[F.col(c) for c in COLLAPSE_ORDER], *[F.col(c) for c in tail])
     grouped = rows.groupBy("order_id", "order_item_id").agg(
         F.count(F.lit(1)).alias("valid_lines"), F.min(ordered).alias("k"))
     return grouped.select("order_id", "order_item_id", "valid_lines",
-                          *[F.col(f"k.{c}").alias(c) for c in rest])
+                          *[F.col(f"k.{c}").alias(c) for c in rest + carry])
 
 
-def plan_changes(kept: DataFrame, stored: DataFrame, partition: str) -> tuple[DataFrame, list[Column]]:
+def plan_changes(kept: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Each kept line with its action (insert, update or same) and the month it lands in.
 
-    A line of an existing key lands in the stored row's month; a new one in its own
-    order month.  Also returns aggregates for inserts, updates, collapsed lines and the set
-    of months that change (at most one entry per month).
+    ``kept`` comes from :func:`collapse_grain` carrying :data:`STORED_COLUMNS` (the stored
+    row's status, delivered day and month, identical for all lines of a key).  A line of
+    an existing key lands in the stored row's month; a new one in its own order month.
+    Also returns aggregates for inserts, updates, collapsed lines and the set of months
+    that change (at most one entry per month).
     """
-    s = stored.select(F.col("order_id").alias("_soid"), F.col("order_item_id").alias("_sitem"),
-                      F.col("order_status").alias("_s_status"), F.col("delivered_date_key").alias("_s_ddk"),
-                      F.col(partition).alias("_s_month"))
-    j = kept.join(s, (kept["order_id"] == s["_soid"]) & (kept["order_item_id"] == s["_sitem"]), "left")
-    action = (F.when(F.col("_soid").isNull(), F.lit("insert"))
-              .when(differs(F.col("order_status"), F.col("_s_status"))
-                    | differs(F.col("delivered_date_key"), F.col("_s_ddk")), F.lit("update"))
+    action = (F.when(~F.col("is_existing"), F.lit("insert"))
+              .when(differs(F.col("order_status"), F.col("_ex_status"))
+                    | differs(F.col("delivered_date_key"), F.col("_ex_ddk")), F.lit("update"))
               .otherwise(F.lit("same")))
-    target = F.coalesce(F.col("_s_month"), (F.col("order_date_key") / 100).cast("int"))
-    out = j.select(*kept.columns, action.alias("_action"), target.alias("_target_month"))
+    target = F.coalesce(F.col("_ex_month"), (F.col("order_date_key") / 100).cast("int"))
+    out = kept.select(*[c for c in kept.columns if c not in STORED_COLUMNS],
+                      action.alias("_action"), target.alias("_target_month"))
     counts = [F.count_if(F.col("_action") == "insert").alias("inserted"),
               F.count_if(F.col("_action") == "update").alias("updated"),
               F.coalesce(F.sum(F.col("valid_lines") - 1), F.lit(0)).alias("collapsed"),

@@ -221,7 +221,7 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     existing = stored.select(*S.FACT_COLUMNS)
     calendar = wh.table("dim_date").select("date_key")
     lines = facts.prepare_lines(staged(wh, "order_items"), context, wh.table("dim_product"),
-                                wh.table("dim_seller"), existing, calendar)
+                                wh.table("dim_seller"), stored, calendar)
     read_obs = Observation(f"lines_{batch_id}")
     t0 = time.time()
     classified = wh.materialize(lines.observe(read_obs, F.count(F.lit(1)).alias("n")), batch_id,
@@ -229,8 +229,8 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     log.info("fact: classified lines written in %.2fs", time.time() - t0)
     t0 = time.time()
     rejects = classified.filter(F.col("reason").isNotNull())
-    kept = facts.collapse_grain(classified.filter(F.col("reason").isNull()))
-    changes, counts = facts.plan_changes(kept, stored, FACT_PARTITION)
+    kept = facts.collapse_grain(classified.filter(F.col("reason").isNull()), carry=facts.STORED_COLUMNS)
+    changes, counts = facts.plan_changes(kept)
     change_obs = Observation(f"changes_{batch_id}")
     changes = wh.materialize(changes.observe(change_obs, *counts), batch_id, "fact_changes")
     touched = sorted(change_obs.get["touched"] or [])
