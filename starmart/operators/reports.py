@@ -33,6 +33,9 @@ def sales(star, years: tuple[int, ...] | None = None) -> DataFrame:
         cond = None
         for y in sorted(set(years)):
             c = F.col("order_date_key").between(y * 10000 + 101, y * 10000 + 1231)
+            if "order_month" in f.columns:
+                # The month partition column lets Spark skip whole folders.
+                c = c & F.col("order_month").between(y * 100 + 1, y * 100 + 12)
             cond = c if cond is None else cond | c
         f = f.filter(cond)
     return f.select(*S.FACT_COLUMNS).filter(~F.col("order_status").isin(*NON_SALES_STATUSES))

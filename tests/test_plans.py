@@ -52,3 +52,8 @@ def test_load_plans_have_no_python_evaluation(spark, wh):
                                 wh.table("dim_seller"), current_fact(wh), wh.table("dim_date").select("date_key"))
     plan = _plan(lines)
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_year_filters_prune_month_folders(wh):
+    plan = _plan(reports.weekday_orders_pivot(wh))
+    assert "PartitionFilters: [" in plan and "order_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
