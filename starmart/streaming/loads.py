@@ -173,10 +173,16 @@ def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str
             part=epoch, counted=False)
         winners = facts.latest_order_rows(wh.spark.read.parquet(*wh.parts(parts_table)))
         updated = apply_order_update_rows(base, winners, calendar, batch_id).drop("_refused")
-        untouched = base.join(winners.select("order_id"), "order_id", "left_anti")
-        out = untouched.select(*S.FACT_COLUMNS).unionByName(updated).select(
-            *S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
-        pipeline.publish_fact(wh, out, batch_id)
+        # Only the months holding lines of updated orders are rebuilt (from the state
+        # before the stream plus every winner so far); other months keep their folders.
+        touched = sorted(r[0] for r in updated.select(pipeline.fact_month().alias("m")).distinct().collect())
+        in_touched = base.filter(pipeline.fact_month().isin(touched))
+        untouched_lines = in_touched.join(winners.select("order_id"), "order_id", "left_anti")
+        out = untouched_lines.select(*S.FACT_COLUMNS).unionByName(updated).select(
+            *S.FACT_COLUMNS, pipeline.fact_month().alias(pipeline.FACT_PARTITION))
+        kept_parts = {m: p for m, p in wh.current_parts("fact_sales").items() if int(m) not in set(touched)}
+        new_parts = wh.write_partitions("fact_sales", out, batch_id, pipeline.FACT_PARTITION) if touched else {}
+        wh.register_parts("fact_sales", {**kept_parts, **new_parts}, batch_id)
 
     _run_stream(file_stream(spark, updates_folder, updates_file, "order_updates"), wh, "order_updates",
                 batch_id, handle)

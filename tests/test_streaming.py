@@ -39,3 +39,17 @@ def test_order_update_stream_agrees_with_the_next_extract_load(spark, data_dir):
     cols = ["order_id", "order_item_id", "order_status", "delivered_date_key"]
     keys = streamed.select("order_id", "order_item_id")
     assert _rows(streamed.select(*cols)) == _rows(nightly.join(keys, ["order_id", "order_item_id"]).select(*cols))
+
+
+def test_order_update_stream_keeps_every_other_line(spark, data_dir):
+    from starmart.streaming.loads import stream_order_updates
+    sf = os.path.join(data_dir, "sf0.001")
+    wh = jobs.fresh_warehouse(spark, "test-stream-keep")
+    full_load(spark, wh, jobs.source_of(sf), batch_start=jobs.batch_start(1))
+    before = reports.fact(wh)
+    before_rows = _rows(before)
+    stream_order_updates(spark, wh, sf, "purchase_updates", batch_start=jobs.batch_start(2))
+    after = reports.fact(wh)
+    assert after.count() == len(before_rows)
+    updated = jobs.extract(spark, sf, "order_updates").select("order_id").distinct()
+    assert _rows(after.join(updated, "order_id", "left_anti")) == _rows(before.join(updated, "order_id", "left_anti"))
