@@ -17,9 +17,16 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
         "a", F.least("a", "least").alias("least"))
     moved = sides.join(least, "a")
     moved = moved.where("b > a") if large else moved
-    moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select("a", F.col("least").alias("b"))
-    return moved.unionAll(own).where("a <> b").distinct()
+    return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(own).where("a <> b")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to exactly one centre."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("outer")).unionAll(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("outer")))
+    roles = ends.groupBy("node").agg(F.sum("outer").alias("outer"), F.min("outer").alias("least"))
+    return roles.where("outer > 1 OR (outer = 1 AND least = 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,13 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node's neighbours in one task.  Loops and repeated edges are allowed; an empty edge
     table gives an empty result.
     """
-    current, before = saved(edges.where("a <> b").select("a", "b").distinct(), "edges"), None
+    current = edges.where("a <> b").select("a", "b")
     while True:
-        current = saved(_star(_star(current, large=True), large=False), "stars")
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
+        current = saved(_star(_star(current, large=True), large=False).distinct(), "stars")
+        if _only_stars(current):
             break
-        before = state
     roots = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         roots.select("node", F.col("node").alias("component")))

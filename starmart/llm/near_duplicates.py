@@ -7,7 +7,7 @@ MinHashes.  Two documents meet in some table exactly when they share a half key
 collections, so documents that share none are set aside before any table row is made.
 
 No table emits all pairs of a bucket.  In each round every document of a bucket is held
-against two documents of that bucket, chosen anew by hash, unless both already belong to
+against a few documents of that bucket, chosen anew by hash, unless both already belong to
 one component.  Rounds go on until one adds no link.  Every link is confirmed on the two
 full sets.
 """
@@ -27,6 +27,7 @@ from starmart.llm.storage import saved
 
 HALF_ROWS = 4
 MISS = 1e-4
+ORDERS = 3
 
 
 def half_keys_needed(percent: int, rows: int = HALF_ROWS, miss: float = MISS) -> int:
@@ -110,12 +111,13 @@ def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> Dat
             placed = buckets.withColumn("label", F.col("id"))
         else:
             placed = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        pick = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "label")
+        picks = [F.struct(F.xxhash64("id", F.lit(turn * ORDERS + order)).alias("order"), "id", "label")
+                 for order in range(ORDERS)]
         chosen = placed.groupBy("key").agg(
-            F.min(pick).alias("one"), F.max(pick).alias("two"),
+            F.array(*[end(pick) for pick in picks for end in (F.min, F.max)]).alias("others"),
             F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-        pairs = (placed.join(chosen.select("key", "one", "two"), "key")
-                 .select("id", "label", F.explode(F.array("one", "two")).alias("other"))
+        pairs = (placed.join(chosen.select("key", "others"), "key")
+                 .select("id", "label", F.explode(F.array_distinct("others")).alias("other"))
                  .where("label <> other.label")
                  .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct())
         if tested is not None:
