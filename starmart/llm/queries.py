@@ -11,13 +11,18 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm.byte_bpe import load_codec, round_trip
+from starmart.llm.byte_bpe import load_codec, load_ranks, round_trip
 from starmart.llm.decontamination import contaminated_words
 from starmart.llm.language import language_of, learn_profiles
 from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.page_text import page_texts
 from starmart.llm.quality import learn_quality, quality_score, text_statistics
 from starmart.llm.secrets import secret_spans
 from starmart.llm.storage import saved
+from starmart.llm.top_products import top_products
+from starmart.llm.training_shards import write_shards
+from starmart.llm.web_archive import archive_pages
+from starmart.session import new_run_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -89,3 +94,25 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     codec = load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
     coded = table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), codec).alias("coded"))
     return coded.select("doc_id", "coded.*")
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as shards in training order; one row per token sequence with its slot."""
+    ranks = load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return write_shards(table(spark, folder, "documents"), new_run_dir(spark, "training-shards"), ranks)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, with its length in code points."""
+    return page_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as WARC records and list what the archives hold."""
+    return archive_pages(table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
