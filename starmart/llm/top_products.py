@@ -3,7 +3,8 @@
 Vectors are packed into blocks by descending length.  All are rotated onto the singular
 directions of the candidates, so that the first few coordinates carry most of a product.
 By Cauchy-Schwarz the rest of a product is at most the product of the rest lengths; pairs
-whose bound stays under a query's k-th score so far are dropped before the full product.
+whose bound stays under a query's k-th score so far are dropped, and candidates that no query
+of a block can use are left out of the full product.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from starmart.llm.storage import saved
 CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 512
 LEADING = 16
-_PRODUCTS_AT_ONCE = 100_000
+_CANDIDATES_AT_ONCE = 512
 
 
 def _matrix(values: pa.ListScalar, rows: int) -> np.ndarray:
@@ -60,18 +61,25 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
 def _best(queries, query_ids, floors, candidates, ids, rotation, k):
     """Up to k (query row, id, score) per query among the candidates, none under its floor."""
     turned, others = queries @ rotation, candidates @ rotation
-    rest = np.linalg.norm(turned[:, LEADING:], axis=1), np.linalg.norm(others[:, LEADING:], axis=1)
-    bound = turned[:, :LEADING] @ others[:, :LEADING].T + np.outer(*rest)
-    slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1) * np.linalg.norm(candidates, axis=1).max(initial=0))
-    rows, columns = np.nonzero((bound >= (floors - slack)[:, None]) & (query_ids[:, None] != ids[None, :]))
-    scores = np.empty(len(rows))
-    for first in range(0, len(rows), _PRODUCTS_AT_ONCE):
-        some = slice(first, first + _PRODUCTS_AT_ONCE)
-        scores[some] = np.einsum("ij,ij->i", queries[rows[some]], candidates[columns[some]])
-    order = np.lexsort((ids[columns], -scores, rows))
-    rows, found, scores = rows[order], ids[columns[order]], scores[order]
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    top = (rank < k) & (scores >= floors[rows])
+    rest, other_rest = (np.linalg.norm(side[:, LEADING:], axis=1) for side in (turned, others))
+    reach = np.linalg.norm(candidates, axis=1).max(initial=0)
+    least = (floors - 1e-9 * (1 + np.linalg.norm(queries, axis=1) * reach))[:, None]
+    # The rest lengths enter as one more coordinate, so the bound is a single product.
+    turned = np.column_stack([turned[:, :LEADING], rest])
+    others = np.column_stack([others[:, :LEADING], other_rest])
+    rows, columns, scores = [], [], []
+    for first in range(0, len(ids), _CANDIDATES_AT_ONCE):
+        possible = turned @ others[first:first + _CANDIDATES_AT_ONCE].T >= least
+        useful = first + np.flatnonzero(possible.any(0))
+        products = queries @ candidates[useful].T
+        row, column = np.nonzero((products >= floors[:, None]) & (query_ids[:, None] != ids[useful]))
+        rows.append(row)
+        columns.append(useful[column])
+        scores.append(products[row, column])
+    rows, found, scores = np.concatenate(rows), ids[np.concatenate(columns)], np.concatenate(scores)
+    order = np.lexsort((found, -scores, rows))
+    rows, found, scores = rows[order], found[order], scores[order]
+    top = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
     return rows[top], found[top], scores[top]
 
 

@@ -166,7 +166,9 @@ def capture_index(archives: DataFrame) -> DataFrame:
                 last = _place(row)
         yield from _batches(merge_runs(runs, _place))
 
-    runs = saved(archives.select("archive").repartition("archive").mapInArrow(read, schema), "capture-runs")
+    # A stated number of partitions: by size alone, all these short rows would go to one task.
+    spread = archives.select("archive").repartition(max(1, archives.count()))
+    runs = saved(spread.mapInArrow(read, schema), "capture-runs")
     return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, schema)
 
 
