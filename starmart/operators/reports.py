@@ -17,7 +17,6 @@ from starmart import schemas as S
 from starmart.functions.parsing import date_key_to_date
 from starmart.functions.rounding import ratio_half_up
 from starmart.operators.facts import NON_SALES_STATUSES
-from starmart.operators.sequence import number_within, with_neighbours
 
 REVENUE = "decimal(20,2)"
 
@@ -146,11 +145,11 @@ def seller_rank_in_state(star, k: int = 10) -> DataFrame:
     s = sales(star).join(sell, "seller_key", "left")
     g = s.groupBy("seller_state", "seller_id", "seller_city").agg(
         F.sum("price").cast(REVENUE).alias("revenue"), F.count_distinct("order_id").alias("order_count"))
-    state = Window.partitionBy("seller_state")
+    totals = g.groupBy(F.col("seller_state").alias("_state")).agg(F.sum("revenue").alias("_state_total"))
     ranked = Window.partitionBy("seller_state").orderBy(F.col("revenue").desc())
-    g = g.withColumn("_state_total", F.sum("revenue").over(state)).withColumn(
-        "seller_rank", F.rank().over(ranked).cast("int"))
-    return g.filter(F.col("seller_rank") <= k).select(
+    g = g.withColumn("seller_rank", F.rank().over(ranked).cast("int")).filter(F.col("seller_rank") <= k)
+    g = g.join(totals, F.col("seller_state").eqNullSafe(F.col("_state")))
+    return g.select(
         "seller_state", "seller_rank", "seller_id", "seller_city", "revenue", F.col("order_count").cast("bigint"),
         ratio_half_up(F.col("revenue"), F.col("_state_total"), 2, num_scale=2, den_scale=2,
                       factor=100).alias("state_revenue_share_pct"))
@@ -211,34 +210,29 @@ def category_quarter_pivot(star, years: tuple[int, int] = (2017, 2018)) -> DataF
     return s.groupBy("category").agg(*cells)
 
 
-# Largest number of one person's orders that a single window task handles.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
-def repeat_purchase_gap(star, window_group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+def repeat_purchase_gap(star) -> DataFrame:
     """Each order of a repeat customer with its neighbours and the gap in days.
 
-    When every person's orders fit one task, a window per person numbers them.  When a
-    person has more (a hot key), orders are numbered over range-partitioned slices and
-    neighbours found by joins on (person, number), so that person spans many tasks.
+    Orders are numbered within a person's day; a table of each person's days, never more
+    than the calendar has, gives the number of earlier orders and the neighbouring days.  So
+    no task holds all orders of a person.
     """
+    person = "customer_unique_id"
     orders = _people(sales(star), star).select(
-        "customer_unique_id", "order_id", date_key_to_date(F.col("order_date_key")).alias("order_date")).distinct()
-    totals = orders.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("total_orders")).filter(
-        F.col("total_orders") >= 2)
-    o = orders.join(totals, "customer_unique_id")
-    largest = totals.agg(F.max("total_orders")).first()[0] or 0
-    if largest <= window_group_limit:
-        w = Window.partitionBy("customer_unique_id").orderBy("order_date", "order_id")
-        o = o.select("*", F.row_number().over(w).cast("int").alias("order_number"),
-                     F.lag("order_date").over(w).alias("previous_order_date"),
-                     F.lead("order_date").over(w).alias("next_order_date"))
-    else:
-        o = number_within(o, "customer_unique_id", ["order_date", "order_id"], out="order_number")
-        o = with_neighbours(o, "customer_unique_id", "order_number", "order_date", "previous_order_date",
-                            "next_order_date")
-    return o.select("customer_unique_id", "order_number", F.col("total_orders").cast("int"), "order_id",
-                    "order_date", "previous_order_date",
+        person, "order_id", date_key_to_date(F.col("order_date_key")).alias("order_date")).distinct()
+    in_order = Window.partitionBy(person).orderBy("order_date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    days = orders.groupBy(person, "order_date").agg(F.count(F.lit(1)).alias("on_day")).select(
+        person, "order_date", "on_day", F.coalesce(F.sum("on_day").over(earlier), F.lit(0)).alias("before"),
+        F.sum("on_day").over(Window.partitionBy(person)).alias("total_orders"),
+        F.lag("order_date").over(in_order).alias("day_before"),
+        F.lead("order_date").over(in_order).alias("day_after")).filter(F.col("total_orders") >= 2)
+    place = F.row_number().over(Window.partitionBy(person, "order_date").orderBy("order_id"))
+    o = orders.withColumn("place", place).join(days, [person, "order_date"]).withColumns({
+        "previous_order_date": F.when(F.col("place") > 1, F.col("order_date")).otherwise(F.col("day_before")),
+        "next_order_date": F.when(F.col("place") < F.col("on_day"), F.col("order_date")).otherwise(F.col("day_after"))})
+    return o.select(person, (F.col("before") + F.col("place")).cast("int").alias("order_number"),
+                    F.col("total_orders").cast("int"), "order_id", "order_date", "previous_order_date",
                     F.datediff("order_date", "previous_order_date").cast("int").alias("days_since_previous"),
                     "next_order_date")
 

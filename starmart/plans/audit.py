@@ -25,6 +25,11 @@ ABANDON_STEP_NO = 31
 ABANDON_STEP = "fail_abandoned_batches"
 
 
+def observed(obs: Observation, name: str) -> int:
+    """A count gathered while a frame was written; a write of no rows may leave no metrics."""
+    return int(obs.get.get(name) or 0)
+
+
 def error_id_base(batch_id: int, step_no: int) -> int:
     return (int(batch_id) << 41) + (int(step_no) << 36)
 
@@ -75,7 +80,7 @@ def log_errors(wh: Warehouse, batch_id: int, step_no: int, rows: DataFrame,
         literal(logged_at or now(), T.TimestampNTZType()).alias("logged_at"),
         "step_name", F.substring("source_key", 1, 200).alias("source_key"), "error_code",
         F.substring("error_message", 1, 4000).alias("error_message")))
-    return int(obs.get["n"] or 0) if obs is not None else None
+    return observed(obs, "n") if obs is not None else None
 
 
 def log_step_failure(wh: Warehouse, batch_id: int, step_no: int, step_name: str, message: str,

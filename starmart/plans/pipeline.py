@@ -25,6 +25,7 @@ from starmart.operators import facts
 from starmart.operators.dates import DEFAULT_END, DEFAULT_START, date_dimension, extend_calendar
 from starmart.operators.scd import apply_type2, upsert_type1, validate_source
 from starmart.plans import audit
+from starmart.plans.audit import observed
 from starmart.plans.warehouse import Warehouse, now
 from starmart.sources.csv_reader import ExtractError
 from starmart.sources.extracts import ExtractSource, check_observation, read_extract
@@ -102,7 +103,7 @@ def _stage_one(spark: SparkSession, wh: Warehouse, source: ExtractSource, extrac
     except Exception as exc:
         raise ExtractError(f"cannot stage extract {extract} from {source.path(extract)}: {exc}") from exc
     wh.register(f"stg_{extract}", path, batch_id)
-    return int(obs.get["rows"])
+    return observed(obs, "rows")
 
 
 def stage(spark: SparkSession, wh: Warehouse, source: ExtractSource, extracts: list[str],
@@ -224,8 +225,10 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
                                 wh.table("dim_seller"), stored, calendar)
     read_obs = Observation(f"lines_{batch_id}")
     t0 = time.time()
-    classified = wh.materialize(lines.observe(read_obs, F.count(F.lit(1)).alias("n")), batch_id,
+    classified = wh.materialize(lines.observe(read_obs, F.count(F.lit(1)).alias("n"),
+                                               F.count("reason").alias("rejected")), batch_id,
                                 "classified_lines", publish_as="work_classified_lines")
+    rejected = observed(read_obs, "rejected")
     log.info("fact: classified lines written in %.2fs", time.time() - t0)
     t0 = time.time()
     rejects = classified.filter(F.col("reason").isNotNull())
@@ -233,7 +236,7 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     changes, counts = facts.plan_changes(kept)
     change_obs = Observation(f"changes_{batch_id}")
     changes = wh.materialize(changes.observe(change_obs, *counts), batch_id, "fact_changes")
-    touched = sorted(change_obs.get["touched"] or [])
+    touched = sorted(change_obs.get.get("touched") or [])
     old_parts = wh.current_parts("fact_sales")
     whole = wh.has("fact_sales") and not old_parts and existing.limit(1).count() > 0
     old_rows = existing if whole else stored.filter(F.col(FACT_PARTITION).isin(touched)).select(*S.FACT_COLUMNS)
@@ -242,19 +245,19 @@ def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:
     # The reject log and the rewritten months both read materialized inputs only, so they
     # are written as two concurrent jobs; the fact becomes current after both.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        errors_written = pool.submit(audit.log_errors, wh, batch_id, step_no, facts.error_rows(rejects))
+        errors_written = (pool.submit(audit.log_errors, wh, batch_id, step_no, facts.error_rows(rejects))
+                          if rejected else None)
         months_written = (pool.submit(wh.write_partitions, "fact_sales", out, batch_id, FACT_PARTITION)
                           if touched or whole else None)
-        rejected = errors_written.result()
+        if errors_written is not None:
+            errors_written.result()
         new_parts = months_written.result() if months_written is not None else {}
     parts = {} if whole else {m: p for m, p in old_parts.items() if int(m) not in set(touched)}
     parts.update(new_parts)
     wh.register_parts("fact_sales", parts, batch_id)
     log.info("fact: rejects and %d rewritten months written in %.2fs", len(new_parts), time.time() - t0)
-    m = change_obs.get
-    return {"lines_read": int(read_obs.get["n"]), "lines_inserted": int(m["inserted"]),
-            "lines_updated": int(m["updated"]), "lines_rejected": int(rejected),
-            "lines_collapsed": int(m["collapsed"])}
+    return {"lines_read": observed(read_obs, "n"), "lines_rejected": rejected,
+            **{f"lines_{what}": observed(change_obs, what) for what in ("inserted", "updated", "collapsed")}}
 
 
 def _fail(wh: Warehouse, run: _Run, result: LoadResult, name: str, step_no: int, exc: Exception) -> LoadResult:

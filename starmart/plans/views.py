@@ -11,6 +11,8 @@ from starmart.plans.audit import SUCCESS, SUCCESS_WITH_ERRORS
 from starmart.plans.warehouse import Warehouse, WarehouseState
 
 NATURAL_KEYS_QUESTION = "Which seller, product and customer ids does the warehouse know?"
+# Batch ids start at 1, so a state pinned here has only empty tables.
+NO_BATCH = 0
 
 
 def last_completed_batch(wh: Warehouse) -> int | None:
@@ -24,7 +26,7 @@ def register_views(wh: Warehouse) -> dict[str, str]:
     The views read the snapshots published by the last batch that finished, so a load
     in progress or one that failed half-way is never visible through them.
     """
-    state = WarehouseState(wh, last_completed_batch(wh))
+    state = WarehouseState(wh, last_completed_batch(wh) or NO_BATCH)
     published = {}
     for name, (fn, question) in REPORTS.items():
         fn(state).createOrReplaceTempView(name)

@@ -133,7 +133,11 @@ class Warehouse:
 
     def table(self, name: str, schema: T.StructType | None = None,
               as_of_batch: int | None = None) -> DataFrame:
-        """The newest published snapshot of a table (empty with ``schema`` if none)."""
+        """The newest published snapshot of a table.
+
+        Without one the result is empty, with ``schema`` or else the table's own columns.
+        """
+        schema = schema or S.TABLE_SCHEMAS.get(name)
         entry = self._current_entry(name, as_of_batch)
         if entry is None or entry.get("parts") == []:
             if schema is None:

@@ -164,3 +164,7 @@ DIMENSIONS = {
 }
 WAREHOUSE_TABLES = ["dim_date", "dim_customer", "dim_product", "dim_seller",
                     "dim_payment_type", "fact_sales"]
+
+# Columns of every warehouse table, for states in which it has no rows yet.
+TABLE_SCHEMAS = {"dim_date": DIM_DATE, "dim_customer": DIM_CUSTOMER, "dim_product": DIM_PRODUCT,
+                 "dim_seller": DIM_SELLER, "dim_payment_type": DIM_PAYMENT_TYPE, "fact_sales": FACT_SALES}

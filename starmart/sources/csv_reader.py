@@ -38,8 +38,23 @@ def bad_record(raw: Column, n_fields: int) -> Column:
     return raw.isNotNull() & (((quotes % 2) == 1) | (fields > n_fields))
 
 
+# A whole record: fields that are quoted throughout, with inner quotes doubled, or hold no quote.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+RECORD = rf"^\x{{FEFF}}?{_FIELD}(?:,{_FIELD})*+$"
+
+
+def badly_quoted(spark: SparkSession, path: str) -> bool:
+    """Whether any record has an open quote or a quote inside an unquoted value.
+
+    The CSV parser repairs some of these silently, so the lines are checked as they stand.
+    """
+    return not spark.read.text(path).filter(~F.col("value").rlike(RECORD)).isEmpty()
+
+
 def read_text_csv_unchecked(spark: SparkSession, path: str, extract: str) -> tuple[DataFrame, Column]:
     """Rows of a CSV extract and a per-row problem flag (not yet enforced)."""
+    if badly_quoted(spark, path):
+        raise ExtractError(f"unbalanced quote in extract {extract} at {path}")
     cols = EXTRACT_COLUMNS[extract]
     schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in cols])
     raw = _raw_reader(spark, schema).csv(path)
@@ -53,12 +68,14 @@ def read_text_csv(spark: SparkSession, path: str, extract: str) -> DataFrame:
     """Read and validate a CSV extract; raises :class:`ExtractError` on a bad record.
 
     Validation needs one pass over the file; callers that write the rows anyway should
-    use :func:`stage_csv` style observation instead to keep a single pass.
+    use :func:`observed_csv`, which counts bad records during that write.
     """
-    raw, problem = read_text_csv_unchecked(spark, path, extract)
     names = [n for n, _ in EXTRACT_COLUMNS[extract]]
     try:
+        raw, problem = read_text_csv_unchecked(spark, path, extract)
         bad = raw.select(problem.alias("p")).filter("p").limit(1).count()
+    except ExtractError:
+        raise
     except Exception as exc:  # missing file, unreadable encoding
         raise ExtractError(f"cannot read extract {extract} at {path}: {exc}") from exc
     if bad:

@@ -165,31 +165,38 @@ def test_collapse_and_merge(spark):
     assert merged["o3"]._action == "keep" and merged["o3"].load_batch_id == 1
 
 
-def test_numbering_spreads_a_hot_key_and_matches_a_window(spark):
-    from pyspark.sql import Window
+class _Star:
+    """A star of given tables, for reports on made-up rows."""
+
+    def __init__(self, **tables):
+        self.tables = tables
 
-    from starmart.operators.sequence import number_within, with_neighbours
-    # One made-up person holds most rows; the others have a few each.
-    rows = [("hot", f"o{i:05d}", i // 3) for i in range(3000)] + [(f"p{j}", f"o{j}", j % 5) for j in range(200)]
-    df = spark.createDataFrame(rows, "k string, id string, d int")
-    got = number_within(df, "k", ["d", "id"], out="n", slices=16)
-    got = with_neighbours(got, "k", "n", "d", "prev_d", "next_d")
-    w = Window.partitionBy("k").orderBy("d", "id")
-    want = df.select("k", "id", "d", F.row_number().over(w).alias("n"), F.lag("d").over(w).alias("prev_d"),
-                     F.lead("d").over(w).alias("next_d"))
-    assert sorted(map(tuple, got.select("k", "id", "d", "n", "prev_d", "next_d").collect())) == \
-        sorted(map(tuple, want.collect()))
+    def table(self, name):
+        return self.tables[name]
 
 
-def test_repeat_purchase_gap_plans_agree(spark, data_dir):
-    import os
+def test_repeat_purchases_of_a_very_frequent_buyer_equal_a_window(spark):
+    from pyspark.sql import Window
 
-    from starmart import jobs
     from starmart.operators import reports
-    wh = jobs.loaded(spark, os.path.join(data_dir, "sf0.001"))[0]
-    by_window = sorted(map(tuple, reports.repeat_purchase_gap(wh).collect()))
-    by_slices = sorted(map(tuple, reports.repeat_purchase_gap(wh, window_group_limit=1).collect()))
-    assert by_window == by_slices and by_window
+    day = F.date_format(F.date_add(F.lit("2017-01-01").cast("date"), (F.col("id") * 7919 % 700).cast("int")), "yyyyMMdd")
+    fact = spark.range(520_000).select(
+        F.when(F.col("id") < 500_000, 1).otherwise(2 + F.col("id") % 15_000).alias("customer_key"),
+        F.format_string("o%07d", "id").alias("order_id"), day.cast("int").alias("order_date_key"),
+        F.lit("delivered").alias("order_status"))
+    fact = fact.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.FACT_SALES if f.name not in fact.columns])
+    people = spark.range(1, 15_010).select(F.col("id").alias("customer_key"), F.col("id").cast("string").alias(
+        "customer_unique_id"), F.lit("SP").alias("state"))
+    got = reports.repeat_purchase_gap(_Star(fact_sales=fact, dim_customer=people))
+    by = Window.partitionBy("customer_key").orderBy("order_date_key", "order_id")
+    date = F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd")
+    want = fact.withColumn("order_date", date).select(
+        F.col("customer_key").cast("string"), F.row_number().over(by).cast("int"),
+        F.count("order_id").over(Window.partitionBy("customer_key")).cast("int").alias("n"), "order_id", "order_date",
+        F.lag("order_date").over(by).alias("previous"), F.datediff("order_date", F.lag("order_date").over(by)),
+        F.lead("order_date").over(by)).filter("n >= 2")
+    assert got.count() == want.count() > 500_000
+    assert got.exceptAll(want).isEmpty()
 
 
 def test_unknown_members_are_seeded_once(spark):

@@ -98,3 +98,36 @@ def test_failed_dimension_step_commits_earlier_steps_only(spark, source):
     assert not wh.has("fact_sales")
     ok = full_load(spark, wh, source, batch_start=start(2))
     assert ok.status in ("SUCCESS", "SUCCESS_WITH_ERRORS") and wh.has("dim_product")
+
+
+@pytest.fixture(scope="module")
+def accepted_lines(spark, source):
+    """The raw lines that a load of the whole extracts accepts, and those that it rejects."""
+    wh = Warehouse(spark, new_run_dir(spark, "accepted"))
+    full_load(spark, wh, source, batch_start=start(1))
+    lines = wh.table("work_classified_lines")
+    names = [n for n, _ in S.EXTRACT_COLUMNS["order_items"]]
+    keys = ["order_id", "order_item_id"]
+    raw = wh.table("stg_order_items").select(*names).withColumn("order_id", F.trim("order_id"))
+    good = lines.filter("reason IS NULL").select(*[F.trim(F.col(k).cast("string")).alias(k) for k in keys]).distinct()
+    bad = lines.filter("reason IS NOT NULL").select(*[F.trim(F.col(k).cast("string")).alias(k) for k in keys]).distinct()
+    return raw.join(good.join(bad, keys, "left_anti"), keys, "left_semi"), raw.join(good, keys, "left_anti")
+
+
+@pytest.mark.parametrize("lines, status", [("valid", "SUCCESS"), ("none", "SUCCESS"), ("invalid", "SUCCESS_WITH_ERRORS")])
+def test_loads_of_only_valid_no_and_only_invalid_lines(spark, source, accepted_lines, lines, status):
+    from dataclasses import replace
+
+    from starmart.operators.reports import REPORTS
+    valid, invalid = accepted_lines
+    chosen = {"valid": valid, "none": valid.limit(0), "invalid": invalid}[lines]
+    wh = Warehouse(spark, new_run_dir(spark, f"lines-{lines}"))
+    result = full_load(spark, wh, replace(source, overrides={**source.overrides, "order_items": chosen}),
+                       batch_start=start(1))
+    assert (result.status, result.failed_step) == (status, None)
+    assert result.lines_read == chosen.count()
+    assert (result.lines_rejected == 0) == (lines != "invalid") and result.error_count == result.lines_rejected
+    assert (result.lines_inserted > 0) == (lines == "valid")
+    if lines != "valid":
+        for report, _ in REPORTS.values():
+            report(wh).collect()
