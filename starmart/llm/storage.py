@@ -20,7 +20,7 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_run_dir(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
