@@ -153,6 +153,18 @@ def decoded_bytes(ids: Column, codec: Codec) -> Column:
     return decode(ids)
 
 
+def checked_ids(text: Column, codec: Codec) -> Column:
+    """The token ids of each whole text, and whether they decode to exactly its bytes, in one pass."""
+    kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decodes_exactly", pa.bool_())])
+
+    @F.arrow_udf("struct<token_ids: array<int>, decodes_exactly: boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array([{"token_ids": ids.astype(np.int32), "decodes_exactly": codec.decode(ids.tolist()) == value.encode()}
+                         for value, ids in _encoded(codec, texts)], kind)
+
+    return encode(text)
+
+
 def round_trip(text: Column, codec: Codec) -> Column:
     """Encode and decode each whole text, keeping only the token count and two SHA-256 digests.
 

@@ -6,10 +6,10 @@ half key i of the first collection with half key j of the second: t * t tables f
 MinHashes.  Two documents meet in some table exactly when they share a half key in both
 collections, so documents that share none are set aside before any table row is made.
 
-No table emits all pairs of a bucket.  In each round every document of a bucket is held
-against a few documents of that bucket, chosen anew by hash, unless both already belong to
-one component.  Rounds go on until one adds no link.  Every link is confirmed on the two
-full sets.
+Buckets of at most ``FEW`` documents are compared in full.  No larger one emits all its
+pairs: in each round every document is held against a few documents of its bucket, chosen
+anew by hash, unless both already belong to one component.  Rounds go on until one adds no
+link.  Every link is confirmed on the two full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from starmart.llm.storage import saved
 HALF_ROWS = 4
 MISS = 1e-4
 ORDERS = 3
+FEW = 16
 
 
 def half_keys_needed(percent: int, rows: int = HALF_ROWS, miss: float = MISS) -> int:
@@ -91,44 +92,59 @@ def _buckets(distinct: DataFrame, halves: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs whose full sets reach the threshold."""
+    """Keep the pairs whose full sets reach the threshold; sizes too far apart rule a pair out first."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set")), "b")
-            .select("a", "b", (F.size("left_set") + F.size("right_set")).alias("total"),
-                    F.size(F.array_intersect("left_set", "right_set")).alias("common")))
-    return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set")), "b"))
+    left, right = F.size("left_set"), F.size("right_set")
+    common = F.size(F.array_intersect("left_set", "right_set"))
+    return both.where((F.least(left, right) * 100 >= F.greatest(left, right) * percent) &
+                      (common * (100 + percent) >= (left + right) * percent)).select("a", "b")
+
+
+def _all_pairs(small: DataFrame) -> DataFrame:
+    """Every pair of the buckets of at most ``FEW`` documents."""
+    members = small.groupBy("key").agg(F.collect_set("id").alias("ids"))
+    return members.select(F.explode(F.flatten(F.transform("ids", lambda a: F.transform(
+        F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("pair")
+    ).select("pair.a", "pair.b")
+
+
+def _picked_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """Hold every document of a bucket against a few of other components.
+
+    The order goes by component first, so that a large component does not hide small ones.
+    """
+    picks = [F.struct(F.xxhash64("label", F.lit(turn * ORDERS + order)).alias("component_order"),
+                      F.xxhash64("id", F.lit(turn * ORDERS + order)).alias("order"), "id", "label")
+             for order in range(ORDERS)]
+    chosen = placed.groupBy("key").agg(
+        F.array(*[end(pick) for pick in picks for end in (F.min, F.max)]).alias("others"),
+        F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    return (placed.join(chosen.select("key", "others"), "key")
+            .select("id", "label", F.explode(F.array_distinct("others")).alias("other"))
+            .where("label <> other.label")
+            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")))
 
 
 def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> DataFrame | None:
     """Component of every linked document, or None if no two documents link."""
-    crowded = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    buckets = saved(buckets.join(crowded, "key"), "near-buckets")
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = saved(buckets.join(sizes, "key"), "near-buckets")
     wanted = buckets.select("id").distinct()
     sets = saved(_full_sets(docs.join(wanted, "id", "left_semi"), width), "near-sets")
-    links, tested, labels = None, None, None
-    for turn in count():
-        if labels is None:
-            placed = buckets.withColumn("label", F.col("id"))
-        else:
-            placed = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        picks = [F.struct(F.xxhash64("id", F.lit(turn * ORDERS + order)).alias("order"), "id", "label")
-                 for order in range(ORDERS)]
-        chosen = placed.groupBy("key").agg(
-            F.array(*[end(pick) for pick in picks for end in (F.min, F.max)]).alias("others"),
-            F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-        pairs = (placed.join(chosen.select("key", "others"), "key")
-                 .select("id", "label", F.explode(F.array_distinct("others")).alias("other"))
-                 .where("label <> other.label")
-                 .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "near-pairs")
-        found = saved(_confirmed(pairs, sets, percent), "near-links")
-        if found.isEmpty():
+    large = buckets.where(F.col("n") > FEW).select("key", "id")
+    pairs = _all_pairs(buckets.where(F.col("n") <= FEW)).unionAll(
+        _picked_pairs(large.withColumn("label", F.col("id")), 0))
+    labels = None
+    for turn in count(1):
+        links = saved(_confirmed(pairs.distinct(), sets, percent), "near-links")
+        if links.isEmpty():
             return labels
-        tested = pairs if tested is None else tested.unionAll(pairs)
-        links = found if links is None else links.unionAll(found)
+        if labels is not None:
+            links = links.unionAll(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
         labels = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+        pairs = _picked_pairs(large.join(labels, "id", "left").select(
+            "key", "id", F.coalesce("label", "id").alias("label")), turn)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -45,7 +45,7 @@ def test_groups_equal_all_pairs(documents):
     rows = []
     for base in range(25):
         words = rng.choices(vocabulary, k=rng.choice([8, 60, 150]))
-        for _ in range(8):
+        for _ in range(60 if base < 4 else 8):
             rows.append(" ".join(w if rng.random() > rng.choice([0, .01, .04]) else "X" for w in words))
     odd = [None, "", " \n\t ", "one", "ONE", "One two", "one\x0btwo", "é É", "É É", "a b", "a b", "z " * 30_000]
     rows = list(enumerate(rows + odd + odd))

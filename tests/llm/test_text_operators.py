@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from starmart.llm.byte_bpe import SPLIT, decoded_bytes, load_codec, load_ranks, round_trip, token_ids, token_starts
+from starmart.llm.byte_bpe import SPLIT, checked_ids, decoded_bytes, load_codec, load_ranks, round_trip, token_ids, token_starts
 from starmart.llm.decontamination import build_index, contaminated_words, phrase_matches, proximity_matches
 from starmart.llm.language import language_of, learn_profiles
 from starmart.llm.quality import FEATURES, fit, text_statistics
@@ -139,7 +139,9 @@ def test_tokens_match_tiktoken_and_decode_exactly(documents):
     codec = load_codec(RANKS)
     found = documents(rows).select("text", token_ids(F.col("text"), codec).alias("ids"),
                                    token_starts(F.col("text"), codec).alias("starts"), round_trip(F.col("text"), codec).alias("r"))
-    found = found.withColumn("back", decoded_bytes(F.col("ids"), codec)).collect()
+    found = found.withColumn("back", decoded_bytes(F.col("ids"), codec)).withColumn(
+        "checked", checked_ids(F.col("text"), codec)).collect()
+    assert all(row.checked.token_ids == row.ids and row.checked.decodes_exactly for row in found)
     for row in found:
         text = row.text or ""
         assert row.ids == plain.encode_ordinary(text) and bytes(row.back) == text.encode()
