@@ -199,6 +199,12 @@ class Warehouse:
             self._write_entry(f"{self.root}/_manifest", f"{seq:012d}.json", _encode(row))
             self.manifest().append(row)
 
+    def pin(self, name: str, pinned_as: str, batch_id: int) -> None:
+        """Keep the current snapshot of a table readable under a second name, without copying it."""
+        entry = self._current_entry(name)
+        self.register(pinned_as, entry["path"] if entry else f"{self.root}/tables/{name}", batch_id,
+                      parts=entry.get("parts") if entry else [])
+
     def work_path(self, batch_id: int, name: str) -> str:
         return f"{self.root}/work/b{batch_id:08d}/{name}-{uuid.uuid4().hex[:8]}"
 

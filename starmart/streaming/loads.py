@@ -5,8 +5,9 @@ classified input) to a stream table registered in the warehouse manifest under a
 folder named after its epoch, so a replayed epoch after a restart overwrites the same
 folder and is registered once.  The target table is then recomputed from the state the
 stream started from plus every part received so far, which makes the final result
-independent of the micro-batch boundaries.  The stream's checkpoint lives under the
-warehouse folder, so a restart resumes from the last committed position.
+independent of the micro-batch boundaries.  Rejects are logged once, after the last
+micro-batch.  A stream that stopped resumes under its own batch, from its last committed
+position and with the state it started from, unless another batch ran since.
 """
 
 from __future__ import annotations
@@ -30,6 +31,42 @@ ORDER_UPDATES = "ORDER_UPDATES"
 STREAM_STEP_NO = 30
 
 
+def _start_of(batch_id: int) -> str:
+    """The name under which the state before a stream is pinned."""
+    return f"before_stream_b{batch_id}"
+
+
+def _open_or_resume(wh: Warehouse, feed_name: str, source: str, started_at: dt.datetime | None) -> tuple[int, bool]:
+    """The batch to run under, and whether it is the warehouse's newest batch, a stream that stopped."""
+    last = (wh.ledger_rows() or [None])[-1]
+    if (last and (last["feed_name"], last["source_dir"]) == (feed_name, source)
+            and last["status"] in (audit.RUNNING, audit.FAILED) and wh.has(_start_of(last["batch_id"]))):
+        wh.append_ledger({**{k: v for k, v in last.items() if k != "event_seq"},
+                          "status": audit.RUNNING, "finished_at": None})
+        return last["batch_id"], True
+    audit.fail_abandoned_batches(wh)
+    return audit.open_batch(wh, feed_name, source, started_at), False
+
+
+def _log_once(wh: Warehouse, batch_id: int, step_no: int, rows: DataFrame) -> None:
+    """Log the rejects of a whole stream, unless a run that stopped later has done so."""
+    logged = wh.errors().filter((F.col("batch_id") == batch_id) & F.col("error_code").isNotNull())
+    if logged.isEmpty() and not rows.isEmpty():
+        audit.log_errors(wh, batch_id, step_no, rows)
+
+
+def _close(wh: Warehouse, batch_id: int, step_name: str, run) -> None:
+    """Run a stream and close its batch: FAILED if it raises, with errors if it logged any."""
+    try:
+        run()
+    except Exception as exc:
+        audit.log_step_failure(wh, batch_id, STREAM_STEP_NO, step_name, f"{step_name} failed: {exc}")
+        audit.close_batch(wh, batch_id, audit.FAILED)
+        raise
+    errors = audit.error_count(wh, batch_id)
+    audit.close_batch(wh, batch_id, audit.SUCCESS_WITH_ERRORS if errors else audit.SUCCESS)
+
+
 def file_stream(spark: SparkSession, folder: str, file_base: str, extract: str,
                 files_per_trigger: int = 1) -> DataFrame:
     """Parquet extract files arriving in ``folder`` whose names start with ``file_base``."""
@@ -62,9 +99,8 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
     all valid lines so far, keeping one row per grain key.
     """
     src = pipeline._resolve(source, source_name)
-    audit.fail_abandoned_batches(wh)
     batch_start = batch_start or dt.datetime.now().replace(microsecond=0)
-    batch_id = audit.open_batch(wh, audit.FULL, source_name, batch_start)
+    batch_id, resumed = _open_or_resume(wh, audit.FULL, source_name, batch_start)
     run = pipeline._Run(wh, batch_id)
     result = pipeline.LoadResult(batch_id=batch_id, feed_name=audit.FULL, status=audit.RUNNING)
     extracts = [e for e in S.FULL_EXTRACTS if e != "order_items"]
@@ -77,25 +113,24 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
          ("load_dim_customer", lambda n: pipeline.load_dim_customer(
              wh, batch_id, batch_start, pipeline.staged(wh, "customers")))],
     ]
-    result = pipeline._run_steps(wh, run, result, steps, close=False)
-    if result.status == audit.FAILED:
-        return result
-    base = wh.materialize(pipeline.current_fact(wh), batch_id, "fact_before_stream")
+    if not resumed:
+        result = pipeline._run_steps(wh, run, result, steps, close=False)
+        if result.status == audit.FAILED:
+            return result
+        wh.pin("fact_sales", _start_of(batch_id), batch_id)
+    base = wh.table(_start_of(batch_id), pipeline.FACT_STORED).select(*S.FACT_COLUMNS)
     context = facts.order_context(pipeline.staged(wh, "orders"), pipeline.staged(wh, "customers"),
                                   wh.table("dim_customer"), pipeline.staged(wh, "payments"),
                                   wh.table("dim_payment_type"))
     dim_product, dim_seller = wh.table("dim_product"), wh.table("dim_seller")
     calendar = wh.table("dim_date").select("date_key")
-    step_no = run.next_step()
     parts_table = f"stream_classified_lines_b{batch_id}"
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         lines = batch_df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                                   for c in batch_df.columns])
-        part = _append_part(wh, parts_table, facts.prepare_lines(lines, context, dim_product, dim_seller, base,
-                                                                 calendar), epoch, batch_id)
-        audit.log_errors(wh, batch_id, step_no, facts.error_rows(part.filter(F.col("reason").isNotNull())),
-                         part=epoch, counted=False)
+        _append_part(wh, parts_table, facts.prepare_lines(lines, context, dim_product, dim_seller, base, calendar),
+                     epoch, batch_id)
         classified = wh.spark.read.parquet(*wh.parts(parts_table))
         kept = facts.collapse_grain(classified.filter(F.col("reason").isNull()))
         merged = facts.merge_fact(base, kept, batch_id)
@@ -107,11 +142,13 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
         if wh.parts(parts_table):
             classified = wh.spark.read.parquet(*wh.parts(parts_table))
             result.lines_read = classified.count()
-            result.lines_rejected = classified.filter(F.col("reason").isNotNull()).count()
+            rejects = classified.filter(F.col("reason").isNotNull())
+            result.lines_rejected = rejects.count()
+            _log_once(wh, batch_id, STREAM_STEP_NO, facts.error_rows(rejects))
             fact_now = pipeline.current_fact(wh)
             result.lines_inserted = fact_now.filter(F.col("load_batch_id") == batch_id).count()
     except Exception as exc:
-        return pipeline._fail(wh, run, result, "stream_order_lines", step_no, exc)
+        return pipeline._fail(wh, run, result, "stream_order_lines", STREAM_STEP_NO, exc)
     return pipeline.close_run(wh, run, result)
 
 
@@ -122,7 +159,7 @@ def apply_order_update_rows(base_fact: DataFrame, winners: DataFrame, calendar_k
     An update changes only status and delivered day, only when one of them differs; it
     is refused (stored values stay) when any of its dates cannot be typed, its status is
     too long, or a change would write a NULL status or a delivered day outside the
-    calendar.  Returns the fact columns plus ``_refused``.
+    calendar.  Returns the fact columns, ``_reason`` (the code of a refusal) and ``_updated``.
     """
     ddk, ddk_bad = parse_date_key(F.col("order_delivered_customer_date"))
     _, odk_bad = parse_date_key(F.col("order_purchase_timestamp"))
@@ -132,9 +169,9 @@ def apply_order_update_rows(base_fact: DataFrame, winners: DataFrame, calendar_k
     cal = F.broadcast(calendar_keys.select(F.col("date_key").alias("_cal")))
     j = base_fact.join(w, base_fact["order_id"] == w["_uid"]).join(cal, F.col("_ddk") == F.col("_cal"), "left")
     changes = differs(F.col("_status"), F.col("order_status")) | differs(F.col("_ddk"), F.col("delivered_date_key"))
-    refused = F.col("_bad") | (changes & (F.col("_status").isNull() |
-                                          (F.col("_ddk").isNotNull() & F.col("_cal").isNull())))
-    apply = changes & ~refused
+    reason = (F.when(F.col("_bad"), facts.CONVERSION).when(F.col("_status").isNull(), facts.NOT_NULL)
+              .when(F.col("_ddk").isNotNull() & F.col("_cal").isNull(), facts.FOREIGN_KEY))
+    apply = changes & reason.isNull()
     cols = []
     for c in S.FACT_COLUMNS:
         if c == "order_status":
@@ -145,7 +182,16 @@ def apply_order_update_rows(base_fact: DataFrame, winners: DataFrame, calendar_k
             cols.append(F.when(apply, F.lit(batch_id).cast("long")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    return j.select(*cols, (changes & refused).alias("_refused"))
+    return j.select(*cols, reason.alias("_reason"), apply.alias("_updated"))
+
+
+def refusals(updated: DataFrame, step_name: str) -> DataFrame:
+    """Error rows of the fact lines whose order update was refused."""
+    return updated.filter(F.col("_reason").isNotNull()).select(
+        F.lit(step_name).alias("step_name"),
+        F.concat_ws("|", "order_id", F.col("order_item_id").cast("string")).alias("source_key"),
+        F.col("_reason").alias("error_code"),
+        F.lit("order update refused: status or delivered day cannot be written").alias("error_message"))
 
 
 def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str, updates_file: str,
@@ -155,41 +201,47 @@ def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str
     For every order the row of the latest extract wins (ties: smallest by all columns),
     whatever the order of arrival.  Refused updates are logged.  Returns the batch id.
     """
-    audit.fail_abandoned_batches(wh)
-    batch_id = audit.open_batch(wh, ORDER_UPDATES, updates_folder, batch_start)
-    base = wh.materialize(pipeline.current_fact(wh), batch_id, "fact_before_stream")
+    batch_id, resumed = _open_or_resume(wh, ORDER_UPDATES, updates_folder, batch_start)
+    if not resumed:
+        wh.pin("fact_sales", _start_of(batch_id), batch_id)
+    base = wh.table(_start_of(batch_id), pipeline.FACT_STORED)
     calendar = wh.table("dim_date").select("date_key")
     parts_table = f"stream_order_updates_b{batch_id}"
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         rows = batch_df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in batch_df.columns])
         part = _append_part(wh, parts_table, rows, epoch, batch_id)
-        refused = apply_order_update_rows(base, facts.latest_order_rows(part), calendar, batch_id).filter("_refused")
-        audit.log_errors(wh, batch_id, STREAM_STEP_NO, refused.select(
-            F.lit("stream_order_updates").alias("step_name"),
-            F.concat(F.col("order_id"), F.lit("|"), F.col("order_item_id").cast("string")).alias("source_key"),
-            F.lit(facts.FOREIGN_KEY).alias("error_code"),
-            F.lit("order update refused: status or delivered day cannot be written").alias("error_message")),
-            part=epoch, counted=False)
+        apply_order_update_rows(base, facts.latest_order_rows(part), calendar, batch_id).transform(
+            refusals, "stream_order_updates").write.mode("overwrite").parquet(f"{wh.root}/stream/{parts_table}-refused/e{epoch:08d}")
         winners = facts.latest_order_rows(wh.spark.read.parquet(*wh.parts(parts_table)))
-        updated = apply_order_update_rows(base, winners, calendar, batch_id).drop("_refused")
-        # Only the months holding lines of updated orders are rebuilt (from the state
-        # before the stream plus every winner so far); other months keep their folders.
-        touched = sorted(r[0] for r in updated.select(pipeline.fact_month().alias("m")).distinct().collect())
-        in_touched = base.filter(pipeline.fact_month().isin(touched))
-        untouched_lines = in_touched.join(winners.select("order_id"), "order_id", "left_anti")
-        out = untouched_lines.select(*S.FACT_COLUMNS).unionByName(updated).select(
-            *S.FACT_COLUMNS, pipeline.fact_month().alias(pipeline.FACT_PARTITION))
-        kept_parts = {m: p for m, p in wh.current_parts("fact_sales").items() if int(m) not in set(touched)}
-        new_parts = wh.write_partitions("fact_sales", out, batch_id, pipeline.FACT_PARTITION) if touched else {}
-        wh.register_parts("fact_sales", {**kept_parts, **new_parts}, batch_id)
-
-    _run_stream(file_stream(spark, updates_folder, updates_file, "order_updates"), wh, "order_updates",
-                batch_id, handle)
-    audit.close_batch(wh, batch_id, audit.SUCCESS)
+        publish_order_updates(wh, base, winners, apply_order_update_rows(base, winners, calendar, batch_id), batch_id)
+
+    def run() -> None:
+        _run_stream(file_stream(spark, updates_folder, updates_file, "order_updates"), wh, "order_updates",
+                    batch_id, handle)
+        if wh.parts(parts_table):
+            _log_once(wh, batch_id, STREAM_STEP_NO,
+                      wh.spark.read.parquet(f"{wh.root}/stream/{parts_table}-refused/*"))
+
+    _close(wh, batch_id, "stream_order_updates", run)
     return batch_id
 
 
+def publish_order_updates(wh: Warehouse, base: DataFrame, winners: DataFrame, updated: DataFrame, batch_id: int) -> None:
+    """Make ``base`` with its ``updated`` lines the current fact.
+
+    Only the months holding lines of updated orders are rewritten; others keep their folders.
+    """
+    touched = sorted(r[0] for r in updated.select(pipeline.fact_month().alias("m")).distinct().collect())
+    others = base.filter(F.col(pipeline.FACT_PARTITION).isin(touched)).join(
+        winners.select("order_id"), "order_id", "left_anti")
+    out = others.select(*S.FACT_COLUMNS).unionByName(updated.select(*S.FACT_COLUMNS)).select(
+        *S.FACT_COLUMNS, pipeline.fact_month().alias(pipeline.FACT_PARTITION))
+    kept_parts = {m: p for m, p in wh.current_parts("fact_sales").items() if int(m) not in set(touched)}
+    new_parts = wh.write_partitions("fact_sales", out, batch_id, pipeline.FACT_PARTITION) if touched else {}
+    wh.register_parts("fact_sales", {**kept_parts, **new_parts}, batch_id)
+
+
 def stream_address_changes(spark: SparkSession, wh: Warehouse, feed_folder: str, feed_file: str,
                            batch_start: dt.datetime | None = None) -> int:
     """Apply the customer change feed, arriving as a stream, to the Type 2 customer dimension.
@@ -197,10 +249,11 @@ def stream_address_changes(spark: SparkSession, wh: Warehouse, feed_folder: str,
     After each micro-batch the dimension equals a delta load of every feed row received
     so far, applied to the dimension as it stood when the stream started.
     """
-    audit.fail_abandoned_batches(wh)
     batch_start = batch_start or dt.datetime.now().replace(microsecond=0)
-    batch_id = audit.open_batch(wh, audit.CUSTOMER_DELTA, feed_folder, batch_start)
-    base = wh.materialize(wh.table("dim_customer"), batch_id, "customers_before")
+    batch_id, resumed = _open_or_resume(wh, audit.CUSTOMER_DELTA, feed_folder, batch_start)
+    if not resumed:
+        wh.pin("dim_customer", _start_of(batch_id), batch_id)
+    base = wh.table(_start_of(batch_id), S.TABLE_SCHEMAS["dim_customer"])
     orders = pipeline.staged(wh, "orders")
     parts_table = f"stream_customer_delta_b{batch_id}"
 
@@ -213,7 +266,6 @@ def stream_address_changes(spark: SparkSession, wh: Warehouse, feed_folder: str,
                           batch_id, batch_start)
         wh.publish("dim_customer", nxt, batch_id)
 
-    _run_stream(file_stream(spark, feed_folder, feed_file, "customer_delta"), wh, "customer_delta",
-                batch_id, handle)
-    audit.close_batch(wh, batch_id, audit.SUCCESS)
+    _close(wh, batch_id, "stream_address_changes", lambda: _run_stream(
+        file_stream(spark, feed_folder, feed_file, "customer_delta"), wh, "customer_delta", batch_id, handle))
     return batch_id

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators import reports
+from starmart.plans import pipeline
 from starmart.plans.pipeline import full_load
 from starmart.session import new_run_dir
 from starmart.streaming.loads import stream_order_lines
@@ -53,3 +54,27 @@ def test_order_update_stream_keeps_every_other_line(spark, data_dir):
     assert after.count() == len(before_rows)
     updated = jobs.extract(spark, sf, "order_updates").select("order_id").distinct()
     assert _rows(after.join(updated, "order_id", "left_anti")) == _rows(before.join(updated, "order_id", "left_anti"))
+
+
+def test_a_stopped_line_stream_resumes_where_it_stopped(spark, data_dir, monkeypatch):
+    sf = os.path.join(data_dir, "sf0.001")
+    landing = new_run_dir(spark, "test-landing")
+    jobs.extract(spark, sf, "order_items").repartition(3).write.parquet(landing)
+    wh = jobs.fresh_warehouse(spark, "test-stopped")
+    publish, published = pipeline.publish_fact, []
+
+    def stop_at_second(*args):
+        published.append(1)
+        if len(published) == 2:
+            raise RuntimeError("stopped for the test")
+        publish(*args)
+
+    monkeypatch.setattr(pipeline, "publish_fact", stop_at_second)
+    results = [stream_order_lines(spark, wh, jobs.source_of(sf), landing, "part-", batch_start=jobs.batch_start(1))
+               for _ in range(2)]
+    assert results[0].status == "FAILED" and results[0].batch_id == results[1].batch_id
+    assert len(published) == 4
+    batch_wh, batch = jobs.loaded(spark, sf)
+    cols = ["order_id", "order_item_id", "order_status", "price", "freight_value"]
+    assert _rows(reports.fact(wh).select(*cols)) == _rows(reports.fact(batch_wh).select(*cols))
+    assert wh.errors().filter("error_code IS NOT NULL").count() == batch.lines_rejected
