@@ -19,6 +19,7 @@ from starmart import schemas as S
 from starmart.functions.frames import rows_frame
 from starmart.operators import approx, dimensions as dims, facts, measures, quality, reports
 from starmart.plans import audit
+from starmart.plans.order_updates import load_order_updates
 from starmart.plans.pipeline import LoadResult, delta_load, full_load, staged
 from starmart.plans.delta_file import write_customer_delta_file
 from starmart.plans.views import view_summary
@@ -347,6 +348,23 @@ def second_extract_load(spark, extracts_dir):
     return reports.fact(wh).select("order_id", "order_item_id", "order_status", "delivered_date_key", "load_batch_id")
 
 
+def order_updates_night_load(spark, extracts_dir, night: str | None = None):
+    """One night's order updates applied to the loaded fact: every line, and whether it changed.
+
+    ``night`` is an ``extract_date``; by default the one with most rows, the earliest on ties.
+    """
+    wh = fresh_warehouse(spark, "night")
+    full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
+    updates = extract(spark, extracts_dir, "order_updates")
+    if night is None:
+        busiest = updates.filter("extract_date <> ''").groupBy("extract_date").count().orderBy(
+            F.desc("count"), "extract_date").first()
+        night = busiest["extract_date"] if busiest else ""
+    batch_id = load_order_updates(wh, updates, night, batch_start(2))
+    return reports.fact(wh).select("order_id", "order_item_id", "order_status", "delivered_date_key",
+                                   (F.col("load_batch_id") == batch_id).alias("updated"))
+
+
 def guarded_full_load(spark, extracts_dir, check: bool = True, tolerated: int = 0):
     """Full load behind the optional reference check; a failed check opens no batch."""
     schema = "check_ran boolean, check_passed boolean, unknown_keys bigint, batch_opened boolean, status string"

@@ -62,25 +62,21 @@ def close_batch(wh: Warehouse, batch_id: int, status: str, finished_at: dt.datet
 
 
 def log_errors(wh: Warehouse, batch_id: int, step_no: int, rows: DataFrame,
-               logged_at: dt.datetime | None = None, part: int = 0, counted: bool = True) -> int | None:
+               logged_at: dt.datetime | None = None) -> int:
     """Append error rows (step_name, source_key, error_code, error_message) in one write.
 
-    Returns the number of rows, counted while they are written (None when ``counted`` is
-    false, as inside a streaming micro-batch).  ``part`` separates the id ranges of
-    several writes of one step (micro-batches).
+    Returns the number of rows, counted while they are written.
     """
-    start = error_id_base(batch_id, step_no) + (int(part) << 26)
-    obs = Observation(f"errors_{batch_id}_{step_no}_{part}") if counted else None
-    if obs is not None:
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
+    obs = Observation(f"errors_{batch_id}_{step_no}")
+    rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
     numbered = assign_keys(rows, ["source_key", "error_code", "error_message", "step_name"], "error_id",
-                           F.lit(start))
+                           F.lit(error_id_base(batch_id, step_no)))
     wh.append_errors(numbered.select(
         "error_id", F.lit(batch_id).cast("long").alias("batch_id"),
         literal(logged_at or now(), T.TimestampNTZType()).alias("logged_at"),
         "step_name", F.substring("source_key", 1, 200).alias("source_key"), "error_code",
         F.substring("error_message", 1, 4000).alias("error_message")))
-    return observed(obs, "n") if obs is not None else None
+    return observed(obs, "n")
 
 
 def log_step_failure(wh: Warehouse, batch_id: int, step_no: int, step_name: str, message: str,

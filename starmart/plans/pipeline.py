@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from starmart import schemas as S
 from starmart.functions.frames import rows_frame
 from starmart.operators import dimensions as dims
-from starmart.operators import facts
+from starmart.operators import facts, quality
 from starmart.operators.dates import DEFAULT_END, DEFAULT_START, date_dimension, extend_calendar
 from starmart.operators.scd import apply_type2, upsert_type1, validate_source
 from starmart.plans import audit
@@ -50,6 +50,7 @@ class LoadResult:
     lines_collapsed: int = 0
     error_count: int = 0
     failed_step: str | None = None
+    unknown_keys: int | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         cols = ["batch_id", "feed_name", "status", "lines_read", "lines_inserted", "lines_updated",
@@ -318,17 +319,51 @@ def close_run(wh: Warehouse, run: _Run, result: LoadResult) -> LoadResult:
     return result
 
 
+def unknown_keys(spark: SparkSession, wh: Warehouse, source: ExtractSource, feed_name: str) -> DataFrame:
+    """Keys of a feed that neither the warehouse nor, for a full load, the extract's own files hold.
+
+    One row per key (key_type, key_value, lines): products and sellers of the order lines, or
+    the people of the customer change feed.  Keys are compared exactly; NULLs are not checked.
+    """
+    if feed_name == audit.FULL:
+        lines, products, sellers = [read_extract(spark, source, e)[0] for e in ("order_items", "products", "sellers")]
+        return quality.preload_reference_check(lines, products, sellers, quality.natural_keys(wh))
+    people = read_extract(spark, source, "customer_delta")[0].groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("lines")).filter(F.col("customer_unique_id").isNotNull())
+    return people.join(_dimension(wh, "dim_customer"), "customer_unique_id", "left_anti").select(
+        F.lit("CUSTOMER").alias("key_type"), F.col("customer_unique_id").alias("key_value"), "lines")
+
+
+def _checked(spark: SparkSession, wh: Warehouse, source: ExtractSource, feed_name: str,
+             tolerated: int | None) -> LoadResult:
+    """The outcome of the check before a load; its status is None unless the load may run."""
+    result = LoadResult(batch_id=None, feed_name=feed_name, status=audit.RUNNING)
+    if tolerated is not None:
+        result.unknown_keys = unknown_keys(spark, wh, source, feed_name).count()
+        if result.unknown_keys > tolerated:
+            log.warning("%s load refused: %d unknown keys, %d tolerated", feed_name, result.unknown_keys, tolerated)
+            result.status = None
+    return result
+
+
 def full_load(spark: SparkSession, wh: Warehouse, sources: dict[str, ExtractSource] | ExtractSource,
               source_name: str = "RAW", batch_start: dt.datetime | None = None,
-              options: LoadOptions | None = None) -> LoadResult:
-    """Stage the seven extracts, maintain every dimension, load the fact, close the batch."""
+              options: LoadOptions | None = None, tolerated_unknown_keys: int | None = None) -> LoadResult:
+    """Stage the seven extracts, maintain every dimension, load the fact, close the batch.
+
+    With ``tolerated_unknown_keys`` the load runs only if :func:`unknown_keys` finds no more
+    than that; otherwise nothing is written, and the result has neither batch nor status.
+    """
     source = _resolve(sources, source_name)
+    result = _checked(spark, wh, source, audit.FULL, tolerated_unknown_keys)
+    if result.status is None:
+        return result
     options = options or LoadOptions()
     audit.fail_abandoned_batches(wh)
     batch_start = batch_start or now()
     batch_id = audit.open_batch(wh, audit.FULL, source_name, batch_start)
     run = _Run(wh, batch_id)
-    result = LoadResult(batch_id=batch_id, feed_name=audit.FULL, status=audit.RUNNING)
+    result.batch_id = batch_id
     steps = [
         ("stage", lambda n: stage(spark, wh, source, S.FULL_EXTRACTS, batch_id) and None),
         [("load_dim_date", lambda n: load_dim_date(wh, batch_id, options)),
@@ -342,17 +377,22 @@ def full_load(spark: SparkSession, wh: Warehouse, sources: dict[str, ExtractSour
 
 
 def delta_load(spark: SparkSession, wh: Warehouse, sources: dict[str, ExtractSource] | ExtractSource,
-               source_name: str = "RAW", batch_start: dt.datetime | None = None) -> LoadResult:
+               source_name: str = "RAW", batch_start: dt.datetime | None = None,
+               tolerated_unknown_keys: int | None = None) -> LoadResult:
     """Stage the customer change feed on its own and apply Type 2 history; the fact is untouched.
 
     The feed is reduced to one row per person with the orders staged by the last full load.
+    ``tolerated_unknown_keys`` works as in :func:`full_load`.
     """
     source = _resolve(sources, source_name)
+    result = _checked(spark, wh, source, audit.CUSTOMER_DELTA, tolerated_unknown_keys)
+    if result.status is None:
+        return result
     audit.fail_abandoned_batches(wh)
     batch_start = batch_start or now()
     batch_id = audit.open_batch(wh, audit.CUSTOMER_DELTA, source_name, batch_start)
     run = _Run(wh, batch_id)
-    result = LoadResult(batch_id=batch_id, feed_name=audit.CUSTOMER_DELTA, status=audit.RUNNING)
+    result.batch_id = batch_id
     steps = [
         ("stage_customer_delta", lambda n: stage(spark, wh, source, ["customer_delta"], batch_id) and None),
         ("load_dim_customer", lambda n: load_dim_customer(wh, batch_id, batch_start, staged(wh, "customer_delta"))),

@@ -18,16 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
-from starmart.functions.parsing import parse_date_key, too_long
-from starmart.functions.rounding import differs
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.scd import apply_type2
 from starmart.plans import audit, pipeline
+from starmart.plans.order_updates import ORDER_UPDATES, apply_order_update_rows, publish_order_updates, refusals
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import text_schema
 
-ORDER_UPDATES = "ORDER_UPDATES"
 STREAM_STEP_NO = 30
 
 
@@ -152,48 +150,6 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
     return pipeline.close_run(wh, run, result)
 
 
-def apply_order_update_rows(base_fact: DataFrame, winners: DataFrame, calendar_keys: DataFrame,
-                            batch_id: int) -> DataFrame:
-    """Fact lines of updated orders with the winning update applied under the fact rules.
-
-    An update changes only status and delivered day, only when one of them differs; it
-    is refused (stored values stay) when any of its dates cannot be typed, its status is
-    too long, or a change would write a NULL status or a delivered day outside the
-    calendar.  Returns the fact columns, ``_reason`` (the code of a refusal) and ``_updated``.
-    """
-    ddk, ddk_bad = parse_date_key(F.col("order_delivered_customer_date"))
-    _, odk_bad = parse_date_key(F.col("order_purchase_timestamp"))
-    _, edk_bad = parse_date_key(F.col("order_estimated_delivery_date"))
-    w = winners.select(F.col("order_id").alias("_uid"), F.col("order_status").alias("_status"), ddk.alias("_ddk"),
-                       (ddk_bad | odk_bad | edk_bad | too_long(F.col("order_status"), 20)).alias("_bad"))
-    cal = F.broadcast(calendar_keys.select(F.col("date_key").alias("_cal")))
-    j = base_fact.join(w, base_fact["order_id"] == w["_uid"]).join(cal, F.col("_ddk") == F.col("_cal"), "left")
-    changes = differs(F.col("_status"), F.col("order_status")) | differs(F.col("_ddk"), F.col("delivered_date_key"))
-    reason = (F.when(F.col("_bad"), facts.CONVERSION).when(F.col("_status").isNull(), facts.NOT_NULL)
-              .when(F.col("_ddk").isNotNull() & F.col("_cal").isNull(), facts.FOREIGN_KEY))
-    apply = changes & reason.isNull()
-    cols = []
-    for c in S.FACT_COLUMNS:
-        if c == "order_status":
-            cols.append(F.when(apply, F.col("_status")).otherwise(F.col(c)).alias(c))
-        elif c == "delivered_date_key":
-            cols.append(F.when(apply, F.col("_ddk")).otherwise(F.col(c)).alias(c))
-        elif c == "load_batch_id":
-            cols.append(F.when(apply, F.lit(batch_id).cast("long")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols, reason.alias("_reason"), apply.alias("_updated"))
-
-
-def refusals(updated: DataFrame, step_name: str) -> DataFrame:
-    """Error rows of the fact lines whose order update was refused."""
-    return updated.filter(F.col("_reason").isNotNull()).select(
-        F.lit(step_name).alias("step_name"),
-        F.concat_ws("|", "order_id", F.col("order_item_id").cast("string")).alias("source_key"),
-        F.col("_reason").alias("error_code"),
-        F.lit("order update refused: status or delivered day cannot be written").alias("error_message"))
-
-
 def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str, updates_file: str,
                          batch_start: dt.datetime | None = None) -> int:
     """Apply later order extracts, arriving as a stream, to the loaded fact.
@@ -214,7 +170,7 @@ def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str
         apply_order_update_rows(base, facts.latest_order_rows(part), calendar, batch_id).transform(
             refusals, "stream_order_updates").write.mode("overwrite").parquet(f"{wh.root}/stream/{parts_table}-refused/e{epoch:08d}")
         winners = facts.latest_order_rows(wh.spark.read.parquet(*wh.parts(parts_table)))
-        publish_order_updates(wh, base, winners, apply_order_update_rows(base, winners, calendar, batch_id), batch_id)
+        publish_order_updates(wh, base, apply_order_update_rows(base, winners, calendar, batch_id), batch_id)
 
     def run() -> None:
         _run_stream(file_stream(spark, updates_folder, updates_file, "order_updates"), wh, "order_updates",
@@ -227,21 +183,6 @@ def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str
     return batch_id
 
 
-def publish_order_updates(wh: Warehouse, base: DataFrame, winners: DataFrame, updated: DataFrame, batch_id: int) -> None:
-    """Make ``base`` with its ``updated`` lines the current fact.
-
-    Only the months holding lines of updated orders are rewritten; others keep their folders.
-    """
-    touched = sorted(r[0] for r in updated.select(pipeline.fact_month().alias("m")).distinct().collect())
-    others = base.filter(F.col(pipeline.FACT_PARTITION).isin(touched)).join(
-        winners.select("order_id"), "order_id", "left_anti")
-    out = others.select(*S.FACT_COLUMNS).unionByName(updated.select(*S.FACT_COLUMNS)).select(
-        *S.FACT_COLUMNS, pipeline.fact_month().alias(pipeline.FACT_PARTITION))
-    kept_parts = {m: p for m, p in wh.current_parts("fact_sales").items() if int(m) not in set(touched)}
-    new_parts = wh.write_partitions("fact_sales", out, batch_id, pipeline.FACT_PARTITION) if touched else {}
-    wh.register_parts("fact_sales", {**kept_parts, **new_parts}, batch_id)
-
-
 def stream_address_changes(spark: SparkSession, wh: Warehouse, feed_folder: str, feed_file: str,
                            batch_start: dt.datetime | None = None) -> int:
     """Apply the customer change feed, arriving as a stream, to the Type 2 customer dimension.
