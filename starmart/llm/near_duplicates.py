@@ -8,8 +8,9 @@ collections, so documents that share none are set aside before any table row is
 
 Buckets of at most ``FEW`` documents are compared in full.  No larger one emits all its
 pairs: in each round every document is held against a few documents of its bucket, chosen
-anew by hash, unless both already belong to one component.  Rounds go on until one adds no
-link.  Every link is confirmed on the two full sets.
+anew by hash, unless both already belong to one component.  The first round takes only the
+largest bucket of each document, which joins most copies cheaply; the others take every
+bucket and go on until one adds no link.  Every link is confirmed on the two full sets.
 """
 
 from __future__ import annotations
@@ -132,19 +133,24 @@ def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> Dat
     buckets = saved(buckets.join(sizes, "key"), "near-buckets")
     wanted = buckets.select("id").distinct()
     sets = saved(_full_sets(docs.join(wanted, "id", "left_semi"), width), "near-sets")
-    large = buckets.where(F.col("n") > FEW).select("key", "id")
+    large = buckets.where(F.col("n") > FEW)
+    widest = large.groupBy("id").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
     pairs = _all_pairs(buckets.where(F.col("n") <= FEW)).unionAll(
-        _picked_pairs(large.withColumn("label", F.col("id")), 0))
+        _picked_pairs(widest.withColumn("label", F.col("id")), 0))
     labels = None
     for turn in count(1):
         links = saved(_confirmed(pairs.distinct(), sets, percent), "near-links")
-        if links.isEmpty():
+        found = not links.isEmpty()
+        if not found and turn > 1:
             return labels
-        if labels is not None:
-            links = links.unionAll(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
-        labels = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-        pairs = _picked_pairs(large.join(labels, "id", "left").select(
-            "key", "id", F.coalesce("label", "id").alias("label")), turn)
+        if found:
+            if labels is not None:
+                links = links.unionAll(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
+            labels = connected_components(links).select(
+                F.col("node").alias("id"), F.col("component").alias("label"))
+        placed = large.select("key", "id", F.col("id").alias("label")) if labels is None else large.join(
+            labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
+        pairs = _picked_pairs(placed, turn)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
