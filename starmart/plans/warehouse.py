@@ -86,6 +86,13 @@ class Warehouse:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
+    def subfolders(self, path: str) -> list[str]:
+        """Names of the folders directly below ``path``; none if it does not exist."""
+        fs, hpath = self._fs(path)
+        if not fs.exists(hpath):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
     def _write_entry(self, folder: str, name: str, text: str) -> None:
         """Create one small commit file; creation fails rather than overwrite."""
         fs, hpath = self._fs(f"{folder}/{name}")
@@ -117,7 +124,8 @@ class Warehouse:
             self._manifest = [_decode(t, MANIFEST_SCHEMA) for t in self._read_entries(f"{self.root}/_manifest")]
         return self._manifest
 
-    def _current_entry(self, name: str, as_of_batch: int | None = None) -> dict | None:
+    def current_entry(self, name: str, as_of_batch: int | None = None) -> dict | None:
+        """The newest manifest entry of a table, or the newest as of a batch."""
         entries = [m for m in self.manifest() if m["table_name"] == name and
                    (as_of_batch is None or m["batch_id"] <= as_of_batch)]
         if not entries:
@@ -125,7 +133,7 @@ class Warehouse:
         return max(entries, key=_entry_order)
 
     def has(self, name: str) -> bool:
-        return self._current_entry(name) is not None
+        return self.current_entry(name) is not None
 
     def parts(self, name: str) -> list[str]:
         """Paths of every registered part of an append-only table, in commit order."""
@@ -138,7 +146,7 @@ class Warehouse:
         Without one the result is empty, with ``schema`` or else the table's own columns.
         """
         schema = schema or S.TABLE_SCHEMAS.get(name)
-        entry = self._current_entry(name, as_of_batch)
+        entry = self.current_entry(name, as_of_batch)
         if entry is None or entry.get("parts") == []:
             if schema is None:
                 raise KeyError(f"table {name} has no published snapshot")
@@ -152,7 +160,7 @@ class Warehouse:
 
     def current_parts(self, name: str) -> dict[str, str]:
         """Partition value → folder of the current snapshot of a partitioned table."""
-        entry = self._current_entry(name)
+        entry = self.current_entry(name)
         if entry is None or not entry.get("parts"):
             return {}
         return {p.rstrip("/").rsplit("=", 1)[1]: p for p in entry["parts"]}
@@ -161,9 +169,8 @@ class Warehouse:
         """Write ``df`` partitioned by ``column`` as a new version; returns value → folder."""
         path = f"{self.root}/tables/{name}/{VERSION_COLUMN}=b{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
-        fs, hpath = self._fs(path)
-        return {st.getPath().getName().split("=", 1)[1]: f"{path}/{st.getPath().getName()}"
-                for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith(f"{column}=")}
+        return {name.split("=", 1)[1]: f"{path}/{name}"
+                for name in self.subfolders(path) if name.startswith(f"{column}=")}
 
     def register_parts(self, name: str, parts: dict[str, str], batch_id: int) -> None:
         """Make a set of partition folders (possibly of several versions) the current snapshot."""
@@ -201,7 +208,7 @@ class Warehouse:
 
     def pin(self, name: str, pinned_as: str, batch_id: int) -> None:
         """Keep the current snapshot of a table readable under a second name, without copying it."""
-        entry = self._current_entry(name)
+        entry = self.current_entry(name)
         self.register(pinned_as, entry["path"] if entry else f"{self.root}/tables/{name}", batch_id,
                       parts=entry.get("parts") if entry else [])
 
@@ -267,4 +274,4 @@ class WarehouseState:
         return self.wh.table(name, schema, as_of_batch=self.as_of_batch)
 
     def has(self, name: str) -> bool:
-        return self.wh._current_entry(name, self.as_of_batch) is not None
+        return self.wh.current_entry(name, self.as_of_batch) is not None
