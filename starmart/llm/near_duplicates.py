@@ -6,11 +6,11 @@ half key i of the first collection with half key j of the second: t * t tables f
 MinHashes.  Two documents meet in some table exactly when they share a half key in both
 collections, so documents that share none are set aside before any table row is made.
 
-Buckets of at most ``FEW`` documents are compared in full.  No larger one emits all its
-pairs: in each round every document is held against a few documents of its bucket, chosen
-anew by hash, unless both already belong to one component.  The first round takes only the
-largest bucket of each document, which joins most copies cheaply; the others take every
-bucket and go on until one adds no link.  Every link is confirmed on the two full sets.
+The first round looks only at the largest bucket of each document, which joins most copies
+cheaply.  Then buckets of at most ``FEW`` documents are compared in full.  No larger one emits
+all its pairs: in each round every document is held against a few documents of its bucket,
+chosen anew by hash.  Pairs that already belong to one component are left out.  Rounds go on
+until one adds no link.  Every link is confirmed on the two full sets.
 """
 
 from __future__ import annotations
@@ -102,12 +102,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                       (common * (100 + percent) >= (left + right) * percent)).select("a", "b")
 
 
-def _all_pairs(small: DataFrame) -> DataFrame:
-    """Every pair of the buckets of at most ``FEW`` documents."""
-    members = small.groupBy("key").agg(F.collect_set("id").alias("ids"))
-    return members.select(F.explode(F.flatten(F.transform("ids", lambda a: F.transform(
-        F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("pair")
-    ).select("pair.a", "pair.b")
+def _all_pairs(placed: DataFrame) -> DataFrame:
+    """Every pair of a bucket's documents that belong to different components."""
+    members = placed.groupBy("key").agg(
+        F.collect_set(F.struct("id", "label")).alias("members"), F.min("label").alias("least"),
+        F.max("label").alias("most")).where("least < most")
+    return members.select(F.explode(F.flatten(F.transform("members", lambda a: F.transform(
+        F.filter("members", lambda b: (b["id"] > a["id"]) & (b["label"] != a["label"])),
+        lambda b: F.struct(a["id"].alias("a"), b["id"].alias("b")))))).alias("pair")).select("pair.a", "pair.b")
 
 
 def _picked_pairs(placed: DataFrame, turn: int) -> DataFrame:
@@ -133,10 +135,8 @@ def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> Dat
     buckets = saved(buckets.join(sizes, "key"), "near-buckets")
     wanted = buckets.select("id").distinct()
     sets = saved(_full_sets(docs.join(wanted, "id", "left_semi"), width), "near-sets")
-    large = buckets.where(F.col("n") > FEW)
-    widest = large.groupBy("id").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
-    pairs = _all_pairs(buckets.where(F.col("n") <= FEW)).unionAll(
-        _picked_pairs(widest.withColumn("label", F.col("id")), 0))
+    widest = buckets.groupBy("id").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
+    pairs = _picked_pairs(widest.withColumn("label", F.col("id")), 0)
     labels = None
     for turn in count(1):
         links = saved(_confirmed(pairs.distinct(), sets, percent), "near-links")
@@ -148,9 +148,11 @@ def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> Dat
                 links = links.unionAll(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
             labels = connected_components(links).select(
                 F.col("node").alias("id"), F.col("component").alias("label"))
-        placed = large.select("key", "id", F.col("id").alias("label")) if labels is None else large.join(
-            labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
-        pairs = _picked_pairs(placed, turn)
+        placed = buckets.withColumn("label", F.col("id")) if labels is None else buckets.join(
+            labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        pairs = _picked_pairs(placed.where(F.col("n") > FEW).select("key", "id", "label"), turn)
+        if turn == 1:
+            pairs = pairs.unionAll(_all_pairs(placed.where(F.col("n") <= FEW)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
