@@ -1,7 +1,8 @@
 """Regular expressions compiled together into one minimal deterministic byte automaton.
 
 Patterns use literals, character classes, groups, alternation and repetition.  They match
-bytes; non-ASCII characters never match a class, and case folding covers A-Z only.
+bytes; non-ASCII characters match only a class that holds all of them (``\\x80-\\xff``), and case
+folding covers A-Z only.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ class _Graph:
         if kind in ("LITERAL", "IN"):
             allowed = _allowed([(kind, value)] if kind == "LITERAL" else value)
             if any_case:
-                allowed |= {ord(chr(b).swapcase()) for b in allowed if chr(b).isalpha()}
+                allowed |= {ord(chr(b).swapcase()) for b in allowed if b < 128 and chr(b).isalpha()}
             self.edges[start].append((frozenset(allowed), end))
         elif kind == "SUBPATTERN":
             self.free[start].append(self.add(value[3], end, any_case))
@@ -96,8 +97,8 @@ def _allowed(items) -> set[int]:
             found.update(range(value[0], value[1] + 1))
         else:
             raise ValueError(f"unsupported class element: {kind}")
-    if max(found) > 127:
-        raise ValueError("patterns are limited to ASCII")
+    if max(found) > 127 and not found.issuperset(range(128, BYTES)):
+        raise ValueError("patterns are limited to ASCII, or to all other characters at once")
     return found
 
 

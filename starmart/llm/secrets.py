@@ -17,7 +17,8 @@ class Rule:
     """One kind of secret.
 
     ``group`` of a match must have ``least`` characters or more; a shorter match is dropped
-    but still uses up its text.
+    but still uses up its text.  Where ``rest`` follows a match of ``pattern``, it belongs to
+    the secret.
     """
 
     kind: str
@@ -25,15 +26,24 @@ class Rule:
     any_case: bool = False
     group: int = 0
     least: int = 0
+    rest: str = ""
 
 
+# A key goes up to its END line, whatever its lines hold but five hyphens.  If that line is
+# missing, as in a text cut short, the key is its armour headers and lines of base64.
+_KEY_NAME = r"[A-Z ]*PRIVATE KEY( BLOCK)?-----"
+_KEY_GAP = r"([\x20\t\r\n]|\\[nr])+"
+_WHOLE_KEY = r"(-{0,4}[\x00-\x2c\x2e-\xff])*-----END " + _KEY_NAME
+_CUT_KEY = (rf"({_KEY_GAP}[A-Za-z-]+:[\x20-\x7e]*)*({_KEY_GAP}[A-Za-z0-9+/=]{{16,}})+"
+            rf"({_KEY_GAP}[A-Za-z0-9+/=]+)?")
+
 # Runs of one class are matched whole, so their least length can stand in the pattern.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          any_case=True, group=2, least=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN " + _KEY_NAME, rest=f"({_WHOLE_KEY}|{_CUT_KEY})?"),
 )
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -44,8 +54,8 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self.rules = rules
         self.together = compile_patterns([(r.pattern, r.any_case) for r in rules], anchored=False)
-        self.alone = [compile_patterns([(r.pattern, r.any_case)], anchored=True) for r in rules]
-        self.checks = [re.compile(r.pattern.encode(), re.IGNORECASE if r.any_case else 0) for r in rules]
+        self.alone = [compile_patterns([(r.pattern + r.rest, r.any_case)], anchored=True) for r in rules]
+        self.checks = [re.compile((r.pattern + r.rest).encode(), re.IGNORECASE if r.any_case else 0) for r in rules]
 
     def _match(self, rule: int, data: bytes, start: int, limit: int) -> tuple[int, int] | None:
         """The first match beginning in [start, limit), as long as it goes."""
@@ -109,7 +119,7 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
             for start, rule, end in scanner.scan(data):
                 char_at += len(data[byte_at:start].decode())
                 byte_at = start
-                row.append({"kind": rules[rule].kind, "start": char_at, "end": char_at + end - start})
+                row.append({"kind": rules[rule].kind, "start": char_at, "end": char_at + len(data[start:end].decode())})
             out.append(row)
         return pa.array(out, pa.list_(pa.struct(
             [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))

@@ -131,6 +131,23 @@ def test_private_keys_are_masked(documents):
     assert row[0] == "ü [SECRET] x"
 
 
+def test_no_part_of_a_private_key_remains(documents):
+    # The keys are made up: random base64 between the usual lines.
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("ABCxyz019+/", k=64)) for _ in range(12)] + ["Qx9+ab=="]
+    body = "\n".join(lines)
+    pem = "-----BEGIN {0}PRIVATE KEY{1}-----\n{2}{3}\n-----END {0}PRIVATE KEY{1}-----"
+    keys = [pem.format("RSA ", "", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n", body),
+            pem.format("PGP ", " BLOCK", "Comment: Schlüssel\n\n", body + "\n=aB3d"),
+            pem.format("", "", "", body).replace("\n", "\\n"), pem.format("", "", "", body).replace("\n", "\r\n  ")]
+    rows = [(n, f"é before {key} between {key} after") for n, key in enumerate(keys)]
+    cut = "é before -----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1\n\n" + body[:400]
+    found = documents([*rows, (9, cut)]).select("doc_id", "text", secret_spans(F.col("text")).alias("s")).select(
+        "doc_id", masked(F.col("text"), F.col("s")).alias("clean")).collect()
+    assert {r.doc_id: r.clean for r in found} == {
+        **{n: "é before [SECRET] between [SECRET] after" for n, _ in rows}, 9: "é before [SECRET]"}
+
+
 def test_tokens_match_tiktoken_and_decode_exactly(documents):
     plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=load_ranks(RANKS), special_tokens={})
     rng = random.Random(4)
