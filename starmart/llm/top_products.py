@@ -142,7 +142,9 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_i
     others = candidates.agg(F.collect_list(F.struct("block", F.col("longest").alias("reach"))))
     asked = floored.select(F.col("ids").alias("asked"), F.col("values").alias("queries"), "floors", "longest",
                            F.explode(others.scalar()).alias("other"))
-    asked = asked.where(F.col("longest") * F.col("other.reach") >= F.array_min("floors")).drop("longest")
+    # The product of two rounded lengths may fall just short of an exact score.
+    most = F.col("longest") * F.col("other.reach")
+    asked = asked.where(most + 1e-9 * (1 + most) >= F.array_min("floors")).drop("longest")
     pairs = asked.withColumn("block", F.col("other.block")).drop("other").join(
         candidates.select("block", "ids", "values"), "block").drop("block")
     best = pairs.mapInArrow(score, "query_id long, id long, score long")

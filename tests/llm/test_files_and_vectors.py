@@ -64,6 +64,13 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_equal_vectors_are_all_partners(spark):
+    # The squared length is 3602, and sqrt(3602) * sqrt(3602) rounds below it.
+    frame = spark.createDataFrame([(i, [60 / 64, 1 / 64, 1 / 64]) for i in range(30)], "vec_id long, embedding array<double>")
+    found = top_products(frame, F.lit(True)).collect()
+    assert len(found) == 30 * 20 and {r.score for r in found} == {3602}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
 <article><h1>Head &amp; more</h1><p><b>First<br>line<p>Second&nbsp; part<form><input>Send</form></p>
