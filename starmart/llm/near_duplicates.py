@@ -10,7 +10,12 @@ The first round looks only at the largest bucket of each document, which joins m
 cheaply.  Then buckets of at most ``FEW`` documents are compared in full.  No larger one emits
 all its pairs: in each round every document is held against a few documents of its bucket,
 chosen anew by hash.  Pairs that already belong to one component are left out.  Rounds go on
-until one adds no link.  Every link is confirmed on the two full sets.
+until one adds no link.
+
+Texts built on one template may fill large buckets without being similar enough to link, and
+hide the few pairs that are.  So documents whose large buckets still hold several components
+are put into new buckets by their rarest shingles, one of which any similar pair must share,
+and the rounds start again on these.  Every link is confirmed on the two full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.shingles import mix, shingle_sets
@@ -129,6 +134,29 @@ def _picked_pairs(placed: DataFrame, turn: int) -> DataFrame:
             .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")))
 
 
+def _rare_buckets(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(key, id, n) by single shingles, for documents in buckets of several components.
+
+    With all shingles in one order, rarest first, the first one that two similar documents
+    share stands among the first ``size * (100 - percent) / 100 + 1`` of both.
+    """
+    mixed = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    apart = placed.join(mixed, "key", "left_semi").select("id").distinct()
+    held = sets.join(apart, "id", "left_semi").select("id", F.explode("shingles").alias("key"))
+    ranked = held.withColumn("n", F.count("*").over(Window.partitionBy("key"))).groupBy("id").agg(
+        F.count("*").alias("size"), F.count_if(F.col("n") == 1).alias("own"),
+        F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "key")))).alias("shared"))
+    first = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - F.col("own").cast("int")
+    return ranked.select("id", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), first))).alias("one")).select(
+        "one.key", "id", "one.n")
+
+
+def _labelled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return buckets.withColumn("label", F.col("id"))
+    return buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+
 def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> DataFrame | None:
     """Component of every linked document, or None if no two documents link."""
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -137,21 +165,25 @@ def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> Dat
     sets = saved(_full_sets(docs.join(wanted, "id", "left_semi"), width), "near-sets")
     widest = buckets.groupBy("id").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
     pairs = _picked_pairs(widest.withColumn("label", F.col("id")), 0)
-    labels = None
+    labels, by_rare = None, False
     for turn in count(1):
         links = saved(_confirmed(pairs.distinct(), sets, percent), "near-links")
         found = not links.isEmpty()
+        fresh = turn == 1
         if not found and turn > 1:
-            return labels
+            if by_rare:
+                return labels
+            large = _labelled(buckets.where(F.col("n") > FEW), labels)
+            buckets = saved(_rare_buckets(large, sets, percent), "near-rare-buckets")
+            by_rare = fresh = True
         if found:
             if labels is not None:
                 links = links.unionAll(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
             labels = connected_components(links).select(
                 F.col("node").alias("id"), F.col("component").alias("label"))
-        placed = buckets.withColumn("label", F.col("id")) if labels is None else buckets.join(
-            labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        placed = _labelled(buckets, labels)
         pairs = _picked_pairs(placed.where(F.col("n") > FEW).select("key", "id", "label"), turn)
-        if turn == 1:
+        if fresh:
             pairs = pairs.unionAll(_all_pairs(placed.where(F.col("n") <= FEW)))
 
 

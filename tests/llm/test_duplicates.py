@@ -59,6 +59,19 @@ def test_groups_equal_all_pairs(documents):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pairs_inside_a_large_template_are_found(documents):
+    # All texts share 160 of 180 words (similarity 0.8); every tenth also shares 8 more with the next.
+    template = [f"t{i}" for i in range(160)]
+    rows = []
+    for n in range(1000):
+        own = [f"o{n}x{i}" for i in range(20)]
+        if n % 10 == 1:
+            own[:8] = [f"o{n - 1}x{i}" for i in range(8)]
+        rows.append((n, " ".join(template + own)))
+    found = near_duplicates(documents(rows), width=1, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n - (n % 10 == 1) for n in range(1000)}
+
+
 def test_empty_table_and_missing_ids(spark, documents):
     assert near_duplicates(documents([])).count() == 0
     kept = near_duplicates(documents([(None, "a b c"), (None, "a b c"), (3, "a b c")])).collect()
