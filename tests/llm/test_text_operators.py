@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_identified_languages
 from starmart.llm.byte_bpe import SPLIT, checked_ids, decoded_bytes, load_codec, load_ranks, round_trip, token_ids, token_starts
 from starmart.llm.decontamination import build_index, contaminated_words, phrase_matches, proximity_matches
 from starmart.llm.language import language_of, learn_profiles
@@ -38,6 +39,16 @@ def test_language_of_unseen_texts(spark):
     assert train.select(language_of(F.col("text"), nothing).alias("f")).first().f.lang == "und"
 
 
+def test_unlabelled_documents_stay_and_get_a_language(spark):
+    rows = [(1, "kalo mitu kalo", "xx"), (2, "жами локу жами", "zz"), (3, "mitu kalo", None), (4, "12 !?", "xx"), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = keep_identified_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in found} == {1: "xx", 2: "zz", 3: "xx"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = keep_identified_languages(spark, unlabelled, "").collect()
+    assert {r.doc_id: r.lang for r in found} == {1: None, 2: None, 3: None}
+
+
 def test_statistics_cover_odd_texts(spark):
     rows = [(None,), ("",), ("One one one. Two!",), ("é" * 5000,)]
     found = [r[0] for r in spark.createDataFrame(rows, "text string").select(text_statistics(F.col("text"))).collect()]
