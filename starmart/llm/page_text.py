@@ -1,6 +1,6 @@
 """Main text of web pages, without the parts that a site repeats on many of its pages.
 
-Every element outside a marked article is hashed with all it contains.  Spark counts on how
+Every element that neither stands in a marked article nor holds one is hashed with all it contains.  Spark counts on how
 many pages of a host each hash occurs; elements that recur are the site's template and are
 deleted with all their content.  Elements whose tag, class, id or role names a menu, notice,
 advert, form or comment section go in any case.
@@ -35,11 +35,11 @@ _CLOSED_BY_SAME = frozenset(("li", "dt", "dd", "tr", "option"))
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "silent", "article", "hash", "parent")
+    __slots__ = ("tag", "parts", "silent", "article", "around", "hash", "parent")
 
     def __init__(self, tag, parent, silent, article):
         self.tag, self.parent, self.silent, self.article = tag, parent, silent, article
-        self.parts, self.hash = [tag], None
+        self.parts, self.hash, self.around = [tag], None, False
 
 
 class Page(HTMLParser):
@@ -70,7 +70,7 @@ class Page(HTMLParser):
         element.hash = xxhash.xxh64_intdigest("\x1f".join(element.parts)) >> 1
         if self.open:
             self.open[-1].parts.append(str(element.hash))
-            if element.tag in _BLOCK and not element.article:
+            if element.tag in _BLOCK and not element.article and not element.around:
                 self.hashes.add(element.hash)
 
     def _close(self, tags, until=()):
@@ -97,6 +97,9 @@ class Page(HTMLParser):
         silent = (above.silent or tag in _SILENT or (tag == "header" and not above.article)
                   or bool(names) and not _ASIDE.isdisjoint(re.split(r"[^a-z]+", names)))
         self.open.append(_Element(tag, above, silent, above.article or tag in _ARTICLE))
+        if tag in _ARTICLE:
+            while above is not None and not above.around:
+                above.around, above = True, above.parent
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

@@ -92,6 +92,17 @@ def test_article_text_without_its_surroundings(spark):
     assert all(found[20 + n] == "Same" for n in range(7))
 
 
+def _texts(spark, pages):
+    rows = [(n, f"https://{host}.example/{n}", html) for n, (host, html) in enumerate(pages)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_repeated_articles_keep_their_text_inside_a_body(spark):
+    page = "<html><body><div><p>Top</p><article><p>Same</p></article></div></body></html>"
+    assert _texts(spark, [("a", page)] * 7) == ["Same"] * 7
+
+
 def test_archives_read_back_in_global_order(spark):
     long = "<p>é</p>" * 200
     pages = {1: long, 2: long, 3: long, 4: "short", 5: "short", 6: None, 7: "", 8: long + "\r\n\r\nWARC/1.1\r\n"}
