@@ -3,7 +3,8 @@
 Every element that neither stands in a marked article nor holds one is hashed with all it contains.  Spark counts on how
 many pages of a host each hash occurs; elements that recur are the site's template and are
 deleted with all their content.  Elements whose tag, class, id or role names a menu, notice,
-advert, form or comment section go in any case.
+advert, form or comment section go in any case; but class, id and role do not count on the
+page's own elements (html, body, main, article) and on those that hold an article.
 """
 
 from __future__ import annotations
@@ -31,16 +32,23 @@ _ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset("ad ads advert advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal "
                    "sidebar menu nav navigation navbar breadcrumb breadcrumbs comment comments disqus share social "
                    "related newsletter subscribe footer complementary contentinfo".split())
+_OWN = frozenset(("html", "body", *_ARTICLE))
 _CLOSED_BY_SAME = frozenset(("li", "dt", "dd", "tr", "option"))
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "silent", "article", "around", "hash", "parent")
+    __slots__ = ("tag", "parts", "silent", "asides", "article", "around", "hash", "parent")
 
-    def __init__(self, tag, parent, silent, article):
+    def __init__(self, tag, parent, silent, article, aside=False):
         self.tag, self.parent, self.silent, self.article = tag, parent, silent, article
+        above = parent.asides if parent else ()
+        self.asides = (*above, self) if aside else above
         self.parts, self.hash, self.around = [tag], None, False
 
+    def seen(self) -> bool:
+        """Whether text here counts; known only once the page is read to its end."""
+        return not self.silent and all(aside.around for aside in self.asides)
+
 
 class Page(HTMLParser):
     """Blocks of text of one page, each with the element that holds it."""
@@ -50,18 +58,31 @@ class Page(HTMLParser):
         self.open = [_Element("", None, False, False)]
         self.blocks: list[tuple[str, _Element]] = []
         self.hashes: set[int] = set()
-        self.text: list[str] = []
-        self.holder = self.open[0]
+        self.text: list[tuple[str, _Element | None]] = []
+        self.runs: list[list[tuple[str, _Element | None]]] = []
         self.feed(html)
         self.close()
         while self.open:
             self._leave()
+        for run in self.runs:
+            self._add_block(run)
 
     def _flush(self):
-        text = " ".join("".join(self.text).split())
+        if self.text:
+            self.runs.append(self.text)
+            self.text = []
+
+    def _add_block(self, run):
+        holder, parts = None, []
+        for data, element in run:
+            if element is None or element.seen():
+                parts.append(data)
+                holder = holder or element
+            elif element.tag in ("td", "th"):
+                parts.append(" ")
+        text = " ".join("".join(parts).split())
         if text:
-            self.blocks.append((text, self.holder))
-        self.text = []
+            self.blocks.append((text, holder))
 
     def _leave(self):
         element = self.open.pop()
@@ -90,13 +111,13 @@ class Page(HTMLParser):
         if tag in _CLOSED_BY_SAME:
             self._close((tag,), until=("ul", "ol", "dl", "table", "select"))
         if tag in _VOID:
-            self.text.append(" ")
+            self.text.append((" ", None))
             return
         above = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        silent = (above.silent or tag in _SILENT or (tag == "header" and not above.article)
-                  or bool(names) and not _ASIDE.isdisjoint(re.split(r"[^a-z]+", names)))
-        self.open.append(_Element(tag, above, silent, above.article or tag in _ARTICLE))
+        silent = above.silent or tag in _SILENT or (tag == "header" and not above.article)
+        aside = bool(names) and tag not in _OWN and not _ASIDE.isdisjoint(re.split(r"[^a-z]+", names))
+        self.open.append(_Element(tag, above, silent, above.article or tag in _ARTICLE, aside))
         if tag in _ARTICLE:
             while above is not None and not above.around:
                 above.around, above = True, above.parent
@@ -112,12 +133,8 @@ class Page(HTMLParser):
     def handle_data(self, data):
         element = self.open[-1]
         element.parts.append(data)
-        if not element.silent:
-            if not self.text:
-                self.holder = element
-            self.text.append(data)
-        elif element.tag in ("td", "th"):
-            self.text.append(" ")
+        if not element.silent or element.tag in ("td", "th"):
+            self.text.append((data, element))
 
     def main_text(self, templates: frozenset[int] | set[int]) -> str:
         """Blocks that stand in no template, joined by an empty line; only articles, if the page has any."""

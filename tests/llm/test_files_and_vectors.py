@@ -103,6 +103,13 @@ def test_repeated_articles_keep_their_text_inside_a_body(spark):
     assert _texts(spark, [("a", page)] * 7) == ["Same"] * 7
 
 
+def test_class_words_do_not_silence_what_holds_the_article(spark):
+    pages = ['<body class="has-sidebar"><p>Text</p><div class="sidebar">Side</div></body>',
+             '<body><article class="post no-comments"><p>Text</p><div id="comments">Nice</div></article></body>',
+             '<div class="with-menu"><p>Top</p><main id="menu-page"><p>Text</p></main></div><div class="menu">Side</div>']
+    assert _texts(spark, [("a", page) for page in pages]) == ["Text"] * 3
+
+
 def test_archives_read_back_in_global_order(spark):
     long = "<p>é</p>" * 200
     pages = {1: long, 2: long, 3: long, 4: "short", 5: "short", 6: None, 7: "", 8: long + "\r\n\r\nWARC/1.1\r\n"}
