@@ -1,8 +1,8 @@
 """Main text of web pages, without the parts that a site repeats on many of its pages.
 
 Every element that neither stands in a marked article nor holds one is hashed with all it contains.  Spark counts on how
-many pages of a host each hash occurs; elements that recur are the site's template and are
-deleted with all their content.  Elements whose tag, class, id or role names a menu, notice,
+many pages of a host each hash occurs; elements on a fair share of them are the site's template
+and are deleted with all their content.  Elements whose tag, class, id or role names a menu, notice,
 advert, form or comment section go in any case; but class, id and role do not count on the
 page's own elements (html, body, main, article) and on those that hold an article.
 """
@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType
 from starmart.llm.storage import saved
 
 RECURRING_PAGES = 5
+RECURRING_PERCENT = 10
 _SILENT = frozenset("head script style noscript template iframe object svg canvas button select textarea form "
                     "nav aside footer menu dialog".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -154,17 +155,33 @@ def _host(url: Column) -> Column:
 
 
 def _elements(pages: DataFrame) -> DataFrame:
-    """(host, page_id, element) for each distinct element subtree of a page outside its article."""
+    """(host, page_id, element, whole) for each distinct element subtree of a page outside its article.
+
+    One more row per page, marked ``whole``, has the hash of all its text.
+    """
     def hashed(batches):
         for batch in batches:
-            found = [sorted(Page(html or "").hashes) for html in batch.column("html").to_pylist()]
+            read = [Page(html or "") for html in batch.column("html").to_pylist()]
+            found = [[xxhash.xxh64_intdigest(page.main_text(frozenset())) >> 1, *sorted(page.hashes)] for page in read]
             counts = [len(f) for f in found]
             rows = np.repeat(np.arange(len(found)), counts)
             yield pa.record_batch({"host": batch.column("host").take(pa.array(rows)),
                                    "page_id": batch.column("page_id").take(pa.array(rows)),
-                                   "element": pa.array([h for f in found for h in f], pa.int64())})
+                                   "element": pa.array([h for f in found for h in f], pa.int64()),
+                                   "whole": pa.array([n == 0 for f in found for n in range(len(f))], pa.bool_())})
+
+    return saved(pages.mapInArrow(hashed, "host string, page_id long, element long, whole boolean"), "page-elements")
+
 
-    return saved(pages.mapInArrow(hashed, "host string, page_id long, element long"), "page-elements")
+def _templates(elements: DataFrame, pages: int, percent: int) -> DataFrame:
+    """(host, element) of subtrees that recur; pages of a host with equal text count as one."""
+    texts = elements.where("whole").select("host", "element", "page_id")
+    distinct = texts.groupBy("host", "element").agg(F.min("page_id").alias("page_id"))
+    copies = saved(texts.join(distinct, ["host", "element", "page_id"], "left_anti").select("page_id"), "page-copies")
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
+    counted = elements.where("NOT whole").join(copies, "page_id", "left_anti").groupBy("host", "element").agg(
+        F.count("*").alias("n")).where(F.col("n") >= pages)
+    return counted.join(sizes, "host").where(F.col("n") * 100 >= F.col("pages") * percent).select("host", "element")
 
 
 @F.arrow_udf(StringType())
@@ -173,10 +190,12 @@ def _main_text(html: pa.Array, templates: pa.Array) -> pa.Array:
                      for page, hashes in zip(html.to_pylist(), templates.to_pylist())], pa.string())
 
 
-def page_texts(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataFrame:
+def page_texts(pages: DataFrame, recurring_pages: int = RECURRING_PAGES,
+               recurring_percent: int = RECURRING_PERCENT) -> DataFrame:
     """Return page_id, url and the main text of every page (page_id, url, html).
 
-    An element subtree on ``recurring_pages`` or more pages of one host is template; text of
+    An element subtree is template if it stands on ``recurring_pages`` or more pages of one host
+    and on ``recurring_percent`` or more of every 100, pages of equal text counted once; text of
     a marked article is never taken for template, however often it recurs.  Character
     references are decoded, white space in a block becomes one space, and blocks are joined
     in page order by an empty line.  Null, empty and textless pages give an empty text; pages
@@ -185,8 +204,7 @@ def page_texts(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> Data
     """
     placed = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
     elements = _elements(placed.select("host", "page_id", "html"))
-    templates = elements.groupBy("host", "element").agg(F.count("*").alias("n")).where(
-        F.col("n") >= recurring_pages).select("host", "element")
-    own = elements.join(templates, ["host", "element"]).groupBy("page_id").agg(
+    templates = _templates(elements, recurring_pages, recurring_percent)
+    own = elements.where("NOT whole").join(templates, ["host", "element"]).groupBy("page_id").agg(
         F.collect_list("element").alias("templates"))
     return placed.join(own, "page_id", "left").select("page_id", "url", _main_text("html", "templates").alias("text"))

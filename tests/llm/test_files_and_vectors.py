@@ -110,6 +110,13 @@ def test_class_words_do_not_silence_what_holds_the_article(spark):
     assert _texts(spark, [("a", page) for page in pages]) == ["Text"] * 3
 
 
+def test_text_on_few_pages_of_a_host_is_no_template(spark):
+    pages = [f"<div>Site line</div><p>Own {n}</p>" + "<p>Quoted</p>" * (n < 6) for n in range(80)]
+    copies = ["<div>Site line</div><p>Copied</p>"] * 9
+    found = _texts(spark, [("a", page) for page in pages + copies] + [("b", "<p>Copied</p>")] * 9)
+    assert found == [f"Own {n}" + "\n\nQuoted" * (n < 6) for n in range(80)] + ["Copied"] * 18
+
+
 def test_archives_read_back_in_global_order(spark):
     long = "<p>é</p>" * 200
     pages = {1: long, 2: long, 3: long, 4: "short", 5: "short", 6: None, 7: "", 8: long + "\r\n\r\nWARC/1.1\r\n"}
