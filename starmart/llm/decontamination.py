@@ -29,12 +29,13 @@ def words_of(text: Column) -> Column:
 def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Postings (term, doc_id, positions) of ``docs`` (doc_id, text), written to the shared folder.
 
-    ``terms`` (term) limits the index to those terms; positions count words from 0.
+    ``terms`` (term) limits the index to those terms; positions count words from 0.  Rows that
+    repeat an id share one posting per term, with each position once.
     """
     places = docs.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("position", "term"))
     if terms is not None:
         places = places.join(terms.select("term").distinct(), "term")
-    return saved(places.groupBy("term", "doc_id").agg(F.array_sort(F.collect_list("position")).alias("positions")),
+    return saved(places.groupBy("term", "doc_id").agg(F.array_sort(F.collect_set("position")).alias("positions")),
                  "term-postings")
 
 
@@ -109,10 +110,12 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Returns one row per document: the id column, ``n_words``, ``n_hit`` (words inside any
     occurrence of a window) and ``item_ids`` (sorted as strings) of the items that occur.
     Null, empty and wordless texts have no words and no hits; null and wordless items have
-    no windows; items that repeat each other are all reported.  Ids are unique; other columns
-    are not read, and an empty benchmark leaves every document clean.
+    no windows; items that repeat each other are all reported.  Every row is judged by its own
+    text, also if its id is null or repeated.  Other columns are not read, and an empty
+    benchmark leaves every document clean.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # The index knows texts by their hash; should two share one, each is still held against all candidates.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("doc_id"))
     windows = saved(item_windows(benchmark.select(F.col(item_col).cast("string").alias("item_id"),
                                                   F.col(item_text_col).alias("text")), window), "benchmark-windows")
     terms = saved(windows.select(F.explode("words").alias("term")).distinct(), "benchmark-terms")
@@ -129,7 +132,7 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             words, one["start"] + 1, F.size(one["words"])) == one["words"]).alias("found")))[0]
     found = F.col("checked.found")
     places = F.transform(found, lambda one: F.sequence(one["start"], one["start"] + F.size(one["words"]) - 1))
-    return texts.join(candidates, "doc_id", "left").select("doc_id", checked.alias("checked")).select(
-        F.col("doc_id").alias(id_col), "checked.n_words",
+    return texts.join(candidates, "doc_id", "left").select("id", checked.alias("checked")).select(
+        F.col("id").alias(id_col), "checked.n_words",
         F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda one: one["items"])))).alias("item_ids"))

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_identified_languages
+from corpus_pipeline import drop_contaminated, keep_identified_languages
 from starmart.llm.byte_bpe import SPLIT, checked_ids, decoded_bytes, load_codec, load_ranks, round_trip, token_ids, token_starts
 from starmart.llm.decontamination import build_index, contaminated_words, phrase_matches, proximity_matches
 from starmart.llm.language import language_of, learn_profiles
@@ -101,6 +101,18 @@ def test_contamination_equals_a_plain_scan(spark, documents):
     assert contaminated_words(documents([]), benchmark).count() == 0
 
 
+def test_contamination_with_repeated_and_missing_ids(spark, documents, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(1, "x " + passage), (1, "x " + passage), (1, "clean"), (None, passage), (None, "clean too"), (2, None)]
+    benchmark = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    found = contaminated_words(documents(rows), benchmark).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == [
+        (0, 2, 0), (0, 10, 10), (1, 1, 0), (1, 11, 10), (1, 11, 10), (2, 0, 0)]
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = drop_contaminated(spark, documents(rows), str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(1, "clean"), (None, "clean too"), (2, None)}
+
+
 def test_phrases_and_proximity(spark, documents):
     docs = documents([(1, "a b c a b d"), (2, "b a x x c"), (3, "c b a")])
     phrases = spark.createDataFrame([("ab", ["a", "b"]), ("abc", ["a", "b", "c"])], "phrase_id string, words array<string>")
