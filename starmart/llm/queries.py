@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.llm.byte_bpe import load_codec, load_ranks, round_trip
 from starmart.llm.decontamination import contaminated_words
+from starmart.llm.hard_negatives import hard_negatives
 from starmart.llm.language import language_of, learn_profiles
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.page_text import page_texts
@@ -20,8 +21,10 @@ from starmart.llm.quality import learn_quality, quality_score, text_statistics
 from starmart.llm.secrets import secret_spans
 from starmart.llm.storage import saved
 from starmart.llm.top_products import top_products
+from starmart.llm.toxicity import learn_toxicity, toxic_passages
 from starmart.llm.training_shards import write_shards
 from starmart.llm.web_archive import archive_pages
+from starmart.llm.whitening import whitened
 from starmart.session import new_run_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -116,3 +119,30 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page as WARC records and list what the archives hold."""
     return archive_pages(table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four leading components, with unit variance.
+
+    ``deviation`` is null where it passes 64 bits; ``deviation_exact`` always holds it.
+    """
+    found = whitened(table(spark, folder, "embeddings"), components=4)
+    return found.withColumnRenamed("deviation", "deviation_exact").select(
+        "vec_id", "component", "n", F.col("deviation_exact").try_cast("long").alias("deviation"), "whitened",
+        "explained", "identity_error", "deviation_exact")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and passages of every document; one fifth of the labels stays out of the training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 5) == 0).alias("held_out"))
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    tagger = learn_toxicity(docs.where("NOT held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxic_passages(F.col("text"), tagger).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", F.when(F.col("found.score") >= 0.5, 1).otherwise(0).alias("predicted"),
+                         "found.passages")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh label is shifted, as a share of wrong labels."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, shifted)
