@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _NUMBER = "decimal(38,10)"
 # Year-month-day with an optional time; one- or two-digit parts are accepted.
 DATE_PATTERN = "yyyy-M-d[ H:m:s]"
+DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}:\d{1,2})?$"
 
 # Labels of the known payment codes; any other code is title-cased.
 PAYMENT_LABELS = {
@@ -34,9 +35,19 @@ def parse_number(c: Column) -> Column:
     return c.try_cast(_NUMBER)
 
 
+def _rounded(c: Column, places: int) -> Column:
+    """Text rounded half up to ``places``, NULL when it is not a number.
+
+    Only the first digit after those places decides, so later ones are cut off the text
+    instead of being rounded into it when it becomes a decimal.
+    """
+    cut = F.regexp_replace(c, rf"^(\s*[+-]?\d*\.\d{{{places + 1}}})\d+(\s*)$", "$1$2")
+    return F.round(parse_number(cut), places)
+
+
 def parse_whole(c: Column, digits: int) -> tuple[Column, Column]:
     """Text rounded half up to an integer of at most ``digits`` digits."""
-    rounded = F.round(parse_number(c), 0)
+    rounded = _rounded(c, 0)
     ok = rounded.isNotNull() & (F.abs(rounded) < F.lit(10 ** digits))
     value = F.when(ok, rounded.cast("int"))
     return value, c.isNotNull() & ~ok
@@ -44,7 +55,7 @@ def parse_whole(c: Column, digits: int) -> tuple[Column, Column]:
 
 def parse_money(c: Column, int_digits: int = 8, scale: int = 2) -> tuple[Column, Column]:
     """Dot-decimal text rounded half up to ``scale`` places with at most ``int_digits``."""
-    rounded = F.round(parse_number(c), scale)
+    rounded = _rounded(c, scale)
     ok = rounded.isNotNull() & (F.abs(rounded) < F.lit(10 ** int_digits))
     value = F.when(ok, rounded.cast(f"decimal({int_digits + scale},{scale})"))
     return value, c.isNotNull() & ~ok
@@ -52,7 +63,7 @@ def parse_money(c: Column, int_digits: int = 8, scale: int = 2) -> tuple[Column,
 
 def parse_date_key(c: Column) -> tuple[Column, Column]:
     """Timestamp or date text as a ``yyyymmdd`` integer key; impossible dates fail."""
-    ts = F.try_to_timestamp(c, F.lit(DATE_PATTERN))
+    ts = F.when(c.rlike(DATE_SHAPE), F.try_to_timestamp(c, F.lit(DATE_PATTERN)))
     key = F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)
     return key.cast("int"), c.isNotNull() & ts.isNull()
 

@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from starmart import schemas as S
 from starmart.functions.frames import rows_frame
 from starmart.operators import approx, dimensions as dims, facts, measures, quality, reports
+from starmart.operators.affinity import category_affinity as affinity_of
+from starmart.operators.deliveries import late_delivery_causes as causes_of
+from starmart.operators.restatement import revenue_restatement as restatement_of
 from starmart.plans import audit
+from starmart.plans.backfill import backfill_customer_history
 from starmart.plans.order_updates import load_order_updates
 from starmart.plans.pipeline import LoadResult, delta_load, full_load, staged
 from starmart.plans.delta_file import write_customer_delta_file
+from starmart.plans.rollback import roll_back
 from starmart.plans.views import view_summary
 from starmart.plans.warehouse import Warehouse, WarehouseState
 from starmart.session import new_run_dir
@@ -120,6 +125,15 @@ def customer_moves(spark, extracts_dir):
     return reports.customer_moves(_full_then_delta(spark, extracts_dir))
 
 
+def category_affinity(spark, extracts_dir):
+    return affinity_of(loaded(spark, extracts_dir)[0])
+
+
+def late_delivery_causes(spark, extracts_dir):
+    """Late deliveries of each seller, split by cause, straight from the extracts."""
+    return causes_of(extract(spark, extracts_dir, "order_items"), extract(spark, extracts_dir, "orders"))
+
+
 def revenue_kpis(spark, extracts_dir):
     return measures.revenue_kpis(loaded(spark, extracts_dir)[0])
 
@@ -338,16 +352,63 @@ def full_load_rerun(spark, extracts_dir):
     return rows_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint, same_content boolean")
 
 
-def second_extract_load(spark, extracts_dir):
-    """A full load, then the next night's orders: late orders inserted, changes updated."""
+def _full_then_second_extract(spark: SparkSession, extracts_dir: str) -> Warehouse:
+    """Batch 1 loads the extracts, batch 2 the same with all later order rows applied."""
     wh = fresh_warehouse(spark)
     full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
     orders = facts.apply_order_updates(extract(spark, extracts_dir, "orders"),
                                        extract(spark, extracts_dir, "order_updates"))
     full_load(spark, wh, source_of(extracts_dir, orders=orders), batch_start=batch_start(2))
+    return wh
+
+
+def second_extract_load(spark, extracts_dir):
+    """A full load, then the next night's orders: late orders inserted, changes updated."""
+    wh = _full_then_second_extract(spark, extracts_dir)
     return reports.fact(wh).select("order_id", "order_item_id", "order_status", "delivered_date_key", "load_batch_id")
 
 
+def revenue_restatement(spark, extracts_dir):
+    """Why each month's revenue changed between the first load and the one with later order rows."""
+    return restatement_of(_full_then_second_extract(spark, extracts_dir), 1, 2)
+
+
+def _customers_with_lines(wh: Warehouse, *columns: str) -> DataFrame:
+    """Customer rows, unknown member included, with the number of fact lines that point to each."""
+    lines = reports.fact(wh).groupBy("customer_key").agg(F.count(F.lit(1)).alias("fact_lines"))
+    return wh.table("dim_customer").join(lines, "customer_key", "left").select(
+        *columns, F.coalesce("fact_lines", F.lit(0)).alias("fact_lines"))
+
+
+def natural_ids(wh: Warehouse) -> DataFrame:
+    """Every fact line with the natural ids that its keys point to."""
+    members = (("dim_customer", "customer_key", "customer_unique_id"), ("dim_product", "product_key", "product_id"),
+               ("dim_seller", "seller_key", "seller_id"), ("dim_payment_type", "payment_type_key", "payment_type_code"))
+    lines = reports.fact(wh)
+    for table, key, natural in members:
+        lines = lines.join(wh.table(table).select(key, natural), key, "left")
+    return lines.select("order_id", "order_item_id", "customer_unique_id", "product_id", "seller_id",
+                        F.col("payment_type_code").alias("payment_type"))
+
+
+def load_rollback(spark, extracts_dir, to_batch: int = 1):
+    """Two loads and a customer delta, undone back to ``to_batch``, then the delta again."""
+    wh = _full_then_second_extract(spark, extracts_dir)
+    delta_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(3))
+    roll_back(wh, to_batch)
+    delta_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(4))
+    return _customers_with_lines(wh, "customer_unique_id", "version", "zip_code_prefix", "city", "state", "is_current")
+
+
+def customer_history_backfill(spark, extracts_dir):
+    """Address versions by order date, with the fact lines of each."""
+    wh = fresh_warehouse(spark, "history")
+    full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
+    backfill_customer_history(wh, batch_start(2))
+    return _customers_with_lines(wh, "customer_key", "customer_unique_id", "version", "zip_code_prefix", "city", "state",
+                                 "effective_from", "effective_to", "is_current").filter("customer_key <> -1").drop("customer_key")
+
+
 def order_updates_night_load(spark, extracts_dir, night: str | None = None):
     """One night's order updates applied to the loaded fact: every line, and whether it changed.
 

@@ -54,12 +54,12 @@ l AS (
   FROM order_lines),
 parsed AS (
   SELECT l.*, o.order_status, o.ts, o.dd, o.ed, o.customer_id,
-         ROUND(TRY_CAST(l.item_txt AS DECIMAL(38,10)), 0) AS item_n,
-         ROUND(TRY_CAST(l.price_txt AS DECIMAL(38,10)), 2) AS price_n,
-         ROUND(TRY_CAST(l.freight_txt AS DECIMAL(38,10)), 2) AS freight_n,
-         try_strptime(o.ts, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS ts_d,
-         try_strptime(o.dd, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS dd_d,
-         try_strptime(o.ed, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS ed_d
+         ROUND(TRY_CAST(regexp_replace(l.item_txt, '(\.\d{1})\d+$', '\1') AS DECIMAL(38,10)), 0) AS item_n,
+         ROUND(TRY_CAST(regexp_replace(l.price_txt, '(\.\d{3})\d+$', '\1') AS DECIMAL(38,10)), 2) AS price_n,
+         ROUND(TRY_CAST(regexp_replace(l.freight_txt, '(\.\d{3})\d+$', '\1') AS DECIMAL(38,10)), 2) AS freight_n,
+         CASE WHEN regexp_full_match(o.ts, '\d{4}(-\d\d?){2}( \d\d?(:\d\d?){2})?') THEN try_strptime(o.ts, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS ts_d,
+         CASE WHEN regexp_full_match(o.dd, '\d{4}(-\d\d?){2}( \d\d?(:\d\d?){2})?') THEN try_strptime(o.dd, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS dd_d,
+         CASE WHEN regexp_full_match(o.ed, '\d{4}(-\d\d?){2}( \d\d?(:\d\d?){2})?') THEN try_strptime(o.ed, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS ed_d
   FROM l LEFT JOIN o ON l.order_id = o.order_id),
 typed AS (
   SELECT *,

@@ -39,4 +39,6 @@ def unused_folders(wh: Warehouse, keep_batches: int) -> list[str]:
 
 
 def _folders(entry: dict) -> list[str]:
+    if entry["path"] is None:
+        return []
     return [entry["path"]] if entry["parts"] is None else entry["parts"]

@@ -8,7 +8,7 @@ One writer at a time is the caller's responsibility.
 
 Layout under the warehouse root::
 
-    _manifest/<seq>.json       one commit file per published version (table, path, batch)
+    _manifest/<seq>.json       one commit file per step: a line per published version (table, path, batch)
     tables/<table>/<version>/  one Parquet snapshot per published version
     etl_batch/<seq>.json       ledger events, one file each (latest event per batch wins)
     etl_error_log/             append-only error rows, partitioned by batch_id
@@ -36,16 +36,14 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
     T.StructField("parts", T.ArrayType(T.StringType())),
+    # The batch whose state a rollback brought back; NULL for versions that a load wrote.
+    T.StructField("restored_batch", T.LongType()),
 ])
 VERSION_COLUMN = "v"
 
 LEDGER_EVENT = T.StructType(S.ETL_BATCH.fields + [T.StructField("event_seq", T.LongType())])
 
 
-def _entry_order(m: dict) -> tuple:
-    return (m["batch_id"], m["seq"])
-
-
 def now() -> dt.datetime:
     """Current time in whole seconds, as stored in the ledger and error log."""
     return dt.datetime.now().replace(microsecond=0)
@@ -119,25 +117,26 @@ class Warehouse:
 
     # ---------------------------------------------------------------- manifest
     def manifest(self) -> list[dict]:
-        """All published versions: one small commit file per table version."""
+        """All published versions, one line of a small commit file each."""
         if self._manifest is None:
-            self._manifest = [_decode(t, MANIFEST_SCHEMA) for t in self._read_entries(f"{self.root}/_manifest")]
+            self._manifest = [_decode(line, MANIFEST_SCHEMA) for text in self._read_entries(f"{self.root}/_manifest")
+                              for line in text.splitlines()]
         return self._manifest
 
     def current_entry(self, name: str, as_of_batch: int | None = None) -> dict | None:
-        """The newest manifest entry of a table, or the newest as of a batch."""
-        entries = [m for m in self.manifest() if m["table_name"] == name and
-                   (as_of_batch is None or m["batch_id"] <= as_of_batch)]
-        if not entries:
-            return None
-        return max(entries, key=_entry_order)
+        """The newest manifest entry of a table, or the newest as of a batch; a dropped table has none."""
+        last = float("inf") if as_of_batch is None else max(
+            [m["seq"] for m in self.manifest() if m["batch_id"] <= as_of_batch and m["restored_batch"] is None], default=0)
+        newest = max([m for m in self.manifest() if m["table_name"] == name and m["seq"] <= last],
+                     key=lambda m: m["seq"], default=None)
+        return newest if newest and newest["path"] else None
 
     def has(self, name: str) -> bool:
         return self.current_entry(name) is not None
 
     def parts(self, name: str) -> list[str]:
         """Paths of every registered part of an append-only table, in commit order."""
-        return [m["path"] for m in sorted(self.manifest(), key=_entry_order) if m["table_name"] == name]
+        return [m["path"] for m in sorted(self.manifest(), key=lambda m: m["seq"]) if m["table_name"] == name]
 
     def table(self, name: str, schema: T.StructType | None = None,
               as_of_batch: int | None = None) -> DataFrame:
@@ -152,15 +151,18 @@ class Warehouse:
                 raise KeyError(f"table {name} has no published snapshot")
             return empty_frame(self.spark, schema)
         if entry.get("parts"):
-            # Partition folders of several versions under one base: the version level is a
-            # discovered column that is dropped; the partition column stays prunable.
-            return (self.spark.read.option("basePath", entry["path"]).parquet(*entry["parts"])
-                    .drop(VERSION_COLUMN))
+            return self.folders(entry["parts"])
         return self.spark.read.parquet(entry["path"])
 
-    def current_parts(self, name: str) -> dict[str, str]:
-        """Partition value → folder of the current snapshot of a partitioned table."""
-        entry = self.current_entry(name)
+    def folders(self, parts: list[str]) -> DataFrame:
+        """Partition folders of one table, possibly of several versions."""
+        # The version level is a discovered column that is dropped; the partition column stays prunable.
+        table = parts[0].rstrip("/").rsplit("/", 2)[0]
+        return self.spark.read.option("basePath", table).parquet(*parts).drop(VERSION_COLUMN)
+
+    def current_parts(self, name: str, as_of_batch: int | None = None) -> dict[str, str]:
+        """Partition value → folder of the current snapshot of a partitioned table, or that as of a batch."""
+        entry = self.current_entry(name, as_of_batch)
         if entry is None or not entry.get("parts"):
             return {}
         return {p.rstrip("/").rsplit("=", 1)[1]: p for p in entry["parts"]}
@@ -199,12 +201,20 @@ class Warehouse:
 
     def register(self, name: str, path: str, batch_id: int, parts: list[str] | None = None) -> None:
         """Make a written snapshot current by adding its commit file to the manifest."""
+        self.register_together({name: (path, parts)}, batch_id)
+
+    def register_together(self, snapshots: dict[str, tuple[str | None, list[str] | None]], batch_id: int,
+                          restored_batch: int | None = None) -> None:
+        """Make the snapshots (path, parts) of several tables current with one commit file.
+
+        Readers see all of them or none.  A table with no path is dropped.
+        """
         with self._lock:
             seq = 1 + max([m["seq"] for m in self.manifest()], default=0)
-            row = {"table_name": name, "path": path, "batch_id": int(batch_id), "seq": seq,
-                   "published_at": now(), "parts": parts}
-            self._write_entry(f"{self.root}/_manifest", f"{seq:012d}.json", _encode(row))
-            self.manifest().append(row)
+            rows = [{"table_name": name, "path": path, "batch_id": int(batch_id), "seq": seq, "published_at": now(),
+                     "parts": parts, "restored_batch": restored_batch} for name, (path, parts) in snapshots.items()]
+            self._write_entry(f"{self.root}/_manifest", f"{seq:012d}.json", "\n".join(map(_encode, rows)))
+            self.manifest().extend(rows)
 
     def pin(self, name: str, pinned_as: str, batch_id: int) -> None:
         """Keep the current snapshot of a table readable under a second name, without copying it."""
