@@ -6,26 +6,20 @@ half key i of the first collection with half key j of the second: t * t tables f
 MinHashes.  Two documents meet in some table exactly when they share a half key in both
 collections, so documents that share none are set aside before any table row is made.
 
-The first round looks only at the largest bucket of each document, which joins most copies
-cheaply.  Then buckets of at most ``FEW`` documents are compared in full.  No larger one emits
-all its pairs: in each round every document is held against a few documents of its bucket,
-chosen anew by hash.  Pairs that already belong to one component are left out.  Rounds go on
-until one adds no link.
-
-Texts built on one template may fill large buckets without being similar enough to link, and
-hide the few pairs that are.  So documents whose large buckets still hold several components
-are put into new buckets by their rarest shingles, one of which any similar pair must share,
-and the rounds start again on these.  Every link is confirmed on the two full sets.
+Documents that meet, directly or through others, form a cluster, and every two documents of
+one cluster are compared on their full sets.  A cluster is cut into blocks of bounded size, and
+each two blocks meet in one task; no pair of documents becomes a row.  Inside a task, documents
+already joined to its largest template are compared only with those that are not, and what
+leaves it is one link per newly joined component.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.shingles import mix, shingle_sets
@@ -33,8 +27,7 @@ from starmart.llm.storage import saved
 
 HALF_ROWS = 4
 MISS = 1e-4
-ORDERS = 3
-FEW = 16
+BLOCK_SHINGLES = 300_000
 
 
 def half_keys_needed(percent: int, rows: int = HALF_ROWS, miss: float = MISS) -> int:
@@ -75,15 +68,16 @@ def _signatures(docs: DataFrame, width: int, halves: int) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, halves array<long>")
 
 
-def _full_sets(docs: DataFrame, width: int) -> DataFrame:
+def _full_sets(placed: DataFrame, width: int) -> DataFrame:
+    """(cluster, blocks, id, shingles) from rows of (text, cluster, blocks, id)."""
     def collect(batches):
         for batch in batches:
-            for first, sets in shingle_sets(batch.column(1), width):
+            for first, sets in shingle_sets(batch.column(0), width):
                 yield pa.record_batch({
-                    "id": batch.column(0).slice(first, len(sets)),
+                    **{name: batch.column(name).slice(first, len(sets)) for name in ("cluster", "blocks", "id")},
                     "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
-    return docs.mapInArrow(collect, "id long, shingles array<long>")
+    return placed.mapInArrow(collect, "cluster long, blocks int, id long, shingles array<long>")
 
 
 def _buckets(distinct: DataFrame, halves: int) -> DataFrame:
@@ -97,94 +91,70 @@ def _buckets(distinct: DataFrame, halves: int) -> DataFrame:
         "id", "one", F.explode("two").alias("two")).select(F.xxhash64("one", "two").alias("key"), "id")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs whose full sets reach the threshold; sizes too far apart rule a pair out first."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set")), "b"))
-    left, right = F.size("left_set"), F.size("right_set")
-    common = F.size(F.array_intersect("left_set", "right_set"))
-    return both.where((F.least(left, right) * 100 >= F.greatest(left, right) * percent) &
-                      (common * (100 + percent) >= (left + right) * percent)).select("a", "b")
-
-
-def _all_pairs(placed: DataFrame) -> DataFrame:
-    """Every pair of a bucket's documents that belong to different components."""
-    members = placed.groupBy("key").agg(
-        F.collect_set(F.struct("id", "label")).alias("members"), F.min("label").alias("least"),
-        F.max("label").alias("most")).where("least < most")
-    return members.select(F.explode(F.flatten(F.transform("members", lambda a: F.transform(
-        F.filter("members", lambda b: (b["id"] > a["id"]) & (b["label"] != a["label"])),
-        lambda b: F.struct(a["id"].alias("a"), b["id"].alias("b")))))).alias("pair")).select("pair.a", "pair.b")
+def _clusters(distinct: DataFrame, halves: int) -> DataFrame:
+    """(id, cluster, blocks) of every document that meets another one; blocks follow the cluster's shingles."""
+    buckets = _buckets(distinct.select("id", "halves"), halves)
+    least = buckets.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    meeting = buckets.join(least, "key").where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    clusters = saved(connected_components(saved(meeting.distinct(), "near-meetings")).select(
+        F.col("node").alias("id"), F.col("component").alias("cluster")), "near-clusters")
+    sizes = clusters.join(distinct, "id").groupBy("cluster").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    return clusters.join(sizes, "cluster")
 
 
-def _picked_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Hold every document of a bucket against a few of other components.
+def joining_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between ``sets`` of distinct values that join all whose similarity chains reach.
 
-    The order goes by component first, so that a large component does not hide small ones.
+    The set whose values are held most often is compared first.  Sets joined to it are not
+    compared again: a link that leads out of its component is found from the other end.
     """
-    picks = [F.struct(F.xxhash64("label", F.lit(turn * ORDERS + order)).alias("component_order"),
-                      F.xxhash64("id", F.lit(turn * ORDERS + order)).alias("order"), "id", "label")
-             for order in range(ORDERS)]
-    chosen = placed.groupBy("key").agg(
-        F.array(*[end(pick) for pick in picks for end in (F.min, F.max)]).alias("others"),
-        F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    return (placed.join(chosen.select("key", "others"), "key")
-            .select("id", "label", F.explode(F.array_distinct("others")).alias("other"))
-            .where("label <> other.label")
-            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")))
-
-
-def _rare_buckets(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id, n) by single shingles, for documents in buckets of several components.
-
-    With all shingles in one order, rarest first, the first one that two similar documents
-    share stands among the first ``size * (100 - percent) / 100 + 1`` of both.
-    """
-    mixed = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    apart = placed.join(mixed, "key", "left_semi").select("id").distinct()
-    held = sets.join(apart, "id", "left_semi").select("id", F.explode("shingles").alias("key"))
-    ranked = held.withColumn("n", F.count("*").over(Window.partitionBy("key"))).groupBy("id").agg(
-        F.count("*").alias("size"), F.count_if(F.col("n") == 1).alias("own"),
-        F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "key")))).alias("shared"))
-    first = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - F.col("own").cast("int")
-    return ranked.select("id", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), first))).alias("one")).select(
-        "one.key", "id", "one.n")
-
-
-def _labelled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
-    if labels is None:
-        return buckets.withColumn("label", F.col("id"))
-    return buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-
-
-def _links(docs: DataFrame, buckets: DataFrame, width: int, percent: int) -> DataFrame | None:
-    """Component of every linked document, or None if no two documents link."""
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = saved(buckets.join(sizes, "key"), "near-buckets")
-    wanted = buckets.select("id").distinct()
-    sets = saved(_full_sets(docs.join(wanted, "id", "left_semi"), width), "near-sets")
-    widest = buckets.groupBy("id").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
-    pairs = _picked_pairs(widest.withColumn("label", F.col("id")), 0)
-    labels, by_rare = None, False
-    for turn in count(1):
-        links = saved(_confirmed(pairs.distinct(), sets, percent), "near-links")
-        found = not links.isEmpty()
-        fresh = turn == 1
-        if not found and turn > 1:
-            if by_rare:
-                return labels
-            large = _labelled(buckets.where(F.col("n") > FEW), labels)
-            buckets = saved(_rare_buckets(large, sets, percent), "near-rare-buckets")
-            by_rare = fresh = True
-        if found:
-            if labels is not None:
-                links = links.unionAll(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
-            labels = connected_components(links).select(
-                F.col("node").alias("id"), F.col("component").alias("label"))
-        placed = _labelled(buckets, labels)
-        pairs = _picked_pairs(placed.where(F.col("n") > FEW).select("key", "id", "label"), turn)
-        if fresh:
-            pairs = pairs.unionAll(_all_pairs(placed.where(F.col("n") <= FEW)))
+    sizes = np.array([len(s) for s in sets])
+    owners, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    begins = np.flatnonzero(np.append(True, np.diff(values[order]) != 0))
+    held = np.diff(np.append(begins, len(values)))
+    run = np.empty(len(values), np.int64)
+    run[order] = np.repeat(np.arange(len(begins)), held)
+    holders, bounds = owners[order], np.append(0, np.cumsum(sizes))
+    label, links = np.arange(len(sets)), []
+    by_fame = np.argsort(-np.add.reduceat(held[run], bounds[:-1]) / sizes, kind="stable")
+    for one in by_fame:
+        if one != by_fame[0] and label[one] == label[by_fame[0]]:
+            continue
+        runs = run[bounds[one]:bounds[one + 1]]
+        counts = held[runs]
+        shifts = np.repeat(begins[runs] - np.cumsum(counts) + counts, counts)
+        common = np.bincount(holders[shifts + np.arange(len(shifts))], minlength=len(sets))
+        near = np.flatnonzero(common * (100 + percent) >= (sizes + sizes[one]) * percent)
+        joined, first = np.unique(label[near], return_index=True)
+        fresh = joined != label[one]
+        links += [(int(one), int(other)) for other in near[first[fresh]]]
+        label[np.isin(label, joined)] = label[one]
+    return links
+
+
+def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b) links that join all similar documents, from every two blocks of each cluster."""
+    def compare(batches):
+        for batch in batches:
+            found = []
+            for members in batch.column("members"):
+                ids, shingles = (members.values.field(name) for name in ("id", "shingles"))
+                bounds = shingles.offsets.to_numpy()
+                values = shingles.values.to_numpy()
+                sets = [values[begin:end] for begin, end in zip(bounds[:-1], bounds[1:])]
+                found += [(ids[one].as_py(), ids[other].as_py()) for one, other in joining_links(sets, percent)]
+            yield pa.record_batch([pa.array([link[side] for link in found], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    # A document goes to the meetings of its block with each other one; a single block meets itself.
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
+    sent = _full_sets(texts.join(clusters, "id").select("text", "cluster", "blocks", "id"), width).withColumn("own", own)
+    meetings = sent.select("cluster", "own", "id", "shingles", F.explode(others).alias("other")).groupBy(
+        "cluster", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")).agg(
+        F.collect_list(F.struct("id", "shingles")).alias("members"))
+    return meetings.select("members").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -206,14 +176,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     print_of = ["n_shingles", "low", "high"]
     distinct = saved(worded.groupBy(*print_of).agg(F.min("id").alias("first_id"), F.first("halves").alias("halves")),
                      "near-distinct")
-    buckets = _buckets(distinct.select(F.col("first_id").alias("id"), "halves"), halves)
-    labels = _links(texts, buckets, width, percent)
-    classes = distinct.select(*print_of, "first_id")
-    if labels is None:
-        classes = classes.withColumn("label", F.col("first_id"))
-    else:
-        classes = classes.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left").withColumn(
-            "label", F.coalesce("label", "first_id"))
+    clusters = _clusters(distinct.select(F.col("first_id").alias("id"), "n_shingles", "halves"), halves)
+    links = saved(_links(texts, clusters, width, percent), "near-links")
+    labels = connected_components(links).select(F.col("node").alias("first_id"), F.col("component").alias("label"))
+    classes = distinct.select(*print_of, "first_id").join(labels, "first_id", "left").withColumn(
+        "label", F.coalesce("label", "first_id"))
     grouped = worded.select("id", *print_of).join(classes.select(*print_of, "label"), print_of).select(
         "id", "n_shingles", F.col("label").alias("component_id"))
     alone = signed.where("n_shingles = 0 OR id IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"))

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from starmart.llm import near_duplicates as near_duplicates_module
 from starmart.llm.components import connected_components
 from starmart.llm.near_duplicates import half_keys_needed, near_duplicates
 
@@ -39,7 +42,9 @@ def test_no_edges_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_groups_equal_all_pairs(documents):
+@pytest.mark.parametrize("block_shingles", [300_000, 1_500])
+def test_groups_equal_all_pairs(documents, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", block_shingles)
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
     rows = []
