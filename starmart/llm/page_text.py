@@ -1,10 +1,14 @@
 """Main text of web pages, without the parts that a site repeats on many of its pages.
 
-Every element that neither stands in a marked article nor holds one is hashed with all it contains.  Spark counts on how
+Every element that holds no marked article is hashed with all it contains.  Spark counts on how
 many pages of a host each hash occurs; elements on a fair share of them are the site's template
-and are deleted with all their content.  Elements whose tag, class, id or role names a menu, notice,
-advert, form or comment section go in any case; but class, id and role do not count on the
-page's own elements (html, body, main, article) and on those that hold an article.
+and are deleted with all their content.  Inside an article only short elements can be template,
+and only if most pages of the host have them.
+
+Elements whose tag, class, id or role names a menu, notice, advert, form or comment section go
+in any case; but class, id and role do not count on the page's own elements (html, body, main,
+article) and on those that hold an article.  Inside an article only whole names count, so that
+an element called related-work or share-price stays.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from starmart.llm.storage import saved
 
 RECURRING_PAGES = 5
 RECURRING_PERCENT = 10
+RECURRING_PERCENT_INSIDE = 50
+SHORT = 400
 _SILENT = frozenset("head script style noscript template iframe object svg canvas button select textarea form "
                     "nav aside footer menu dialog".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,13 +44,13 @@ _CLOSED_BY_SAME = frozenset(("li", "dt", "dd", "tr", "option"))
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "silent", "asides", "article", "around", "hash", "parent")
+    __slots__ = ("tag", "parts", "silent", "asides", "article", "around", "hash", "parent", "size")
 
     def __init__(self, tag, parent, silent, article, aside=False):
         self.tag, self.parent, self.silent, self.article = tag, parent, silent, article
         above = parent.asides if parent else ()
         self.asides = (*above, self) if aside else above
-        self.parts, self.hash, self.around = [tag], None, False
+        self.parts, self.hash, self.around, self.size = [tag], None, False, 0
 
     def seen(self) -> bool:
         """Whether text here counts; known only once the page is read to its end."""
@@ -89,10 +95,14 @@ class Page(HTMLParser):
         element = self.open.pop()
         if element.tag in _BLOCK or not self.open:
             self._flush()
-        element.hash = xxhash.xxh64_intdigest("\x1f".join(element.parts)) >> 1
+        # The lowest bit tells elements inside an article from others.
+        element.hash = xxhash.xxh64_intdigest("\x1f".join(element.parts)) >> 2 << 1 | element.article
         if self.open:
-            self.open[-1].parts.append(str(element.hash))
-            if element.tag in _BLOCK and not element.article and not element.around:
+            above = self.open[-1]
+            above.parts.append(str(element.hash))
+            above.size += element.size
+            short = above.article and element.size <= SHORT
+            if element.tag in _BLOCK and not element.around and (short or not element.article):
                 self.hashes.add(element.hash)
 
     def _close(self, tags, until=()):
@@ -117,7 +127,8 @@ class Page(HTMLParser):
         above = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         silent = above.silent or tag in _SILENT or (tag == "header" and not above.article)
-        aside = bool(names) and tag not in _OWN and not _ASIDE.isdisjoint(re.split(r"[^a-z]+", names))
+        aside = bool(names) and tag not in _OWN and not _ASIDE.isdisjoint(
+            names.split() if above.article else re.split(r"[^a-z]+", names))
         self.open.append(_Element(tag, above, silent, above.article or tag in _ARTICLE, aside))
         if tag in _ARTICLE:
             while above is not None and not above.around:
@@ -134,6 +145,7 @@ class Page(HTMLParser):
     def handle_data(self, data):
         element = self.open[-1]
         element.parts.append(data)
+        element.size += len(data)
         if not element.silent or element.tag in ("td", "th"):
             self.text.append((data, element))
 
@@ -142,7 +154,7 @@ class Page(HTMLParser):
         kept = []
         for text, element in self.blocks:
             above = element
-            while above is not None and (above.article or above.hash not in templates):
+            while above is not None and above.hash not in templates:
                 above = above.parent
             if above is None:
                 kept.append((text, element.article))
@@ -155,7 +167,7 @@ def _host(url: Column) -> Column:
 
 
 def _elements(pages: DataFrame) -> DataFrame:
-    """(host, page_id, element, whole) for each distinct element subtree of a page outside its article.
+    """(host, page_id, element, whole) for each distinct element subtree of a page that can be template.
 
     One more row per page, marked ``whole``, has the hash of all its text.
     """
@@ -173,7 +185,7 @@ def _elements(pages: DataFrame) -> DataFrame:
     return saved(pages.mapInArrow(hashed, "host string, page_id long, element long, whole boolean"), "page-elements")
 
 
-def _templates(elements: DataFrame, pages: int, percent: int) -> DataFrame:
+def _templates(elements: DataFrame, pages: int, percent: int, percent_inside: int) -> DataFrame:
     """(host, element) of subtrees that recur; pages of a host with equal text count as one."""
     texts = elements.where("whole").select("host", "element", "page_id")
     distinct = texts.groupBy("host", "element").agg(F.min("page_id").alias("page_id"))
@@ -181,7 +193,8 @@ def _templates(elements: DataFrame, pages: int, percent: int) -> DataFrame:
     sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
     counted = elements.where("NOT whole").join(copies, "page_id", "left_anti").groupBy("host", "element").agg(
         F.count("*").alias("n")).where(F.col("n") >= pages)
-    return counted.join(sizes, "host").where(F.col("n") * 100 >= F.col("pages") * percent).select("host", "element")
+    least = F.when(F.col("element") % 2 == 1, percent_inside).otherwise(percent)
+    return counted.join(sizes, "host").where(F.col("n") * 100 >= F.col("pages") * least).select("host", "element")
 
 
 @F.arrow_udf(StringType())
@@ -191,12 +204,15 @@ def _main_text(html: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def page_texts(pages: DataFrame, recurring_pages: int = RECURRING_PAGES,
-               recurring_percent: int = RECURRING_PERCENT) -> DataFrame:
+               recurring_percent: int = RECURRING_PERCENT,
+               recurring_percent_inside: int = RECURRING_PERCENT_INSIDE) -> DataFrame:
     """Return page_id, url and the main text of every page (page_id, url, html).
 
     An element subtree is template if it stands on ``recurring_pages`` or more pages of one host
-    and on ``recurring_percent`` or more of every 100, pages of equal text counted once; text of
-    a marked article is never taken for template, however often it recurs.  Character
+    and on ``recurring_percent`` or more of every 100, pages of equal text counted once.  Inside
+    a marked article that holds for elements of up to SHORT characters and with
+    ``recurring_percent_inside``; an article itself is never template, so repeated ones keep
+    their text.  Character
     references are decoded, white space in a block becomes one space, and blocks are joined
     in page order by an empty line.  Null, empty and textless pages give an empty text; pages
     with a null or odd url share one nameless host.  Page ids are unique; other columns are
@@ -204,7 +220,7 @@ def page_texts(pages: DataFrame, recurring_pages: int = RECURRING_PAGES,
     """
     placed = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
     elements = _elements(placed.select("host", "page_id", "html"))
-    templates = _templates(elements, recurring_pages, recurring_percent)
+    templates = _templates(elements, recurring_pages, recurring_percent, recurring_percent_inside)
     own = elements.where("NOT whole").join(templates, ["host", "element"]).groupBy("page_id").agg(
         F.collect_list("element").alias("templates"))
     return placed.join(own, "page_id", "left").select("page_id", "url", _main_text("html", "templates").alias("text"))

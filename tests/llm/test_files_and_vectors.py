@@ -110,6 +110,18 @@ def test_class_words_do_not_silence_what_holds_the_article(spark):
     assert _texts(spark, [("a", page) for page in pages]) == ["Text"] * 3
 
 
+def test_recurrence_decides_inside_articles(spark):
+    own = ('<section id="related-work"><p>Work {0}</p></section><p class="share-price">Price {0}</p>'
+           '<h2 id="social-policy">Policy {0}</h2><div class="notice-period">Period {0}</div>')
+    page = "<body><article><h1>Head {0}</h1>" + own + "<div class=x><p>Read our terms</p></div><p>Often {1}</p></article></body>"
+    pages = [page.format(n, n % 3) for n in range(12)]
+    kept = [[f"{word} {n}" for word in ("Head", "Work", "Price", "Policy", "Period")] for n in range(12)]
+    assert _texts(spark, [("a", p) for p in pages]) == ["\n\n".join([*own, f"Often {n % 3}"]) for n, own in enumerate(kept)]
+    rows = spark.createDataFrame([(n, "https://a.example/", p) for n, p in enumerate(pages)], "page_id long, url string, html string")
+    assert all("Read our terms" in r.text for r in page_texts(rows, recurring_pages=13).collect())
+    assert _texts(spark, [("a", pages[0])] * 12) == ["\n\n".join([*kept[0], "Read our terms", "Often 0"])] * 12
+
+
 def test_text_on_few_pages_of_a_host_is_no_template(spark):
     pages = [f"<div>Site line</div><p>Own {n}</p>" + "<p>Quoted</p>" * (n < 6) for n in range(80)]
     copies = ["<div>Site line</div><p>Copied</p>"] * 9
