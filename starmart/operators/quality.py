@@ -62,6 +62,14 @@ def _duplicates(df: DataFrame, cols: list[str], check: str, table: str) -> DataF
     return _violations(g, check, table, F.col("_n") > 1, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
 
 
+def _broken_rows(df: DataFrame, table: str, natural: str) -> DataFrame:
+    """Missing and over-long values of every row, all found in one scan."""
+    rules = [F.when(F.col(c).isNull(), f"required_{c}") for c in REQUIRED[table]]
+    rules += [F.when(F.length(c) > width, f"length_{c}") for c, width in MAX_LENGTHS[table].items()]
+    return df.select(F.explode(F.array_compact(F.array(*rules))).alias("check_name"), F.lit(table).alias("table_name"),
+                     F.col(natural).cast("string").alias("subject"))
+
+
 REQUIRED = {
     "dim_customer": ["customer_key", "customer_unique_id", "effective_from", "effective_to", "is_current", "version"],
     "dim_product": ["product_key", "product_id", "category_name_pt", "category_name_en"],
@@ -88,10 +96,7 @@ def dimension_integrity(star, customers: DataFrame | None = None, orders: DataFr
         found.append(_duplicates(d, [key], "duplicate_surrogate_key", table))
         nat = [natural, "version"] if table == "dim_customer" else [natural]
         found.append(_duplicates(d, nat, "duplicate_natural_key", table))
-        for c in REQUIRED[table]:
-            found.append(_violations(d, f"required_{c}", table, F.col(c).isNull(), F.col(natural)))
-        for c, width in MAX_LENGTHS[table].items():
-            found.append(_violations(d, f"length_{c}", table, F.length(c) > width, F.col(natural)))
+        found.append(_broken_rows(d, table, natural))
     c = star.table("dim_customer").filter(F.col("customer_key") != -1)
     per = c.groupBy("customer_unique_id").agg(
         F.count_if(F.col("is_current") == "Y").alias("cur"), F.count(F.lit(1)).alias("n"),

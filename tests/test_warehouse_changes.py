@@ -14,6 +14,7 @@ from starmart import schemas as S
 from starmart.functions.parsing import parse_date_key, parse_money, parse_whole
 from starmart.operators.affinity import shared_buyers
 from starmart.operators.deliveries import late_delivery_causes
+from starmart.operators.quality import dimension_integrity
 from starmart.operators.history import address_versions
 from starmart.operators.restatement import compare_lines, revenue_restatement
 from starmart.plans.pipeline import delta_load, full_load
@@ -166,3 +167,31 @@ def test_affinity_counts_people_not_orders(spark):
     own = Counter(c for basket in baskets.values() for c in set(basket))
     both = Counter(pair for basket in baskets.values() for pair in itertools.combinations(sorted(set(basket)), 2))
     assert found == {(a, b): (own[a], own[b], n, round(n * 5 / (own[a] * own[b]), 9)) for (a, b), n in both.items()}
+
+
+def test_every_kind_of_dimension_fault_is_reported(spark):
+    first, second, end = dt.datetime(2017, 1, 1), dt.datetime(2018, 1, 1), dt.datetime(9999, 12, 31)
+
+    def customer(key, person, start, stop, current, version, state="SP"):
+        return (key, person, "01234", "city", state, start, stop, current, version, 1)
+
+    customers = [
+        customer(1, "good", first, second, "N", 1), customer(2, "good", second, end, "Y", 2),
+        customer(3, "two current", first, second, "Y", 1), customer(4, "two current", second, end, "Y", 2),
+        customer(5, "gap", first, second, "N", 1), customer(6, "gap", second, end, "Y", 3),
+        customer(7, "overlap", first, end, "N", 1), customer(8, "overlap", second, end, "Y", 2),
+        customer(9, "long", first, end, "Y", 1, state="SPX"), customer(9, "same key", first, end, "Y", 1)]
+    frames = {"dim_customer": spark.createDataFrame(customers, S.DIM_CUSTOMER),
+              "dim_seller": spark.createDataFrame([(1, "s", "1", None, None, 1), (2, "s", "123456", None, None, 1),
+                                                   (None, "t", None, None, None, 1)], S.DIM_SELLER)}
+
+    class Star:
+        def table(self, name):
+            return frames.get(name, spark.createDataFrame([], S.TABLE_SCHEMAS[name]))
+
+    assert {tuple(r) for r in dimension_integrity(Star()).collect()} == {
+        ("one_current_row", "dim_customer", "two current"), ("contiguous_validity", "dim_customer", "two current|1"),
+        ("versions_without_gaps", "dim_customer", "gap"), ("contiguous_validity", "dim_customer", "overlap|1"),
+        ("length_state", "dim_customer", "long"), ("duplicate_surrogate_key", "dim_customer", "9"),
+        ("duplicate_natural_key", "dim_seller", "s"), ("length_zip_code_prefix", "dim_seller", "s"),
+        ("required_seller_key", "dim_seller", "t")}
