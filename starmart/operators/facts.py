@@ -114,17 +114,18 @@ def convert_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return convert(lines.join(o, lines["order_id"] == o["_oid"], "left").drop("_oid"))
 
 
-def latest_order_rows(updates: DataFrame) -> DataFrame:
+def latest_order_rows(updates: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
     """Each order's row from the latest extract (greatest ``extract_date``).
 
     Among rows of one order and date the smallest by all columns wins, so exact repeats
     and re-sent rows give one deterministic row.  Both aggregations combine map-side.
+    ``keys`` tells orders apart; the winner of some winners is the winner of all their rows.
     """
-    cols = [c for c in updates.columns if c != "order_id"]
-    latest = updates.groupBy("order_id").agg(F.max("extract_date").alias("_latest"))
-    on_latest = updates.join(latest, "order_id").filter(F.col("extract_date").eqNullSafe(F.col("_latest")))
-    picked = on_latest.groupBy("order_id").agg(F.min(F.struct(*cols)).alias("r"))
-    return picked.select("order_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    cols = [c for c in updates.columns if c not in keys]
+    latest = updates.groupBy(*keys).agg(F.max("extract_date").alias("_latest"))
+    on_latest = updates.join(latest, list(keys)).filter(F.col("extract_date").eqNullSafe(F.col("_latest")))
+    picked = on_latest.groupBy(*keys).agg(F.min(F.struct(*cols)).alias("r"))
+    return picked.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def apply_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
@@ -216,8 +217,9 @@ def collapse_grain(valid: DataFrame, carry: list[str] | None = None) -> DataFram
     """
     carry = carry or []
     rest = [c for c in S.FACT_COLUMNS if c not in ("order_id", "order_item_id", "load_batch_id")]
-    rows = valid.select(*fact_row_columns(), "product_id", "seller_id", *carry)
-    tail = [c for c in rest if c not in COLLAPSE_ORDER] + carry
+    extra = [c for c in carry if c not in COLLAPSE_ORDER]
+    rows = valid.select(*fact_row_columns(), "product_id", "seller_id", *extra)
+    tail = [c for c in rest if c not in COLLAPSE_ORDER] + extra
     ordered = F.struct(*[F.col(c) for c in COLLAPSE_ORDER], *[F.col(c) for c in tail])
     grouped = rows.groupBy("order_id", "order_item_id").agg(
         F.count(F.lit(1)).alias("valid_lines"), F.min(ordered).alias("k"))

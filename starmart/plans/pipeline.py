@@ -204,10 +204,13 @@ def current_fact(wh: Warehouse) -> DataFrame:
     return wh.table("fact_sales", FACT_STORED).select(*S.FACT_COLUMNS)
 
 
-def publish_fact(wh: Warehouse, fact: DataFrame, batch_id: int) -> None:
-    """Publish a complete fact (every month rewritten)."""
+def publish_fact(wh: Warehouse, fact: DataFrame, batch_id: int, months: list[int] | None = None) -> None:
+    """Publish a complete fact, or with ``months`` just these; all others keep their folders."""
     out = fact.select(*S.FACT_COLUMNS, fact_month().alias(FACT_PARTITION))
-    wh.register_parts("fact_sales", wh.write_partitions("fact_sales", out, batch_id, FACT_PARTITION), batch_id)
+    kept = {} if months is None else {
+        m: p for m, p in wh.current_parts("fact_sales").items() if int(m) not in months}
+    written = wh.write_partitions("fact_sales", out, batch_id, FACT_PARTITION)
+    wh.register_parts("fact_sales", {**kept, **written}, batch_id)
 
 
 def load_fact(wh: Warehouse, run: _Run, step_no: int) -> dict[str, int]:

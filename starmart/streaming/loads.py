@@ -3,10 +3,14 @@
 Each stream uses ``foreachBatch``.  A micro-batch first appends its input (or its
 classified input) to a stream table registered in the warehouse manifest under a
 folder named after its epoch, so a replayed epoch after a restart overwrites the same
-folder and is registered once.  The target table is then recomputed from the state the
-stream started from plus every part received so far, which makes the final result
-independent of the micro-batch boundaries.  Rejects are logged once, after the last
-micro-batch.  A stream that stopped resumes under its own batch, from its last committed
+folder and is registered once.
+
+The streams into the fact keep the winning row of each line or order so far as state, in
+one folder per order month.  A micro-batch reads and rewrites the state and the fact of its
+own months only, so its work does not grow with the stream.  Winners are the least rows of
+a fixed order, so neither the micro-batch boundaries nor a replayed epoch change the result.
+The customer dimension is recomputed from the state the stream started from plus every part
+received so far.  Rejects are logged once, after the last micro-batch.  A stream that stopped resumes under its own batch, from its last committed
 position and with the state it started from, unless another batch ran since.
 """
 
@@ -80,6 +84,24 @@ def _append_part(wh: Warehouse, table: str, df: DataFrame, epoch: int, batch_id:
     return wh.spark.read.parquet(path)
 
 
+def _state_of(wh: Warehouse, table: str, months: list[int]) -> DataFrame | None:
+    """The stream's state of some order months; None if it has none yet."""
+    parts = [p for m, p in wh.current_parts(table).items() if int(m) in months]
+    return wh.folders(parts) if parts else None
+
+
+def _keep_state(wh: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Replace the state of the months in ``rows`` and read it back."""
+    written = wh.write_partitions(table, rows, batch_id, pipeline.FACT_PARTITION)
+    wh.register_parts(table, {**wh.current_parts(table), **written}, batch_id)
+    return wh.folders(list(written.values()))
+
+
+def _months(rows: DataFrame) -> list[int]:
+    """The order months of some rows; there are at most as many as the calendar has."""
+    return sorted(r[0] for r in rows.select(pipeline.FACT_PARTITION).distinct().collect())
+
+
 def _run_stream(stream: DataFrame, wh: Warehouse, name: str, batch_id: int, handle) -> None:
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{wh.root}/stream/_checkpoints/{name}-b{batch_id:08d}")
@@ -92,9 +114,9 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
     """A full load whose order lines arrive as a stream instead of a file.
 
     Staging and dimensions run as in the nightly load; each micro-batch of lines is
-    typed and checked against the fact as it stood before the load (so every line is
-    judged once), its rejects are logged, and the fact is recomputed from that fact plus
-    all valid lines so far, keeping one row per grain key.
+    typed and checked against the fact as it stood before the load, so every line is
+    judged once.  The months that its valid lines fall in are then written again, from that
+    fact and the kept line of each grain key so far.
     """
     src = pipeline._resolve(source, source_name)
     batch_start = batch_start or dt.datetime.now().replace(microsecond=0)
@@ -116,24 +138,33 @@ def stream_order_lines(spark: SparkSession, wh: Warehouse, source, lines_folder:
         if result.status == audit.FAILED:
             return result
         wh.pin("fact_sales", _start_of(batch_id), batch_id)
-    base = wh.table(_start_of(batch_id), pipeline.FACT_STORED).select(*S.FACT_COLUMNS)
-    context = facts.order_context(pipeline.staged(wh, "orders"), pipeline.staged(wh, "customers"),
+    base = wh.table(_start_of(batch_id), pipeline.FACT_STORED)
+    context = wh.materialize(facts.order_context(pipeline.staged(wh, "orders"), pipeline.staged(wh, "customers"),
                                   wh.table("dim_customer"), pipeline.staged(wh, "payments"),
-                                  wh.table("dim_payment_type"))
+                                  wh.table("dim_payment_type")), batch_id, "order_context")
     dim_product, dim_seller = wh.table("dim_product"), wh.table("dim_seller")
     calendar = wh.table("dim_date").select("date_key")
-    parts_table = f"stream_classified_lines_b{batch_id}"
+    parts_table, kept_table = f"stream_classified_lines_b{batch_id}", f"stream_kept_lines_b{batch_id}"
+    # A line already in the fact stays in its stored month, any other goes to that of its order.
+    month = F.coalesce(F.col("_ex_month"), pipeline.fact_month()).alias(pipeline.FACT_PARTITION)
+    state_columns = [*[c for c in S.FACT_COLUMNS if c != "load_batch_id"], "product_id", "seller_id", pipeline.FACT_PARTITION]
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         lines = batch_df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                                   for c in batch_df.columns])
-        _append_part(wh, parts_table, facts.prepare_lines(lines, context, dim_product, dim_seller, base, calendar),
-                     epoch, batch_id)
-        classified = wh.spark.read.parquet(*wh.parts(parts_table))
-        kept = facts.collapse_grain(classified.filter(F.col("reason").isNull()))
-        merged = facts.merge_fact(base, kept, batch_id)
-        out = merged.select(*S.FACT_COLUMNS, (F.col("order_date_key") / 100).cast("int").alias("order_month"))
-        pipeline.publish_fact(wh, out, batch_id)
+        part = _append_part(wh, parts_table, facts.prepare_lines(lines, context, dim_product, dim_seller, base, calendar),
+                            epoch, batch_id)
+        valid = part.filter(F.col("reason").isNull()).select(*facts.fact_row_columns(), "product_id", "seller_id", month)
+        touched = _months(valid)
+        if not touched:
+            return
+        before = _state_of(wh, kept_table, touched)
+        kept = facts.collapse_grain(valid if before is None else valid.unionByName(before.select(*state_columns)),
+                                    carry=["product_id", "seller_id", pipeline.FACT_PARTITION])
+        kept = _keep_state(wh, kept_table, kept.select(*state_columns), batch_id)
+        stored = base.filter(F.col(pipeline.FACT_PARTITION).isin(touched))
+        merged = facts.merge_fact(stored, kept.withColumn("valid_lines", F.lit(1)), batch_id)
+        pipeline.publish_fact(wh, merged, batch_id, touched)
 
     try:
         _run_stream(file_stream(spark, lines_folder, lines_file, "order_items"), wh, "order_lines", batch_id, handle)
@@ -162,15 +193,25 @@ def stream_order_updates(spark: SparkSession, wh: Warehouse, updates_folder: str
         wh.pin("fact_sales", _start_of(batch_id), batch_id)
     base = wh.table(_start_of(batch_id), pipeline.FACT_STORED)
     calendar = wh.table("dim_date").select("date_key")
-    parts_table = f"stream_order_updates_b{batch_id}"
+    parts_table, winners_table = f"stream_order_updates_b{batch_id}", f"stream_latest_updates_b{batch_id}"
+    keys = ("order_id", pipeline.FACT_PARTITION)
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         rows = batch_df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in batch_df.columns])
-        part = _append_part(wh, parts_table, rows, epoch, batch_id)
-        apply_order_update_rows(base, facts.latest_order_rows(part), calendar, batch_id).transform(
+        part = facts.latest_order_rows(_append_part(wh, parts_table, rows, epoch, batch_id))
+        # An order whose lines came with different loads can have lines in several months.
+        months = base.select(*keys).join(part.select("order_id"), "order_id", "left_semi").distinct()
+        placed = wh.materialize(part.join(months, "order_id"), batch_id, "placed_updates")
+        touched = _months(placed)
+        stored = base.filter(F.col(pipeline.FACT_PARTITION).isin(touched))
+        apply_order_update_rows(stored, part, calendar, batch_id).transform(
             refusals, "stream_order_updates").write.mode("overwrite").parquet(f"{wh.root}/stream/{parts_table}-refused/e{epoch:08d}")
-        winners = facts.latest_order_rows(wh.spark.read.parquet(*wh.parts(parts_table)))
-        publish_order_updates(wh, base, apply_order_update_rows(base, winners, calendar, batch_id), batch_id)
+        if not touched:
+            return
+        before = _state_of(wh, winners_table, touched)
+        latest = facts.latest_order_rows(placed if before is None else placed.unionByName(before), keys)
+        winners = _keep_state(wh, winners_table, latest, batch_id).drop(pipeline.FACT_PARTITION).dropDuplicates(["order_id"])
+        publish_order_updates(wh, stored, apply_order_update_rows(stored, winners, calendar, batch_id), batch_id)
 
     def run() -> None:
         _run_stream(file_stream(spark, updates_folder, updates_file, "order_updates"), wh, "order_updates",

@@ -9,7 +9,7 @@ from starmart.operators import reports
 from starmart.plans import pipeline
 from starmart.plans.pipeline import full_load
 from starmart.session import new_run_dir
-from starmart.streaming.loads import stream_order_lines
+from starmart.streaming.loads import stream_order_lines, stream_order_updates
 
 
 def _rows(df):
@@ -43,7 +43,6 @@ def test_order_update_stream_agrees_with_the_next_extract_load(spark, data_dir):
 
 
 def test_order_update_stream_keeps_every_other_line(spark, data_dir):
-    from starmart.streaming.loads import stream_order_updates
     sf = os.path.join(data_dir, "sf0.001")
     wh = jobs.fresh_warehouse(spark, "test-stream-keep")
     full_load(spark, wh, jobs.source_of(sf), batch_start=jobs.batch_start(1))
@@ -78,3 +77,34 @@ def test_a_stopped_line_stream_resumes_where_it_stopped(spark, data_dir, monkeyp
     cols = ["order_id", "order_item_id", "order_status", "price", "freight_value"]
     assert _rows(reports.fact(wh).select(*cols)) == _rows(reports.fact(batch_wh).select(*cols))
     assert wh.errors().filter("error_code IS NOT NULL").count() == batch.lines_rejected
+
+
+def test_a_micro_batch_rewrites_only_the_months_of_its_lines(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    landing = new_run_dir(spark, "test-landing")
+    years = jobs.extract(spark, sf, "orders").select("order_id", F.substring("order_purchase_timestamp", 1, 4).alias("year"))
+    lines = jobs.extract(spark, sf, "order_items").join(years, "order_id", "left")
+    for part, chosen in (("a", F.col("year") == "2018"), ("b", ~F.col("year").eqNullSafe("2018"))):
+        lines.filter(chosen).drop("year").coalesce(1).write.parquet(f"{landing}/part-{part}.parquet")
+    wh = jobs.fresh_warehouse(spark, "test-months")
+    for part in "ab":
+        source = jobs.source_of(sf)
+        stream_order_lines(spark, wh, source, f"{landing}/part-{part}.parquet", "part-", batch_start=jobs.batch_start(1))
+    facts = [set(m["parts"]) for m in wh.manifest() if m["table_name"] == "fact_sales" and m["parts"]]
+    assert len(facts) == 2 and facts[0] < facts[1]
+    batch_wh, _ = jobs.loaded(spark, sf)
+    cols = ["order_id", "order_item_id", "order_status", "price", "freight_value"]
+    assert _rows(reports.fact(wh).select(*cols)) == _rows(reports.fact(batch_wh).select(*cols))
+
+
+def test_order_updates_in_any_arrival_give_the_latest_extract(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    landing = new_run_dir(spark, "test-landing")
+    jobs.extract(spark, sf, "order_updates").repartition(3, F.rand(7)).write.parquet(landing)
+    wh = jobs.fresh_warehouse(spark, "test-arrival")
+    full_load(spark, wh, jobs.source_of(sf), batch_start=jobs.batch_start(1))
+    stream_order_updates(spark, wh, landing, "part-", batch_start=jobs.batch_start(2))
+    cols = ["order_id", "order_item_id", "order_status", "delivered_date_key"]
+    at_once = jobs.order_status_stream(spark, sf)
+    ids = at_once.select("order_id").distinct()
+    assert _rows(reports.fact(wh).join(ids, "order_id", "left_semi").select(*cols)) == _rows(at_once.select(*cols))
