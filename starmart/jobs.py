@@ -10,6 +10,7 @@ that results are reproducible: batch ``n`` starts at 02:00 on day ``n`` of 2019.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,16 @@ from starmart.functions.frames import rows_frame
 from starmart.operators import approx, dimensions as dims, facts, measures, quality, reports
 from starmart.operators.affinity import category_affinity as affinity_of
 from starmart.operators.deliveries import late_delivery_causes as causes_of
+from starmart.operators.profile import profile_columns
 from starmart.operators.restatement import revenue_restatement as restatement_of
-from starmart.plans import audit
+from starmart.plans import audit, summary
 from starmart.plans.backfill import backfill_customer_history
 from starmart.plans.order_updates import load_order_updates
 from starmart.plans.pipeline import LoadResult, delta_load, full_load, staged
 from starmart.plans.delta_file import write_customer_delta_file
+from starmart.plans.payment_fact import TABLE as PAYMENT_FACT, load_payments
+from starmart.plans.replay import replay_nights
+from starmart.plans.retry import retry_rejected_lines
 from starmart.plans.rollback import roll_back
 from starmart.plans.views import view_summary
 from starmart.plans.warehouse import Warehouse, WarehouseState
@@ -352,13 +357,20 @@ def full_load_rerun(spark, extracts_dir):
     return rows_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint, same_content boolean")
 
 
-def _full_then_second_extract(spark: SparkSession, extracts_dir: str) -> Warehouse:
+def with_later_orders(spark: SparkSession, extracts_dir: str) -> ExtractSource:
+    """The extracts with all later order rows applied."""
+    return source_of(extracts_dir, orders=facts.apply_order_updates(
+        extract(spark, extracts_dir, "orders"), extract(spark, extracts_dir, "order_updates")))
+
+
+def _full_then_second_extract(spark: SparkSession, extracts_dir: str,
+                              after_each: Callable[[Warehouse], object] = lambda wh: None) -> Warehouse:
     """Batch 1 loads the extracts, batch 2 the same with all later order rows applied."""
     wh = fresh_warehouse(spark)
     full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
-    orders = facts.apply_order_updates(extract(spark, extracts_dir, "orders"),
-                                       extract(spark, extracts_dir, "order_updates"))
-    full_load(spark, wh, source_of(extracts_dir, orders=orders), batch_start=batch_start(2))
+    after_each(wh)
+    full_load(spark, wh, with_later_orders(spark, extracts_dir), batch_start=batch_start(2))
+    after_each(wh)
     return wh
 
 
@@ -373,6 +385,48 @@ def revenue_restatement(spark, extracts_dir):
     return restatement_of(_full_then_second_extract(spark, extracts_dir), 1, 2)
 
 
+def sales_summary_refresh(spark, extracts_dir):
+    """The stored sales summary, built after the first load and refreshed after the one with later order rows."""
+    return summary.sales_summary(_full_then_second_extract(spark, extracts_dir, summary.refresh_sales_summary))
+
+
+def rejected_lines_retry(spark, extracts_dir):
+    """The fact lines that a retry of the rejected lines adds once the later order rows are known."""
+    wh = fresh_warehouse(spark, "retry")
+    full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
+    retry_rejected_lines(wh, with_later_orders(spark, extracts_dir), batch_start(2))
+    people = wh.table("dim_customer").select("customer_key", "customer_unique_id")
+    return reports.fact(wh).filter(F.col("load_batch_id") == wh.ledger_rows()[-1]["batch_id"]).join(
+        people, "customer_key", "left").select(
+        "order_id", "order_item_id", "customer_unique_id", "order_date_key", "delivered_date_key", "order_status",
+        "price", "freight_value")
+
+
+def payment_fact_load(spark, extracts_dir):
+    """Every accepted payment, with its order's day and person."""
+    wh = fresh_warehouse(spark, "payments")
+    full_load(spark, wh, source_of(extracts_dir), batch_start=batch_start(1))
+    load_payments(wh, batch_start(2))
+    return (wh.table(PAYMENT_FACT, S.FACT_PAYMENTS)
+            .join(wh.table("dim_customer").select("customer_key", "customer_unique_id"), "customer_key", "left")
+            .join(wh.table("dim_payment_type").select("payment_type_key", "payment_type_code"), "payment_type_key", "left")
+            .select("order_id", "payment_sequential", "order_date_key", "customer_unique_id",
+                    F.col("payment_type_code").alias("payment_type"), "payment_installments", "payment_value"))
+
+
+def replay_extracts(spark, extracts_dir, nights_per_load: int = 30):
+    """The fact after replaying all nights of order updates onto the first extracts."""
+    wh = fresh_warehouse(spark, "replay")
+    replay_nights(wh, source_of(extracts_dir), extract(spark, extracts_dir, "order_updates"), nights_per_load, batch_start(1))
+    return reports.fact(wh).select("order_id", "order_item_id", "order_date_key", "delivered_date_key", "order_status",
+                                   "price", "freight_value")
+
+
+def extract_profile(spark, extracts_dir):
+    """Missing, distinct, longest and unreadable values of every column of the extracts."""
+    return profile_columns({file: extract(spark, extracts_dir, name) for name, file in MARKETPLACE_FILES.items()})
+
+
 def _customers_with_lines(wh: Warehouse, *columns: str) -> DataFrame:
     """Customer rows, unknown member included, with the number of fact lines that point to each."""
     lines = reports.fact(wh).groupBy("customer_key").agg(F.count(F.lit(1)).alias("fact_lines"))

@@ -33,4 +33,4 @@ def statement(name: str) -> str:
 
 # Extract tables each statement reads, by the file names of the extracts.
 TABLES = ["purchases", "order_lines", "payments", "shoppers", "products", "sellers", "category_translation",
-          "address_changes"]
+          "address_changes", "purchase_updates"]

@@ -45,6 +45,14 @@ def primary_payment(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(F.min_by("payment_type", rank_key).alias("payment_type"))
 
 
+def with_customer_key(orders: DataFrame, customers: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders with the key of the current version of their person, NULL on a miss."""
+    cust = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_unique_id").alias("_person"))
+    current = dim_customer.filter((F.col("is_current") == "Y") & (F.col("customer_key") != -1)).select(
+        F.col("customer_unique_id").alias("_person"), "customer_key")
+    return orders.join(cust, orders["customer_id"] == cust["_cid"], "left").join(current, "_person", "left")
+
+
 def order_context(orders: DataFrame, customers: DataFrame, dim_customer: DataFrame,
                   payments: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     """Per order id: the order's text fields, its customer's current key, its payment type key.
@@ -52,18 +60,14 @@ def order_context(orders: DataFrame, customers: DataFrame, dim_customer: DataFra
     Built at order grain so that the large line table joins it once, on ``order_id``.
     Keys are NULL on a miss.
     """
-    cust = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_unique_id").alias("_person"))
-    current = dim_customer.filter((F.col("is_current") == "Y") & (F.col("customer_key") != -1)).select(
-        F.col("customer_unique_id").alias("_person"), "customer_key")
     ptype = dim_payment_type.select(F.col("payment_type_code").alias("_code"), "payment_type_key")
     prim = primary_payment(payments).select(F.col("order_id").alias("_poid"), F.col("payment_type").alias("_code"))
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                       "order_delivered_customer_date", "order_estimated_delivery_date")
     # Payments are matched by order id even when the order itself is missing from the
     # orders extract, so the context has a row for every order id in either table.
-    o = (o.join(cust, o["customer_id"] == cust["_cid"], "left")
-         .join(current, "_person", "left")
-         .join(prim, o["order_id"] == prim["_poid"], "full")
+    o = with_customer_key(o, customers, dim_customer)
+    o = (o.join(prim, o["order_id"] == prim["_poid"], "full")
          .join(ptype, "_code", "left"))
     return o.select(F.coalesce("order_id", "_poid").alias("order_id"), "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
                     "order_estimated_delivery_date", "customer_key", "payment_type_key",

@@ -50,13 +50,14 @@ def error_count(wh: Warehouse, batch_id: int) -> int:
     return wh.errors().filter(F.col("batch_id") == F.lit(batch_id)).count()
 
 
-def close_batch(wh: Warehouse, batch_id: int, status: str, finished_at: dt.datetime | None = None) -> dict:
+def close_batch(wh: Warehouse, batch_id: int, status: str, finished_at: dt.datetime | None = None,
+                line_counts: dict[str, int] | None = None) -> dict:
     row = next(r for r in wh.ledger_rows() if r["batch_id"] == batch_id)
     closed = {k: v for k, v in row.items() if k != "event_seq"}
     finished = finished_at or now()
     if closed["started_at"] is not None and finished < closed["started_at"]:
         finished = closed["started_at"]
-    closed.update(finished_at=finished, status=status, error_count=error_count(wh, batch_id))
+    closed.update(finished_at=finished, status=status, error_count=error_count(wh, batch_id), line_counts=line_counts)
     wh.append_ledger(closed)
     return closed
 

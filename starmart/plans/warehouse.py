@@ -41,7 +41,9 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 VERSION_COLUMN = "v"
 
-LEDGER_EVENT = T.StructType(S.ETL_BATCH.fields + [T.StructField("event_seq", T.LongType())])
+# ``line_counts`` says what became of the rows of a batch, where its load reports it.
+LEDGER_EVENT = T.StructType(S.ETL_BATCH.fields + [
+    T.StructField("line_counts", T.MapType(T.StringType(), T.LongType())), T.StructField("event_seq", T.LongType())])
 
 
 def now() -> dt.datetime:
@@ -252,7 +254,7 @@ class Warehouse:
 
     def ledger(self) -> DataFrame:
         """The ledger as a DataFrame, one row per batch."""
-        rows = [{k: v for k, v in r.items() if k != "event_seq"} for r in self.ledger_rows()]
+        rows = [{k: r[k] for k in S.ETL_BATCH.fieldNames()} for r in self.ledger_rows()]
         return rows_frame(self.spark, rows, S.ETL_BATCH)
 
     def append_ledger(self, row: dict) -> None:

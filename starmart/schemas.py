@@ -48,6 +48,12 @@ EXTRACT_COLUMNS["order_updates"] = EXTRACT_COLUMNS["orders"] + [("extract_date",
 FULL_EXTRACTS = ["customers", "orders", "order_items", "payments", "products", "sellers",
                  "category_translation"]
 
+# What the text of an extract column stands for; all other columns are plain text.
+DATE_COLUMNS = {"order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+                "order_delivered_customer_date", "order_estimated_delivery_date", "shipping_limit_date", "extract_date"}
+NUMBER_COLUMNS = {"order_item_id", "price", "freight_value", "payment_sequential", "payment_installments",
+                  "payment_value", *[name for name, _ in EXTRACT_COLUMNS["products"][2:]]}
+
 
 def text_schema(extract: str) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType(), True)
@@ -133,6 +139,16 @@ FACT_SALES = T.StructType([
     T.StructField("freight_value", D),
     T.StructField("load_batch_id", T.LongType()),
 ])
+FACT_PAYMENTS = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("payment_sequential", T.IntegerType()),
+    T.StructField("order_date_key", T.IntegerType()),
+    T.StructField("customer_key", T.LongType()),
+    T.StructField("payment_type_key", T.LongType()),
+    T.StructField("payment_installments", T.IntegerType()),
+    T.StructField("payment_value", D),
+    T.StructField("load_batch_id", T.LongType()),
+])
 FACT_COLUMNS = [f.name for f in FACT_SALES.fields]
 
 ETL_BATCH = T.StructType([
