@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from starmart.llm.meetings import highest, meet
 from starmart.llm.storage import saved
 
 CANDIDATES_PER_BLOCK = 4096
@@ -77,12 +78,19 @@ def _best(queries, query_ids, floors, candidates, ids, rotation, k):
         columns.append(useful[column])
         scores.append(products[row, column])
     rows, found, scores = np.concatenate(rows), ids[np.concatenate(columns)], np.concatenate(scores)
-    order = np.lexsort((found, -scores, rows))
-    rows, found, scores = rows[order], found[order], scores[order]
-    top = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    top = highest(rows, found, scores, k)
     return rows[top], found[top], scores[top]
 
 
+def _raised(floors, rows, scores, k):
+    """Floors at the k-th score of each query row that has k; ``rows`` and ``scores`` as ``_best`` returns them."""
+    last = np.searchsorted(rows, np.arange(len(floors)), "right") - 1
+    full = np.bincount(rows, minlength=len(floors)) == k
+    floors = floors.copy()
+    floors[full] = scores[last[full]]
+    return floors
+
+
 def top_products(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id",
                  vector_col: str = "embedding", scale: int = 64) -> DataFrame:
     """The k highest inner products of every query row with all other rows.
@@ -108,7 +116,8 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_i
     rotation = _rotation(whole, width)
     candidates = _blocks(whole.select("id", "vector"), CANDIDATES_PER_BLOCK)
     queries = _blocks(whole.where("asks").select("id", "vector"), QUERIES_PER_BLOCK)
-    lead = candidates.orderBy(F.desc("longest"), "block").select("ids", "values").first()
+    longest = candidates.select("longest", "block").orderBy(F.desc("longest"), "block").first()["block"]
+    lead = candidates.where(F.col("block") == longest).select("ids", "values").first()
     lead_ids = np.array(lead["ids"], np.int64)
     lead_values = np.array(lead["values"]).reshape(len(lead_ids), width)
 
@@ -118,10 +127,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_i
                 ids = np.asarray(batch.column("ids")[row].values)
                 rows, _, scores = _best(_matrix(batch.column("values")[row], len(ids)), ids,
                                         np.full(len(ids), -np.inf), lead_values, lead_ids, rotation, k)
-                floors = np.full(len(ids), -np.inf)
-                last = np.searchsorted(rows, np.arange(len(ids)), "right") - 1
-                full = np.bincount(rows, minlength=len(ids)) == k
-                floors[full] = scores[last[full]]
+                floors = _raised(np.full(len(ids), -np.inf), rows, scores, k)
                 yield pa.record_batch([*[c.slice(row, 1) for c in batch.columns],
                                        pa.array([floors], pa.list_(pa.float64()))], [*batch.schema.names, "floors"])
 
@@ -129,25 +135,31 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_i
         first_floors, "longest double, ids array<long>, values array<double>, block long, floors array<double>"),
         "query-blocks")
 
-    def score(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                asked, ids = (np.asarray(batch.column(c)[row].values) for c in ("asked", "ids"))
-                rows, found, scores = _best(
-                    _matrix(batch.column("queries")[row], len(asked)), asked, np.asarray(batch.column("floors")[row].values),
-                    _matrix(batch.column("values")[row], len(ids)), ids, rotation, k)
-                yield pa.record_batch({"query_id": asked[rows], "id": found, "score": scores.astype(np.int64)})
-
-    # Every query block meets every candidate block whose longest vector can still reach a floor.
-    others = candidates.agg(F.collect_list(F.struct("block", F.col("longest").alias("reach"))))
-    asked = floored.select(F.col("ids").alias("asked"), F.col("values").alias("queries"), "floors", "longest",
-                           F.explode(others.scalar()).alias("other"))
-    # The product of two rounded lengths may fall just short of an exact score.
-    most = F.col("longest") * F.col("other.reach")
-    asked = asked.where(most + 1e-9 * (1 + most) >= F.array_min("floors")).drop("longest")
-    pairs = asked.withColumn("block", F.col("other.block")).drop("other").join(
-        candidates.select("block", "ids", "values"), "block").drop("block")
-    best = pairs.mapInArrow(score, "query_id long, id long, score long")
+    def score(asked, others):
+        """The k best partners of each query of a cell, among the candidates of the cell."""
+        results = [(np.array([], np.int64),) * 3]
+        for row in range(len(asked)):
+            ids, floors = (np.asarray(asked.column(c)[row].values) for c in ("ids", "floors"))
+            queries, length = _matrix(asked.column("values")[row], len(ids)), asked.column("longest")[row].as_py()
+            rows, found, scores = np.array([], np.int64), np.array([], np.int64), np.array([])
+            for other in range(len(others)):
+                # Blocks whose longest vector cannot reach any floor are skipped.  The product
+                # of two rounded lengths may fall just short of an exact score.
+                most = length * others.column("longest")[other].as_py()
+                if most + 1e-9 * (1 + most) < floors.min():
+                    continue
+                other_ids = np.asarray(others.column("ids")[other].values)
+                more = _best(queries, ids, floors, _matrix(others.column("values")[other], len(other_ids)), other_ids,
+                             rotation, k)
+                rows, found, scores = (np.concatenate(both) for both in zip((rows, found, scores), more))
+                top = highest(rows, found, scores, k)
+                rows, found, scores = rows[top], found[top], scores[top]
+                floors = _raised(floors, rows, scores, k)
+            results.append((ids[rows], found, scores.astype(np.int64)))
+        return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*results)))))
+
+    best = meet(floored, candidates, score, "query_id long, id long, score long", width, QUERIES_PER_BLOCK,
+                CANDIDATES_PER_BLOCK)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias(id_col), "score")

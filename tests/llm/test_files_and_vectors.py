@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import load_codec, load_ranks
 from starmart.llm.page_text import page_texts
+from starmart.llm import meetings, top_products as top_products_module
 from starmart.llm.top_products import top_products
 from starmart.llm.training_shards import permuted, read_sequences, write_shards
 from starmart.llm.web_archive import archive_pages, merge_runs, url_key
@@ -64,6 +65,13 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_products_over_many_small_cells(spark, monkeypatch):
+    for name, size in (("QUERIES_PER_BLOCK", 2), ("CANDIDATES_PER_BLOCK", 10)):
+        monkeypatch.setattr(top_products_module, name, size)
+    monkeypatch.setattr(meetings, "COMPONENTS_PER_SIDE", 1000)
+    test_top_products_equal_brute_force(spark)
+
+
 def test_equal_vectors_are_all_partners(spark):
     # The squared length is 3602, and sqrt(3602) * sqrt(3602) rounds below it.
     frame = spark.createDataFrame([(i, [60 / 64, 1 / 64, 1 / 64]) for i in range(30)], "vec_id long, embedding array<double>")

@@ -4,9 +4,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import meetings
 from starmart.llm.hard_negatives import exact_products, hard_negatives, primes_for
 from starmart.llm.toxicity import Tagger, learn_toxicity, toxic_passages, words_of
 from starmart.llm.whitening import orthogonal_columns, pivoted_cholesky, whitened
@@ -138,3 +140,17 @@ def test_toxic_texts_are_found_with_their_passages(spark, documents):
     assert [(p.start, p.end) for p in found[1003].passages][0][0] in (0, 2)
     nothing = learn_toxicity(labelled.where("false"))
     assert {r.found.score for r in docs.select(toxic_passages(F.col("text"), nothing).alias("found")).collect()} == {0.5}
+
+
+def test_blocks_meet_once_in_bounded_cells_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "COMPONENTS_PER_SIDE", 40)
+
+    def compare(asking, rows):
+        assert len(asking) <= 4 and len(rows) <= 2
+        pairs = [(a, r) for a in asking.column("block").to_pylist() for r in rows.column("block").to_pylist()]
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "r": pa.array([r for _, r in pairs], pa.int64())})
+
+    asking, rows = (spark.range(n).select((F.col("id") * 3).alias("block")) for n in (17, 9))
+    met = meetings.meet(asking, rows, compare, "a long, r long", 2, 5, 10)
+    assert sorted(map(tuple, met.collect())) == [(3 * a, 3 * r) for a in range(17) for r in range(9)]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
