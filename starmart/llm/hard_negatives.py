@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from starmart.llm.meetings import highest, meet
 from starmart.llm.storage import saved
 from starmart.llm.vectors import whole_vectors
 
@@ -75,21 +76,16 @@ def _packed(rows: DataFrame, size: int, extra: str = "") -> DataFrame:
     return saved(rows.mapInArrow(pack, shape).withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
 
 
-def _meetings(asked: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every block of anchors beside every block of rows."""
-    numbers = rows.agg(F.collect_list("block")).scalar()
-    return (asked.drop("block").withColumnsRenamed({c: f"asked_{c}" for c in asked.columns})
-            .withColumn("block", F.explode(numbers)).join(rows, "block").drop("block"))
+def _meetings(asking: pa.Table, rows: pa.Table, width: int, primes: list[int]):
+    """For each two blocks of a cell: the anchors' place, ids of anchors and rows, scores, and where labels agree."""
+    def blocks(table):
+        for row in range(len(table)):
+            ids, labels, vectors = (np.asarray(table.column(c)[row].values) for c in ("id", "label", "vector"))
+            yield ids, labels, vectors.reshape(-1, width).astype(np.int64)
 
-
-def _meeting(batch: pa.RecordBatch, row: int, width: int, primes: list[int]):
-    """Ids of the anchors and rows of one meeting, their scores, and where labels agree."""
-    ids, labels, vectors, others, other_labels, other_vectors = (
-        np.asarray(batch.column(c)[row].values) for c in (
-            "asked_id", "asked_label", "asked_vector", "id", "label", "vector"))
-    scores = exact_products(vectors.reshape(-1, width).astype(np.int64),
-                            other_vectors.reshape(-1, width).astype(np.int64), primes)
-    return ids, others, scores, labels[:, None] == other_labels
+    for place, (ids, labels, vectors) in enumerate(blocks(asking)):
+        for others, other_labels, other_vectors in blocks(rows):
+            yield place, ids, others, exact_products(vectors, other_vectors, primes), labels[:, None] == other_labels
 
 
 def _ordered(scores: np.ndarray, allowed: np.ndarray) -> np.ndarray:
@@ -132,42 +128,46 @@ def hard_negatives(vectors: DataFrame, is_anchor, label, id_col: str = "vec_id",
     rows = _packed(single.select("id", "label", "vector"), ROWS_PER_BLOCK)
     anchors = single.where("asks").select("id", "label", "vector")
 
-    def find_positives(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                ids, others, scores, same = _meeting(batch, row, width, primes)
-                keys = _ordered(scores, same & (ids[:, None] != others))[:, :positives]
-                anchor, place = np.nonzero(keys != _NEVER)
-                best = keys[anchor, place]
-                yield pa.record_batch({"anchor_id": ids[anchor], "id": others[best % len(others)],
-                                       "score": -(best // len(others))})
-
-    shape = "anchor_id long, id long, score long"
-    found = _first(_meetings(_packed(anchors, ANCHORS_PER_BLOCK), rows).mapInArrow(find_positives, shape),
-                   positives, "anchor_id")
+    def find_positives(asking, others):
+        results = [(np.array([], np.int64),) * 3]
+        for _, ids, other_ids, scores, same in _meetings(asking, others, width, primes):
+            keys = _ordered(scores, same & (ids[:, None] != other_ids))[:, :positives]
+            anchor, place = np.nonzero(keys != _NEVER)
+            best = keys[anchor, place]
+            results.append((ids[anchor], other_ids[best % len(other_ids)], -(best // len(other_ids))))
+        anchor, other, score = map(np.concatenate, zip(*results))
+        top = highest(anchor, other, score, positives)
+        return pa.table({"anchor_id": anchor[top], "id": other[top], "score": score[top]})
+
+    found = _first(meet(_packed(anchors, ANCHORS_PER_BLOCK), rows, find_positives, "anchor_id long, id long, score long",
+                        width, ANCHORS_PER_BLOCK, ROWS_PER_BLOCK), positives, "anchor_id")
     found = saved(found.withColumnRenamed("rank", "place"), "positives")
     # Each anchor carries one limit per positive; -1 stands for a missing one and selects nothing.
     limits = found.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("place", "score"))).alias("limits"))
     padded = F.slice(F.concat(F.col("limits.score"), F.array_repeat(F.lit(-1).cast("long"), positives)), 1, positives)
     asked = anchors.join(limits, F.col("id") == F.col("anchor_id")).select("id", "label", "vector", padded.alias("limit"))
 
-    def find_negatives(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                ids, others, scores, same = _meeting(batch, row, width, primes)
-                keys, limits = _ordered(scores, ~same), np.asarray(batch.column("asked_limit")[row].values)
-                limits = limits.reshape(-1, positives)
-                begins = np.array([np.searchsorted(k, -limit * len(others)) for k, limit in zip(keys, limits)])
-                padding = np.full((len(keys), negatives), _NEVER)
-                picked = np.take_along_axis(np.hstack([keys, padding])[:, None, :],
-                                            begins[:, :, None] + np.arange(negatives), axis=2)
-                score = -(picked // len(others))
-                anchor, place, _ = index = np.nonzero((picked != _NEVER) & (100 * score >= percent * limits[:, :, None]))
-                yield pa.record_batch({"anchor_id": ids[anchor], "place": (place + 1).astype(np.int32),
-                                       "id": others[picked[index] % len(others)], "score": score[index]})
-
-    mined = _first(_meetings(_packed(asked, ANCHORS_PER_BLOCK, ", limit array<long>"), rows).mapInArrow(
-        find_negatives, "anchor_id long, place int, id long, score long"), negatives, "anchor_id", "place")
+    def find_negatives(asking, others):
+        results = [(np.array([], np.int64),) * 4]
+        for block, ids, other_ids, scores, same in _meetings(asking, others, width, primes):
+            keys, limits = _ordered(scores, ~same), np.asarray(asking.column("limit")[block].values)
+            limits = limits.reshape(-1, positives)
+            begins = np.array([np.searchsorted(k, -limit * len(other_ids)) for k, limit in zip(keys, limits)])
+            padding = np.full((len(keys), negatives), _NEVER)
+            picked = np.take_along_axis(np.hstack([keys, padding])[:, None, :],
+                                        begins[:, :, None] + np.arange(negatives), axis=2)
+            score = -(picked // len(other_ids))
+            anchor, place, _ = index = np.nonzero((picked != _NEVER) & (100 * score >= percent * limits[:, :, None]))
+            results.append((ids[anchor], place + 1, other_ids[picked[index] % len(other_ids)], score[index]))
+        anchor, place, other, score = map(np.concatenate, zip(*results))
+        _, groups = np.unique(np.column_stack([anchor, place]), axis=0, return_inverse=True)
+        top = highest(groups.ravel(), other, score, negatives)
+        return pa.table({"anchor_id": anchor[top], "place": place[top].astype(np.int32), "id": other[top],
+                         "score": score[top]})
+
+    mined = _first(meet(_packed(asked, ANCHORS_PER_BLOCK, ", limit array<long>"), rows, find_negatives,
+                        "anchor_id long, place int, id long, score long", width, ANCHORS_PER_BLOCK, ROWS_PER_BLOCK),
+                   negatives, "anchor_id", "place")
     partners = found.select("anchor_id", "place", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
     return mined.join(partners, ["anchor_id", "place"]).select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score",

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import meetings
+from starmart.llm import hard_negatives as hard_negatives_module, meetings
 from starmart.llm.hard_negatives import exact_products, hard_negatives, primes_for
 from starmart.llm.toxicity import Tagger, learn_toxicity, toxic_passages, words_of
 from starmart.llm.whitening import orthogonal_columns, pivoted_cholesky, whitened
@@ -142,6 +142,13 @@ def test_toxic_texts_are_found_with_their_passages(spark, documents):
     assert {r.found.score for r in docs.select(toxic_passages(F.col("text"), nothing).alias("found")).collect()} == {0.5}
 
 
+def test_hard_negatives_over_many_small_cells(spark, monkeypatch):
+    for name, size in (("ANCHORS_PER_BLOCK", 3), ("ROWS_PER_BLOCK", 20)):
+        monkeypatch.setattr(hard_negatives_module, name, size)
+    monkeypatch.setattr(meetings, "COMPONENTS_PER_SIDE", 400)
+    test_hard_negatives_equal_brute_force(spark)
+
+
 def test_blocks_meet_once_in_bounded_cells_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(meetings, "COMPONENTS_PER_SIDE", 40)
 
