@@ -9,7 +9,7 @@ from starmart.operators import reports
 from starmart.plans import pipeline
 from starmart.plans.pipeline import full_load
 from starmart.session import new_run_dir
-from starmart.streaming.loads import stream_order_lines, stream_order_updates
+from starmart.streaming.loads import stream_address_changes, stream_order_lines, stream_order_updates
 
 
 def _rows(df):
@@ -108,3 +108,21 @@ def test_order_updates_in_any_arrival_give_the_latest_extract(spark, data_dir):
     at_once = jobs.order_status_stream(spark, sf)
     ids = at_once.select("order_id").distinct()
     assert _rows(reports.fact(wh).join(ids, "order_id", "left_semi").select(*cols)) == _rows(at_once.select(*cols))
+
+
+def test_targets_are_published_at_doubling_distances(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    landing = new_run_dir(spark, "test-landing")
+    for extract in ("order_items", "order_updates", "customer_delta"):
+        jobs.extract(spark, sf, extract).repartition(6).write.parquet(f"{landing}/{extract}")
+    wh = jobs.fresh_warehouse(spark, "test-doubling")
+    batches = [stream_order_lines(spark, wh, jobs.source_of(sf), f"{landing}/order_items", "part-",
+                                  batch_start=jobs.batch_start(1)).batch_id,
+               stream_order_updates(spark, wh, f"{landing}/order_updates", "part-", batch_start=jobs.batch_start(2)),
+               stream_address_changes(spark, wh, f"{landing}/customer_delta", "part-", batch_start=jobs.batch_start(3))]
+    # Six micro-batches publish after the first, second, fourth and last.
+    published = [(m["batch_id"], m["table_name"]) for m in wh.manifest()]
+    assert [published.count((b, t)) for b, t in zip(batches, ("fact_sales", "fact_sales", "dim_customer"))] == [4, 4, 4]
+    moved = jobs.delta_load_job(spark, sf)
+    assert _rows(wh.table("dim_customer").filter("customer_key <> -1").select(*moved.columns)) == _rows(
+        moved.filter("customer_unique_id <> 'UNKNOWN'"))
