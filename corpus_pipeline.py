@@ -19,14 +19,23 @@ from starmart.llm.secrets import masked, secret_spans
 from starmart.llm.storage import saved
 
 
+LEAST_LANGUAGE_SCORE = 0.3
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Fill in missing languages, and drop documents without any letter, as no language can be told.
+    """Set every document's language from its text, and drop documents whose text fits no language.
 
-    Languages are learnt from the documents that name theirs; if none does, they stay null.
+    Those are texts without any letter, and fragments or endless repeats that score less than
+    ``LEAST_LANGUAGE_SCORE``.  Languages are learnt from the documents that name theirs; if
+    none does, every document with letters stays, without a language.
     """
-    unnamed = F.when(F.col("lang").isNull(), F.col("text"))
-    found = F.nullif(language_of(unnamed, learn_profiles(docs))["lang"], F.lit(UNDETERMINED))
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found))
+    profiles = learn_profiles(docs)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not profiles.names:
+        return lettered
+    scanned = lettered.withColumn("lang", language_of(F.col("text"), profiles))
+    return scanned.where((F.col("lang.lang") != UNDETERMINED) & (F.col("lang.score") >= LEAST_LANGUAGE_SCORE)).withColumn(
+        "lang", F.col("lang.lang"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -49,6 +49,14 @@ def test_unlabelled_documents_stay_and_get_a_language(spark):
     assert {r.doc_id: r.lang for r in found} == {1: None, 2: None, 3: None}
 
 
+def test_the_text_decides_on_the_language_and_on_staying(spark):
+    rows = [(i, "kalo mitu kalo sena", "xx") for i in range(9)] + [(i, "жами локу жами", "zz") for i in range(10, 19)]
+    rows += [(20, "kalo mitu sena", "zz"), (21, "bbbb bbbb bbbb bbbb", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in keep_identified_languages(spark, docs, "").collect()}
+    assert found == {i: "xx" if i < 10 or i == 20 else "zz" for i in [*range(9), *range(10, 19), 20]}
+
+
 def test_statistics_cover_odd_texts(spark):
     rows = [(None,), ("",), ("One one one. Two!",), ("é" * 5000,)]
     found = [r[0] for r in spark.createDataFrame(rows, "text string").select(text_statistics(F.col("text"))).collect()]
