@@ -1,6 +1,7 @@
 """Listing folders that no kept state of a warehouse reads."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import audit
 from starmart.plans.retention import unused_folders
@@ -34,3 +35,12 @@ def test_kept_states_keep_their_folders(spark, tmp_path):
     assert unused_folders(wh, 5) == []
     with pytest.raises(ValueError):
         unused_folders(wh, 0)
+
+
+def test_snapshots_and_work_data_are_compressed_with_zstd(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    work = wh.materialize(spark.range(3), 1, "numbers")
+    wh.publish("numbers", work, 1)
+    parts = wh.write_partitions("parted", work.withColumn("m", F.col("id")), 1, "m")
+    files = [*work.inputFiles(), *wh.table("numbers").inputFiles(), *wh.folders(list(parts.values())).inputFiles()]
+    assert len(files) >= 5 and all(f.endswith(".zstd.parquet") for f in files)
