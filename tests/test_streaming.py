@@ -126,3 +126,15 @@ def test_targets_are_published_at_doubling_distances(spark, data_dir):
     moved = jobs.delta_load_job(spark, sf)
     assert _rows(wh.table("dim_customer").filter("customer_key <> -1").select(*moved.columns)) == _rows(
         moved.filter("customer_unique_id <> 'UNKNOWN'"))
+
+
+def test_a_backlog_of_many_files_takes_one_micro_batch(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    landing = new_run_dir(spark, "test-landing")
+    wh = jobs.fresh_warehouse(spark, "test-backlog")
+    full_load(spark, wh, jobs.source_of(sf), batch_start=jobs.batch_start(1))
+    jobs.extract(spark, sf, "customer_delta").repartition(6).write.parquet(landing)
+    batch_id = stream_address_changes(spark, wh, landing, "part-", batch_start=jobs.batch_start(2), micro_batch_bytes=1 << 20)
+    assert len(wh.parts(f"stream_customer_delta_b{batch_id}")) == 1
+    moved = jobs.delta_load_job(spark, sf)
+    assert _rows(wh.table("dim_customer").select(*moved.columns)) == _rows(moved)
