@@ -20,7 +20,7 @@ DIMENSIONS = 1024
 GRAM = 3
 SYMBOL_BITS = 7
 _TEXTS_AT_ONCE = 256
-_GRAMS_AT_ONCE = 8192
+_GRAMS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -145,4 +145,5 @@ def language_of(text: Column, profiles: Profiles) -> Column:
             [pa.array(names, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())],
             ["lang", "score"])
 
-    return identify(text)
+    # Spark computes a non-deterministic column once, also where a filter reads the result.
+    return identify.asNondeterministic()(text)

@@ -57,6 +57,12 @@ def test_the_text_decides_on_the_language_and_on_staying(spark):
     assert found == {i: "xx" if i < 10 or i == 20 else "zz" for i in [*range(9), *range(10, 19), 20]}
 
 
+def test_languages_are_computed_once_per_text(spark, capsys):
+    docs = spark.createDataFrame([(1, "the cat sat", "en"), (2, "o gato sentou", "pt")], "doc_id long, text string, lang string")
+    keep_identified_languages(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_statistics_cover_odd_texts(spark):
     rows = [(None,), ("",), ("One one one. Two!",), ("é" * 5000,)]
     found = [r[0] for r in spark.createDataFrame(rows, "text string").select(text_statistics(F.col("text"))).collect()]
