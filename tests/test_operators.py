@@ -143,6 +143,18 @@ def test_classify_rejects_by_rule_and_existing_state(spark):
                    ("o9", "1"): "NOT_NULL", ("o3", "1"): None}
 
 
+def test_counted_lines_collapse_to_the_same_rows(spark):
+    valid = spark.range(12).selectExpr(
+        "concat('o', id div 4) AS order_id", "cast(id % 4 div if(id < 8, 1, 2) AS int) AS order_item_id", "20170105 AS order_date_key",
+        "cast(null AS int) AS delivered_date_key", "20170120 AS estimated_delivery_date_key", "1L AS customer_key",
+        "id AS product_key", "3L AS seller_key", "cast(null AS long) AS payment_type_key", "'shipped' AS order_status",
+        "cast(9 AS decimal(10,2)) AS price", "cast(1 AS decimal(10,2)) AS freight_value", "concat('p', id % 3) AS product_id",
+        "'s' AS seller_id")
+    plain, counted = facts.collapse_grain(valid), facts.collapse_grain(facts.with_grain_lines(valid))
+    assert counted.schema.names == plain.schema.names and plain.count() == 10
+    assert sorted(map(repr, counted.collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_collapse_and_merge(spark):
     cols = ("order_id string, order_item_id int, order_date_key int, delivered_date_key int, estimated_delivery_date_key int, "
             "customer_key bigint, product_key bigint, seller_key bigint, payment_type_key bigint, order_status string, "

@@ -1,6 +1,7 @@
 """Properties of the physical plans: JVM-only work, pushed filters, pruned columns."""
 
 import os
+import re
 
 import pytest
 
@@ -57,3 +58,20 @@ def test_load_plans_have_no_python_evaluation(spark, wh):
 def test_year_filters_prune_month_folders(wh):
     plan = _plan(reports.weekday_orders_pivot(wh))
     assert "PartitionFilters: [" in plan and "order_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_lines_are_shuffled_by_order_alone(spark, wh):
+    from starmart.operators import facts
+    from starmart.plans.pipeline import current_fact, staged
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        context = facts.order_context(staged(wh, "orders"), staged(wh, "customers"), wh.table("dim_customer"),
+                                      staged(wh, "payments"), wh.table("dim_payment_type"))
+        plan = _plan(facts.with_grain_lines(facts.prepare_lines(
+            staged(wh, "order_items"), context, wh.table("dim_product"), wh.table("dim_seller"), current_fact(wh),
+            wh.table("dim_date").select("date_key"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any(k.startswith("order_id#") for k in keys) and not any("order_item_id#" in k for k in keys)
