@@ -48,7 +48,9 @@ def replay_nights(wh: Warehouse, source: ExtractSource, updates: DataFrame, nigh
     ends = []
     for i in range(0, len(nights), nights_per_load):
         chosen = nights[i:i + nights_per_load]
-        latest = facts.latest_order_rows(updates.filter(F.col("extract_date").between(chosen[0], chosen[-1])))
+        # Stored, the rows have a known size, so that few updates meet the orders without a shuffle.
+        latest = wh.materialize(facts.latest_order_rows(updates.filter(
+            F.col("extract_date").between(chosen[0], chosen[-1]))), wh.ledger_rows()[-1]["batch_id"], "latest_updates")
         orders = facts.apply_order_updates(pipeline.staged(wh, "orders"), latest)
         retry_rejected_lines(wh, replace(source, overrides={**source.overrides, "orders": orders}), started_at)
         load_order_updates(wh, latest.withColumn("extract_date", F.lit(chosen[-1])), chosen[-1], started_at)
