@@ -102,6 +102,25 @@ def test_type2_closes_and_versions(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
 
+def test_few_changes_do_not_shuffle_the_dimension(spark):
+    t0, t1, end = dt.datetime(2019, 1, 1, 2), dt.datetime(2019, 1, 2, 2), dt.datetime(9999, 12, 31)
+    target = _dim(spark, [(1, "p1", "00001", "A", "SP", t0, end, "N", 1, 1), (2, "p1", "00002", "A", "SP", t0, end, "Y", 2, 1),
+                          (3, "p2", "00002", "B", None, t0, end, "Y", 1, 1), (4, "p3", "00003", "B", "RJ", t0, end, "Y", 1, 1)],
+                  S.DIM_CUSTOMER)
+    source = spark.createDataFrame([("p1", "00009", "A", "SP"), ("p3", "00003", "B", "RJ"), ("p4", None, "C", "RJ"), (None, "1", "C", "RJ")],
+                                   "customer_unique_id string, zip_code_prefix string, city string, state string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        all_rows, few = [apply_type2(target, source, "customer_key", "customer_unique_id", ["zip_code_prefix", "city", "state"], 2, t1, f)
+                         for f in (False, True)]
+        by_key = [out._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(customer_key") for out in (all_rows, few)]
+        assert by_key[0] > 0 and by_key[1] == 0
+        assert sorted(map(str, few.collect())) == sorted(map(str, all_rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_keys_do_not_depend_on_partitioning(spark):
     ids = [(f"id{i:04d}",) for i in range(500)]
     a = assign_keys(spark.createDataFrame(ids, "k string").repartition(1), ["k"], "key", F.lit(10))

@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart import schemas as S
 from starmart.operators import quality
-from starmart.plans import audit
+from starmart.plans import audit, pipeline
 from starmart.plans.pipeline import delta_load, full_load
 from starmart.plans.warehouse import Warehouse, WarehouseState
 from starmart.session import new_run_dir
@@ -131,3 +132,12 @@ def test_loads_of_only_valid_no_and_only_invalid_lines(spark, source, accepted_l
     if lines != "valid":
         for report, _ in REPORTS.values():
             report(wh).collect()
+
+
+def test_a_change_feed_gives_the_same_history_whether_short_or_long(spark, data_dir, monkeypatch):
+    histories = []
+    for few in (pipeline.FEW_CHANGES, 0):
+        monkeypatch.setattr(pipeline, "FEW_CHANGES", few)
+        histories.append(jobs._full_then_delta(spark, os.path.join(data_dir, "sf0.001")).table("dim_customer"))
+    assert sorted(map(str, histories[0].collect())) == sorted(map(str, histories[1].collect()))
+    assert histories[0].filter("load_batch_id = 2").count() > 0
