@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from starmart import jobs
-from starmart.functions.ids import with_packed_ids, with_readable_ids
+from starmart.functions.ids import packed_time, unpacked_time, with_packed_ids, with_readable_ids
 from starmart.operators import facts
 from starmart.plans.pipeline import staged
 
@@ -18,6 +20,16 @@ def test_packed_ids_are_equal_only_where_their_texts_are(spark):
     assert [r.order_id for r in with_readable_ids(packed).collect()] == IDS
 
 
+def test_packed_times_come_back_as_the_same_text(spark):
+    # Times made up for the test, most of them not well formed.
+    times = ["2018-02-03 04:05:06", "0000-00-00 00:00:00", "2018-02-03", "2018-02-03 04:05:06\n", " 2018-02-03 04:05:06", "x", "",
+             "20180203040506", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select("t", packed_time(F.col("t")).alias("p")).select(
+        "t", "p", unpacked_time(F.col("p")).alias("back")).collect()
+    assert [r.back for r in rows] == times
+    assert len(rows[0].p) == 7 and len({bytes(r.p) for r in rows if r.p is not None}) == len(times) - 1
+
+
 def test_snapshots_differ_in_repeats_and_missing_values(spark):
     def rows(*ids):
         return spark.createDataFrame([(i, 1) for i in ids], "order_id string, n int")
@@ -39,3 +51,10 @@ def test_parts_of_the_order_context_save_a_shuffle(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert shuffles[1] < shuffles[0]
+
+
+def test_order_times_are_packed_while_they_are_shuffled(spark, data_dir):
+    wh, _ = jobs.loaded(spark, os.path.join(data_dir, "sf0.001"))
+    found, _ = facts.order_parts(staged(wh, "orders"), staged(wh, "customers"), wh.table("dim_customer"),
+                                 staged(wh, "payments"), wh.table("dim_payment_type"))
+    assert {dict(found.dtypes)[c] for c in facts.ORDER_TIMES} == {"binary"}
